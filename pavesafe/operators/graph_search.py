@@ -1,0 +1,203 @@
+"""Per-origin searches over a broadcast road graph, run inside Spark tasks.
+
+The routing graph has one row per directed node pair and profile and does not
+grow with the number of reports or trips.  When its size is under a checked
+bound it is collected once into compressed adjacency arrays and broadcast; the
+searches then run per (profile, origin) group in ``applyInPandas`` (or per
+partition of nodes in ``mapInPandas``), so the work spreads over the cluster
+by origin while Spark does the grouping, the shuffles and the joins around it.
+
+The search is Dijkstra's algorithm on the key ``(cost, hops)`` with integer
+costs; among equal keys the smaller predecessor id wins, which is exactly the
+order "least cost, then fewest edges, then the smallest node list read
+backwards from the destination".  A search stops once all of its group's
+destinations are settled.
+"""
+
+from __future__ import annotations
+
+import heapq
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# The task-side search functions travel by value, so executors need numpy and
+# pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# largest graph (directed node pairs over all profiles) that is broadcast
+MAX_BROADCAST_ARCS = 5_000_000
+
+
+# An adjacency is a tuple of arrays (ids, indptr, heads, weights): node id per
+# index (sorted), row offsets, head index per arc and integer weight per arc.
+# Plain tuples keep broadcast values free of classes of this package.
+
+
+def node_index(adj, node_id: int) -> int:
+    ids = adj[0]
+    i = int(np.searchsorted(ids, node_id))
+    return i if i < len(ids) and ids[i] == node_id else -1
+
+
+def build_adjacency(u: np.ndarray, v: np.ndarray, w: np.ndarray):
+    ids = np.unique(np.concatenate([u, v]))
+    ui = np.searchsorted(ids, u)
+    vi = np.searchsorted(ids, v)
+    order = np.lexsort((vi, ui))
+    ui, vi, w = ui[order], vi[order], w[order]
+    indptr = np.zeros(len(ids) + 1, dtype=np.int64)
+    np.add.at(indptr, ui + 1, 1)
+    return ids, np.cumsum(indptr), vi.astype(np.int64), w.astype(np.int64)
+
+
+def broadcast_graphs(graph: DataFrame, max_arcs: int = MAX_BROADCAST_ARCS):
+    """Broadcast per-profile adjacency of ``graph`` (profile_id, u, v, w), or
+    return None when it has more than ``max_arcs`` arcs."""
+    if graph.limit(max_arcs + 1).count() > max_arcs:
+        return None
+    pdf = graph.toPandas()
+    graphs = {}
+    for pid, part in pdf.groupby("profile_id"):
+        graphs[int(pid)] = build_adjacency(
+            part["u"].to_numpy(np.int64), part["v"].to_numpy(np.int64), part["w"].to_numpy(np.int64)
+        )
+    return graph.sparkSession.sparkContext.broadcast(graphs)
+
+
+def as_lists(adj):
+    """Per-node Python lists of (head, weight), for fast scalar access."""
+    ids, indptr, heads, weights = adj
+    h, w = heads.tolist(), weights.tolist()
+    bounds = indptr.tolist()
+    return ids.tolist(), [list(zip(h[bounds[i] : bounds[i + 1]], w[bounds[i] : bounds[i + 1]])) for i in range(len(ids))]
+
+
+def dijkstra(adj_lists, origin: int, dests: set[int]):
+    """Labels {index: (cost, hops, pred_index)} until every dest index is settled."""
+    ids, out = adj_lists
+    label = {origin: (0, 0, -1)}
+    settled = set()
+    todo = set(dests)
+    heap = [(0, 0, origin)]
+    while heap and todo:
+        cost, hops, x = heapq.heappop(heap)
+        if x in settled:
+            continue
+        settled.add(x)
+        todo.discard(x)
+        for y, w in out[x]:
+            if y in settled:
+                continue
+            nc, nh = cost + w, hops + 1
+            old = label.get(y)
+            if old is None or (nc, nh) < (old[0], old[1]):
+                label[y] = (nc, nh, x)
+                heapq.heappush(heap, (nc, nh, y))
+            elif (nc, nh) == (old[0], old[1]) and ids[x] < ids[old[2]]:
+                label[y] = (nc, nh, x)
+    return label, settled
+
+
+def route_search(graphs_bc, wanted: DataFrame) -> DataFrame:
+    """Routes for wanted (profile_id, origin, dest): cost, hops and node list;
+    pairs with no route are absent."""
+
+    prepared = {}
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pid = int(pdf["profile_id"].iloc[0])
+        origin = int(pdf["origin"].iloc[0])
+        adj = graphs_bc.value.get(pid)
+        if adj is not None and pid not in prepared:
+            prepared[pid] = as_lists(adj)
+        rows = []
+        dests = [int(d) for d in pdf["dest"].unique()]
+        if adj is None or node_index(adj, origin) < 0:
+            for d in dests:
+                if d == origin:
+                    rows.append((pid, origin, d, 0, 0, [origin]))
+        else:
+            o = node_index(adj, origin)
+            want = {node_index(adj, d): d for d in dests if node_index(adj, d) >= 0}
+            label, settled = dijkstra(prepared[pid], o, set(want))
+            for d in dests:
+                di = node_index(adj, d)
+                if di < 0 or di not in settled:
+                    continue
+                cost, hops, _ = label[di]
+                path, x = [], di
+                while x != -1:
+                    path.append(int(adj[0][x]))
+                    x = label[x][2]
+                rows.append((pid, origin, d, cost, hops, path[::-1]))
+        return pd.DataFrame(rows, columns=["profile_id", "origin", "dest", "cost", "hops", "path"])
+
+    schema = "profile_id tinyint, origin bigint, dest bigint, cost bigint, hops int, path array<bigint>"
+    return wanted.groupBy("profile_id", "origin").applyInPandas(search, schema)
+
+
+def reach(adj, tails: np.ndarray, start: int) -> np.ndarray:
+    """Nodes reachable from ``start``, by frontier sweeps over all arcs at once."""
+    seen = np.zeros(len(adj[0]), dtype=bool)
+    frontier = np.zeros(len(adj[0]), dtype=bool)
+    seen[start] = frontier[start] = True
+    heads = adj[2]
+    while frontier.any():
+        nxt = np.zeros_like(frontier)
+        nxt[heads[frontier[tails]]] = True
+        frontier = nxt & ~seen
+        seen |= frontier
+    return seen
+
+
+def arc_tails(adj) -> np.ndarray:
+    return np.repeat(np.arange(len(adj[0])), np.diff(adj[1]))
+
+
+def component_search(graphs_bc, nodes: DataFrame) -> DataFrame:
+    """(node_id, component_id, component_size): the strongly connected
+    component of each node, from a forward and a backward reachability search
+    per node, nodes spread over tasks."""
+
+    def per_partition(batches):
+        fwd, bwd = graphs_bc.value
+        fwd_tails, bwd_tails = arc_tails(fwd), arc_tails(bwd)
+        for pdf in batches:
+            comp, size = [], []
+            for node in pdf["node_id"].to_numpy(np.int64):
+                i = node_index(fwd, int(node))
+                if i < 0:
+                    comp.append(int(node))
+                    size.append(1)
+                    continue
+                both = reach(fwd, fwd_tails, i) & reach(bwd, bwd_tails, i)
+                members = fwd[0][both]
+                comp.append(int(members.min()))
+                size.append(int(both.sum()))
+            yield pd.DataFrame({"node_id": pdf["node_id"], "component_id": comp, "component_size": size})
+
+    schema = "node_id bigint, component_id bigint, component_size bigint"
+    parts = max(1, nodes.sparkSession.sparkContext.defaultParallelism * 2)
+    return nodes.select("node_id").repartition(parts, "node_id").mapInPandas(per_partition, schema)
+
+
+def broadcast_directed(arcs: DataFrame, nodes: DataFrame, max_arcs: int = MAX_BROADCAST_ARCS):
+    """Broadcast forward and reversed adjacency over all nodes, or None when
+    ``arcs`` (src, dst) exceeds ``max_arcs``."""
+    if arcs.limit(max_arcs + 1).count() > max_arcs:
+        return None
+    pdf = arcs.toPandas()
+    ids = nodes.select("node_id").toPandas()["node_id"].to_numpy(np.int64)
+    src, dst = pdf["src"].to_numpy(np.int64), pdf["dst"].to_numpy(np.int64)
+    # a zero-weight loop at every node keeps nodes without arcs in the index
+    weights = np.zeros(len(src) + len(ids), dtype=np.int64)
+    fwd = build_adjacency(np.concatenate([src, ids]), np.concatenate([dst, ids]), weights)
+    bwd = build_adjacency(np.concatenate([dst, ids]), np.concatenate([src, ids]), weights)
+    return arcs.sparkSession.sparkContext.broadcast((fwd, bwd))
+
+
+__all__ = ["MAX_BROADCAST_ARCS", "broadcast_directed", "broadcast_graphs", "component_search", "route_search"]

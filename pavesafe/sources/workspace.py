@@ -29,3 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/pavesafe-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return a
+    DataFrame reading it back, with a plan of one scan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
