@@ -8,19 +8,22 @@ colour).  Found components leave the graph and the rest is coloured again.
 Every id in a component is at least its root's, so the component id is its
 smallest node id.
 
-Each propagation moves only the labels that changed in the previous round,
-persisting each round; the edge table is reduced to distinct non-loop pairs.
+Each propagation moves only the labels that changed in the previous round and
+checkpoints each round; the edge table is reduced to distinct non-loop pairs.
+This loop is the way for graphs too large to broadcast; its round count grows
+with the graph's diameter.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pavesafe.sources.workspace import cut_lineage
+
 
 def _keep(df: DataFrame, flag: str) -> tuple[DataFrame, int]:
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cut_lineage(df)
     return out, out.where(F.col(flag)).count()
 
 
@@ -37,9 +40,7 @@ def _forward_colours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = colour.join(offers, "node_id", "left").select(
             "node_id", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("moved")
         )
-        old = colour
         colour, changed = _keep(nxt, "moved")
-        old.unpersist()
     return colour.select("node_id", "colour")
 
 
@@ -60,9 +61,7 @@ def _backward_members(colour: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = reached.select("node_id", "colour", F.lit(False).alias("new")).unionByName(
             preds.select("node_id", "colour", F.lit(True).alias("new"))
         )
-        old = reached
         reached, grown = _keep(nxt, "new")
-        old.unpersist()
     return reached.select("node_id", "colour")
 
 

@@ -20,9 +20,8 @@ cost is mostly per round:
 * rounds stop when nothing changes; a round cap raises instead of returning a
   non-optimal route.
 
-Every round's labels are persisted and, every few rounds, checkpointed into the
-shared checkpoint folder, so lineage stays short and a lost executor only
-recomputes back to the last checkpoint.
+Every round's labels are checkpointed into the shared checkpoint folder, so
+each round's plan is one scan and a lost executor recomputes at most one round.
 
 Paths are rebuilt by walking predecessors back from each destination, one
 join per step, only for the (origin, destination) pairs that trips ask for.
@@ -75,7 +74,7 @@ def _materialise(df: DataFrame, round_no: int, checkpoint_every: int, flag: str)
     return out, out.where(F.col(flag)).count()
 
 
-def label_search(graph: DataFrame, origins: DataFrame, max_rounds: int = 100_000, checkpoint_every: int = 8):
+def label_search(graph: DataFrame, origins: DataFrame, max_rounds: int = 100_000, checkpoint_every: int = 1):
     """Converged labels (profile_id, origin, node, cost, hops, pred) for every
     node reachable from each (profile_id, origin).
 
@@ -142,7 +141,7 @@ def label_search(graph: DataFrame, origins: DataFrame, max_rounds: int = 100_000
     raise RuntimeError(f"route search did not converge in {max_rounds} rounds")
 
 
-def walk_paths(labels: DataFrame, wanted: DataFrame, max_rounds: int = 100_000, checkpoint_every: int = 8):
+def walk_paths(labels: DataFrame, wanted: DataFrame, max_rounds: int = 100_000, checkpoint_every: int = 1):
     """Node lists for wanted (profile_id, origin, dest) pairs with a label, by
     following predecessors back to the origin; one left join per step, in
     which finished walks find no partner and pass through unchanged."""
