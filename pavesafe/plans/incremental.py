@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pavesafe import schemas
 from pavesafe.config import DEFAULT, HazardConfig
@@ -16,7 +17,7 @@ from pavesafe.operators import cleaning, merge
 from pavesafe.streaming.tables import VersionedTable
 from pavesafe.types_extra import CLEAN_STATE
 
-QUARANTINE = schemas.StructType(list(schemas.REPORTS_TEXT.fields) + [schemas.StructField("rule", schemas.StringType())])
+QUARANTINE = StructType(list(schemas.REPORTS_TEXT.fields) + [StructField("rule", StringType())])
 
 
 def request_table(spark: SparkSession, path: str) -> VersionedTable:

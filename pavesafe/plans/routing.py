@@ -91,3 +91,13 @@ def fleet_route_summary(spark: SparkSession, folder: str, config: HazardConfig =
 def od_route_summary(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     r = routed_trips(spark, folder, config)
     return route_reports.od_route_summary(r.snapped, _comparison(r, config))
+
+
+def compare_trips(trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Route comparison rows for any table of trips on given scored edges."""
+    snapped = cut_lineage(nearest.snap_trips(trips, nodes, config))
+    pairs = cut_lineage(routing.route_pairs(snapped, scored, config))
+    routes = routing.trip_routes(snapped, pairs)
+    steps = routing.route_steps(routes, scored)
+    metrics = route_reports.route_metrics(routes, steps, config)
+    return route_reports.compare_routes(metrics, config).select(*route_reports.COMPARISON_COLUMNS)
