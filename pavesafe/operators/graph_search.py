@@ -137,7 +137,12 @@ def route_search(graphs_bc, wanted: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["profile_id", "origin", "dest", "cost", "hops", "path"])
 
     schema = "profile_id tinyint, origin bigint, dest bigint, cost bigint, hops int, path array<bigint>"
-    return wanted.groupBy("profile_id", "origin").applyInPandas(search, schema)
+    # Searches are CPU-heavy and their input is small: an explicit hash
+    # partitioning by group key keeps adaptive execution from folding all
+    # groups into one task, and the grouping reuses it without a second shuffle.
+    parts = max(1, wanted.sparkSession.sparkContext.defaultParallelism * 4)
+    spread = wanted.repartition(parts, "profile_id", "origin")
+    return spread.groupBy("profile_id", "origin").applyInPandas(search, schema)
 
 
 def reach(adj, tails: np.ndarray, start: int) -> np.ndarray:
