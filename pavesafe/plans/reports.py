@@ -136,7 +136,9 @@ parsed AS (
          CASE WHEN regexp_full_match(severity, '[+-]?[0-9]+') THEN TRY_CAST(severity AS INTEGER) END AS severity,
          NULLIF(damage_type, '') AS damage_type,
          NULLIF(source, '') AS source,
-         NULLIF("timestamp", '') AS "timestamp"
+         NULLIF("timestamp", '') AS "timestamp",
+         report_id AS raw_report_id, lat AS raw_lat, lon AS raw_lon, severity AS raw_severity,
+         damage_type AS raw_damage_type, source AS raw_source, "timestamp" AS raw_timestamp
   FROM road_reports),
 valid AS (
   SELECT * FROM parsed
@@ -175,18 +177,101 @@ SELECT raw_rows, r1_removed, r2_removed, r3_removed, r4_removed, valid_rows,
 FROM counts, cells
 """
 
-CELL_STATS_SQL = "WITH " + PARSED_REPORTS_SQL + """,
+# Survivor of each 0.00005-degree cell: highest severity, then the smallest
+# remaining columns (nulls first), as ``clean``; then per 0.001-degree cell
+# counts as ``cells``.
+CLEAN_AND_CELLS_SQL = PARSED_REPORTS_SQL + """,
 ranked AS (
   SELECT *, row_number() OVER (
            PARTITION BY floor(lat / 5e-5), floor(lon / 5e-5)
            ORDER BY severity DESC, report_id ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST,
                     damage_type ASC NULLS FIRST, source ASC NULLS FIRST, "timestamp" ASC NULLS FIRST) AS rn
   FROM valid),
-clean AS (SELECT lat, lon, severity, damage_type = 'D40' AS is_pothole FROM ranked WHERE rn = 1)
-SELECT CAST(floor(lat / 1e-3) AS BIGINT) AS lat_idx, CAST(floor(lon / 1e-3) AS BIGINT) AS lon_idx,
-       round(CAST(floor(lat / 1e-3) AS BIGINT) * 1e-3, 3) AS lat_cell,
-       round(CAST(floor(lon / 1e-3) AS BIGINT) * 1e-3, 3) AS lon_cell,
-       COUNT(*) AS report_count, AVG(severity) AS avg_severity,
-       CAST(SUM(CAST(is_pothole AS INTEGER)) AS BIGINT) AS pothole_count
-FROM clean GROUP BY 1, 2
+clean AS (SELECT report_id, lat, lon, severity, damage_type, source, "timestamp",
+                 damage_type = 'D40' AS is_pothole
+          FROM ranked WHERE rn = 1),
+cells AS (
+  SELECT CAST(floor(lat / 1e-3) AS BIGINT) AS lat_idx, CAST(floor(lon / 1e-3) AS BIGINT) AS lon_idx,
+         round(CAST(floor(lat / 1e-3) AS BIGINT) * 1e-3, 3) AS lat_cell,
+         round(CAST(floor(lon / 1e-3) AS BIGINT) * 1e-3, 3) AS lon_cell,
+         COUNT(*) AS report_count, AVG(severity) AS avg_severity,
+         CAST(SUM(CAST(is_pothole AS INTEGER)) AS BIGINT) AS pothole_count
+  FROM clean GROUP BY 1, 2)
+"""
+
+CELL_STATS_SQL = "WITH " + CLEAN_AND_CELLS_SQL + "SELECT * FROM cells"
+
+# Hotspots: busy (>= 3 reports) and severe (mean >= 2) cells with the weighted
+# danger score 0.6 * count / max count + 0.4 * mean severity / 5.
+SCORED_CELLS_SQL = CLEAN_AND_CELLS_SQL + """,
+hot AS (SELECT * FROM cells WHERE report_count >= 3 AND avg_severity >= 2.0),
+normed AS (
+  SELECT *, report_count / CAST((SELECT MAX(report_count) FROM hot) AS DOUBLE) AS norm_count,
+         avg_severity / 5 AS norm_severity
+  FROM hot),
+scored AS (SELECT *, round(0.6 * norm_count + 0.4 * norm_severity, 6) AS cell_danger_score FROM normed)
+"""
+
+HOTSPOT_SCORING_SQL = "WITH " + SCORED_CELLS_SQL + """
+SELECT lat_idx, lon_idx, lat_cell, lon_cell, report_count, avg_severity, pothole_count,
+       norm_count, norm_severity, cell_danger_score
+FROM scored
+"""
+
+TOP_HOTSPOTS_SQL = "WITH " + SCORED_CELLS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY cell_danger_score DESC, lat_idx, lon_idx) AS INTEGER) AS rank,
+       lat_idx, lon_idx, lat_cell, lon_cell, report_count, avg_severity, cell_danger_score
+FROM scored
+ORDER BY rank
+LIMIT 300
+"""
+
+HOTSPOT_SUMMARY_SQL = "WITH " + SCORED_CELLS_SQL + """,
+a AS (SELECT COUNT(*) AS active_cells FROM cells),
+h AS (SELECT COUNT(*) AS hotspot_cells, MAX(cell_danger_score) AS max_score,
+             AVG(cell_danger_score) AS mean_score FROM scored)
+SELECT active_cells, hotspot_cells,
+       CASE WHEN active_cells = 0 THEN NULL ELSE hotspot_cells * 100.0 / active_cells END AS coverage_pct,
+       max_score, mean_score
+FROM a, h
+"""
+
+VALID_REPORTS_SQL = "WITH " + PARSED_REPORTS_SQL + """
+SELECT report_id, lat, lon, severity, damage_type, source, "timestamp" FROM valid
+"""
+
+# Rejected rows as landed text with the first rule they break.
+REPORT_REJECTIONS_SQL = "WITH " + PARSED_REPORTS_SQL + """,
+judged AS (
+  SELECT *, CASE WHEN report_id IS NULL OR lat IS NULL OR lon IS NULL OR severity IS NULL
+                      OR isnan(lat) OR isnan(lon) THEN 'R1'
+                 WHEN lat NOT BETWEEN -90 AND 90 THEN 'R2'
+                 WHEN lon NOT BETWEEN -180 AND 180 THEN 'R3'
+                 WHEN severity NOT BETWEEN 1 AND 5 THEN 'R4' END AS rule
+  FROM parsed)
+SELECT raw_report_id AS report_id, raw_lat AS lat, raw_lon AS lon, raw_severity AS severity,
+       raw_damage_type AS damage_type, raw_source AS source, raw_timestamp AS "timestamp", rule
+FROM judged WHERE rule IS NOT NULL
+"""
+
+DUPLICATE_REPORT_IDS_SQL = """
+WITH rows_per_id AS (
+  SELECT report_id, COUNT(*) AS row_count FROM road_reports
+  WHERE report_id IS NOT NULL GROUP BY report_id HAVING COUNT(*) >= 2),
+distinct_per_id AS (
+  SELECT report_id, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM road_reports)
+  WHERE report_id IS NOT NULL GROUP BY report_id)
+SELECT report_id, row_count, distinct_rows, distinct_rows > 1 AS conflicting
+FROM rows_per_id JOIN distinct_per_id USING (report_id)
+"""
+
+REPORT_SOURCE_MIX_SQL = "WITH " + CLEAN_AND_CELLS_SQL + """,
+r AS (SELECT source, damage_type, COUNT(*) AS raw_rows FROM parsed GROUP BY ALL),
+v AS (SELECT source, damage_type, COUNT(*) AS valid_rows FROM valid GROUP BY ALL),
+c AS (SELECT source, damage_type, COUNT(*) AS clean_rows FROM clean GROUP BY ALL)
+SELECT r.source, r.damage_type, r.raw_rows, COALESCE(v.valid_rows, 0) AS valid_rows,
+       COALESCE(c.clean_rows, 0) AS clean_rows
+FROM r
+LEFT JOIN v ON r.source IS NOT DISTINCT FROM v.source AND r.damage_type IS NOT DISTINCT FROM v.damage_type
+LEFT JOIN c ON r.source IS NOT DISTINCT FROM c.source AND r.damage_type IS NOT DISTINCT FROM c.damage_type
 """

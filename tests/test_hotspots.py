@@ -91,15 +91,37 @@ def test_top_hotspots_rank_and_order(spark, small):
         ("status", request_plans.severity_from_status, request_plans.SEVERITY_FROM_STATUS_SQL),
         ("edge_attributes", network_plans.edge_attributes, network_plans.EDGE_ATTRIBUTES_SQL),
         ("edge_midpoints", network_plans.edge_midpoints, network_plans.EDGE_MIDPOINTS_SQL),
+        ("hotspot_scoring", report_plans.hotspot_scoring, report_plans.HOTSPOT_SCORING_SQL),
+        ("top_hotspots", report_plans.top_hotspots, report_plans.TOP_HOTSPOTS_SQL),
+        ("hotspot_summary", report_plans.hotspot_summary, report_plans.HOTSPOT_SUMMARY_SQL),
+        ("valid_reports", report_plans.valid_reports, report_plans.VALID_REPORTS_SQL),
+        ("report_rejections", report_plans.report_rejections, report_plans.REPORT_REJECTIONS_SQL),
+        ("duplicate_report_ids", report_plans.duplicate_report_ids, report_plans.DUPLICATE_REPORT_IDS_SQL),
+        ("report_source_mix", report_plans.report_source_mix, report_plans.REPORT_SOURCE_MIX_SQL),
     ],
 )
 def test_matches_reference_sql(spark, small, name, query, sql):
     con = duckdb.connect()
     for t in ("service_requests", "road_reports", "road_nodes", "road_edges"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small}/{t}.parquet'")
-    got = sorted((tuple(r) for r in query(spark, small).collect()), key=repr)
-    exp = sorted((tuple(r) for r in con.sql(sql).fetchall()), key=repr)
-    assert got == exp
+    got = sorted((tuple(r) for r in query(spark, small).collect()), key=_sort_key)
+    exp = sorted((tuple(r) for r in con.sql(sql).fetchall()), key=_sort_key)
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert len(g) == len(e)
+        for a, b in zip(g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert a == pytest.approx(b, rel=1e-12, abs=1e-12, nan_ok=True), (g, e)
+            else:
+                assert a == b, (g, e)
+
+
+def _sort_key(row):
+    """Order rows by their non-float values first, then by rounded floats, so
+    rows differing only in the last bits of a mean line up."""
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    approx = tuple(round(v, 9) if v == v else float("inf") for v in row if isinstance(v, float))
+    return exact, approx
 
 
 def test_heavy_cells_include_fallback_location(spark, small):
