@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.operators import components, graph_search, network
-from pavesafe.plans.reports import hotspot_scoring, hotspots_as_of
+from pavesafe.plans.reports import SCORED_CELLS_SQL, hotspot_scoring, hotspots_as_of
 from pavesafe.sources.files import read_road_network, table_path
 
 
@@ -90,3 +90,48 @@ SELECT e.edge_u, e.edge_v, e.edge_key,
        CAST(floor(((u.lon + v.lon) / 2) / 1e-3) AS BIGINT) AS lon_idx
 FROM road_edges e JOIN road_nodes u ON e.edge_u = u.node_id JOIN road_nodes v ON e.edge_v = v.node_id
 """
+
+# Edges with both ends known, their midpoint cell, the hotspot score of that
+# cell (null off hotspots) and the danger weight: that score or 0.05, plus 1e-9.
+SCORED_EDGES_SQL = SCORED_CELLS_SQL + """,
+mids AS (
+  SELECT e.edge_u, e.edge_v, e.edge_key, COALESCE(e.length_m, 0.0) AS length_m,
+         COALESCE(e.highway[1], 'unclassified') AS highway, e.name,
+         CAST(floor(((u.lat + v.lat) / 2) / 1e-3) AS BIGINT) AS lat_idx,
+         CAST(floor(((u.lon + v.lon) / 2) / 1e-3) AS BIGINT) AS lon_idx
+  FROM road_edges e JOIN road_nodes u ON e.edge_u = u.node_id JOIN road_nodes v ON e.edge_v = v.node_id),
+edges AS (
+  SELECT m.*, s.cell_danger_score, COALESCE(s.cell_danger_score, 0.05) + 1e-9 AS danger_weight
+  FROM mids m LEFT JOIN scored s ON m.lat_idx = s.lat_idx AND m.lon_idx = s.lon_idx)
+"""
+
+EDGE_DANGER_SCORING_SQL = "WITH " + SCORED_EDGES_SQL + """
+SELECT edge_u, edge_v, edge_key, length_m, danger_weight, highway FROM edges
+"""
+
+HOTSPOT_EDGES_SQL = "WITH " + SCORED_EDGES_SQL + """
+SELECT edge_u, edge_v, edge_key, lat_idx, lon_idx, cell_danger_score, length_m, highway
+FROM edges WHERE cell_danger_score IS NOT NULL
+"""
+
+HIGHWAY_EXPOSURE_SQL = "WITH " + SCORED_EDGES_SQL + """
+SELECT highway, COUNT(*) AS edge_count,
+       COUNT(*) FILTER (WHERE cell_danger_score IS NOT NULL) AS hotspot_edge_count,
+       SUM(length_m) AS total_length_m,
+       COALESCE(SUM(length_m) FILTER (WHERE cell_danger_score IS NOT NULL), 0.0) AS hotspot_length_m,
+       AVG(danger_weight) AS mean_danger_weight
+FROM edges GROUP BY highway
+"""
+
+STREET_DANGER_RANKING_SQL = "WITH " + SCORED_EDGES_SQL + """
+SELECT name, COUNT(*) AS edge_count,
+       COUNT(*) FILTER (WHERE cell_danger_score IS NOT NULL) AS hotspot_edge_count,
+       SUM(length_m) AS total_length_m, MAX(danger_weight) AS max_danger_weight
+FROM edges WHERE name IS NOT NULL GROUP BY name
+"""
+
+NETWORK_SUMMARY_SQL = "WITH " + SCORED_EDGES_SQL + """
+SELECT (SELECT COUNT(*) FROM road_nodes) AS node_count, COUNT(*) AS edge_count,
+       COUNT(*) FILTER (WHERE cell_danger_score IS NOT NULL) AS hotspot_edges
+FROM edges
+"""

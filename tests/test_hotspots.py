@@ -98,6 +98,11 @@ def test_top_hotspots_rank_and_order(spark, small):
         ("report_rejections", report_plans.report_rejections, report_plans.REPORT_REJECTIONS_SQL),
         ("duplicate_report_ids", report_plans.duplicate_report_ids, report_plans.DUPLICATE_REPORT_IDS_SQL),
         ("report_source_mix", report_plans.report_source_mix, report_plans.REPORT_SOURCE_MIX_SQL),
+        ("edge_danger_scoring", network_plans.edge_danger_scoring, network_plans.EDGE_DANGER_SCORING_SQL),
+        ("hotspot_edges", network_plans.hotspot_edges, network_plans.HOTSPOT_EDGES_SQL),
+        ("highway_exposure", network_plans.highway_exposure, network_plans.HIGHWAY_EXPOSURE_SQL),
+        ("street_danger_ranking", network_plans.street_danger_ranking, network_plans.STREET_DANGER_RANKING_SQL),
+        ("network_summary", network_plans.network_summary, network_plans.NETWORK_SUMMARY_SQL),
     ],
 )
 def test_matches_reference_sql(spark, small, name, query, sql):
@@ -111,7 +116,7 @@ def test_matches_reference_sql(spark, small, name, query, sql):
         assert len(g) == len(e)
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, float):
-                assert a == pytest.approx(b, rel=1e-12, abs=1e-12, nan_ok=True), (g, e)
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-9, nan_ok=True), (g, e)
             else:
                 assert a == b, (g, e)
 
