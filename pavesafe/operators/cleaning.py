@@ -132,8 +132,8 @@ def cleaning_audit(reports: DataFrame, config: HazardConfig = DEFAULT) -> DataFr
         *[F.count_if(F.col("rule") == F.lit(r)).alias(f"{r.lower()}_removed") for r in RULES],
         F.count_if(F.col("rule").isNull()).alias("valid_rows"),
     )
-    clean = dedup_reports(valid_reports(reports, config), config).agg(F.count(F.lit(1)).alias("clean_rows"))
-    return counts.crossJoin(clean).select(
+    clean_rows = dedup_reports(valid_reports(reports, config), config).agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("clean_rows", clean_rows).select(
         "raw_rows",
         "r1_removed",
         "r2_removed",

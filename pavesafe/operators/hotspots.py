@@ -64,11 +64,10 @@ def score_hotspots(hot: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
     """Normalised count and severity and the rounded danger score.  The count
     scale is the largest count among the hotspots themselves, so a busy but
     mild cell never sets it.  No hotspots gives no rows."""
-    scale = hot.agg(F.max("report_count").alias("_max_count"))
-    scored = hot.crossJoin(F.broadcast(scale))
-    norm_count = F.col("report_count") / F.col("_max_count").cast("double")
+    max_count = hot.agg(F.max("report_count")).scalar()
+    norm_count = F.col("report_count") / max_count.cast("double")
     norm_severity = F.col("avg_severity") / F.lit(config.max_severity)
-    return scored.select(
+    return hot.select(
         *CELL_COLUMNS,
         norm_count.alias("norm_count"),
         norm_severity.alias("norm_severity"),
@@ -144,18 +143,16 @@ def hotspots_by_year(reports: DataFrame, config: HazardConfig = DEFAULT) -> Data
 
 def hotspot_summary(cells: DataFrame, hot: DataFrame) -> DataFrame:
     """One row: active cells, hotspot cells, coverage percent, max and mean score."""
-    active = cells.agg(F.count(F.lit(1)).alias("active_cells"))
+    active = cells.agg(F.count(F.lit(1))).scalar()
     scored = hot.agg(
         F.count(F.lit(1)).alias("hotspot_cells"),
         F.max("cell_danger_score").alias("max_score"),
         F.avg("cell_danger_score").alias("mean_score"),
     )
-    return active.crossJoin(scored).select(
-        "active_cells",
+    return scored.select(
+        active.alias("active_cells"),
         "hotspot_cells",
-        F.try_divide(F.col("hotspot_cells") * F.lit(100.0), F.col("active_cells").cast("double")).alias(
-            "coverage_pct"
-        ),
+        F.try_divide(F.col("hotspot_cells") * F.lit(100.0), active.cast("double")).alias("coverage_pct"),
         "max_score",
         "mean_score",
     )
@@ -213,28 +210,31 @@ def danger_histogram(hot: DataFrame, config: HazardConfig = DEFAULT) -> DataFram
     spark = hot.sparkSession
     n = config.histogram_bins
     rng = hot.agg(F.min("cell_danger_score").alias("_lo0"), F.max("cell_danger_score").alias("_hi0")).select(
-        F.when(F.col("_lo0").isNull(), F.lit(0.0))
-        .when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5)
-        .otherwise(F.col("_lo0"))
-        .alias("lo"),
-        F.when(F.col("_hi0").isNull(), F.lit(1.0))
-        .when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5)
-        .otherwise(F.col("_hi0"))
-        .alias("hi"),
-    )
+        F.struct(
+            F.when(F.col("_lo0").isNull(), F.lit(0.0))
+            .when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5)
+            .otherwise(F.col("_lo0"))
+            .alias("lo"),
+            F.when(F.col("_hi0").isNull(), F.lit(1.0))
+            .when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5)
+            .otherwise(F.col("_hi0"))
+            .alias("hi"),
+        )
+    ).scalar()
+    lo, hi = rng.getField("lo"), rng.getField("hi")
 
     def edge(i):
-        return F.col("lo") + (F.col("hi") - F.col("lo")) * i / F.lit(n)
+        return lo + (hi - lo) * i / F.lit(n)
 
     x = F.col("cell_danger_score")
-    guess = F.least(F.greatest(F.floor((x - F.col("lo")) / (F.col("hi") - F.col("lo")) * n) + 1, F.lit(1)), F.lit(n))
-    scored = hot.select("cell_danger_score").crossJoin(F.broadcast(rng)).withColumn("_g", guess)
+    guess = F.least(F.greatest(F.floor((x - lo) / (hi - lo) * n) + 1, F.lit(1)), F.lit(n))
+    scored = hot.select("cell_danger_score").withColumn("_g", guess)
     g = F.col("_g")
     binned = scored.select(
         F.when((g > 1) & (x < edge(g - 1)), g - 1).when((g < n) & (x >= edge(g)), g + 1).otherwise(g).alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("cell_count"))
-    bins = spark.range(1, n + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
+    bins = spark.range(1, n + 1).select(F.col("id").cast("int").alias("bin"))
     return (
         bins.join(counts, "bin", "left")
         .select(

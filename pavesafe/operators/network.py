@@ -90,8 +90,8 @@ def network_summary(nodes: DataFrame, edges: DataFrame, hot: DataFrame, config:
     edge_counts = joined.agg(
         F.count(F.lit(1)).alias("edge_count"), F.count_if(danger > F.lit(config.base_danger)).alias("hotspot_edges")
     )
-    node_count = nodes.agg(F.count(F.lit(1)).alias("node_count"))
-    return node_count.crossJoin(edge_counts).select("node_count", "edge_count", "hotspot_edges")
+    node_count = nodes.agg(F.count(F.lit(1))).scalar()
+    return edge_counts.select(node_count.alias("node_count"), "edge_count", "hotspot_edges")
 
 
 def highway_exposure(edges: DataFrame, nodes: DataFrame, hot: DataFrame, config: HazardConfig = DEFAULT):

@@ -84,14 +84,10 @@ def approx_active_cells(valid: DataFrame, config: HazardConfig = DEFAULT, rsd: f
 def approx_score_quantiles(hot: DataFrame, quantiles=(0.1, 0.25, 0.5, 0.75, 0.9, 0.99), accuracy: int = 10_000):
     """Greenwald-Khanna quantiles of the danger scores (relative error 1/accuracy)."""
     qs = list(quantiles)
-    est = hot.agg(F.percentile_approx("cell_danger_score", qs, accuracy).alias("scores"))
+    est = hot.agg(F.percentile_approx("cell_danger_score", qs, accuracy)).scalar()
     spark = hot.sparkSession
     grid = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "i int, quantile double")
-    return (
-        grid.crossJoin(est)
-        .select("quantile", F.col("scores")[F.col("i")].alias("score"))
-        .orderBy("quantile")
-    )
+    return grid.select("quantile", est[F.col("i")].alias("score")).orderBy("quantile")
 
 
 def approx_heavy_cells(valid: DataFrame, config: HazardConfig = DEFAULT, support: float = 0.005) -> DataFrame:
@@ -101,16 +97,11 @@ def approx_heavy_cells(valid: DataFrame, config: HazardConfig = DEFAULT, support
     folds a hot cell (a fallback location) into one row per task before the
     shuffle, so skew costs nothing; the number of cells is bounded by the area
     covered, not by the number of reports.  The counts are exact, which is
-    within any error the sizing use allows; the total is a one-row aggregate
-    joined back as a broadcast.
+    within any error the sizing use allows; the total is a scalar subquery.
     """
     cells = valid.select(*_grid(config)).groupBy("lat_idx", "lon_idx").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = valid.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        cells.crossJoin(F.broadcast(total))
-        .where(F.col("approx_count") >= F.lit(support) * F.col("_n"))
-        .select("lat_idx", "lon_idx", "approx_count")
-    )
+    total = valid.agg(F.count(F.lit(1))).scalar()
+    return cells.where(F.col("approx_count") >= F.lit(support) * total).select("lat_idx", "lon_idx", "approx_count")
 
 
 def _grid(config: HazardConfig) -> list:

@@ -187,8 +187,7 @@ def route_pairs(snapped: DataFrame, scored_edges: DataFrame, config: HazardConfi
         .select(F.col("origin_node").alias("origin"), F.col("dest_node").alias("dest"))
         .distinct()
     )
-    profiles = snapped.sparkSession.createDataFrame([(i,) for i in (0, 1)], "profile_id tinyint")
-    wanted = pairs.crossJoin(F.broadcast(profiles))
+    wanted = pairs.withColumn("profile_id", F.explode(F.array(*[F.lit(i).cast("tinyint") for i in (0, 1)])))
     graph = routing_graph(scored_edges)
     graphs = graph_search.broadcast_graphs(graph)
     if graphs is not None:
@@ -210,8 +209,9 @@ def route_pairs(snapped: DataFrame, scored_edges: DataFrame, config: HazardConfi
 
 def trip_routes(snapped: DataFrame, pair_routes: DataFrame) -> DataFrame:
     """One row per trip and profile; unsnapped ends are unreachable with an empty path."""
-    profiles = snapped.sparkSession.createDataFrame([(p,) for p in PROFILES], "profile string")
-    per_trip = snapped.select("trip_id", "origin_node", "dest_node").crossJoin(F.broadcast(profiles))
+    per_trip = snapped.select(
+        "trip_id", "origin_node", "dest_node", F.explode(F.array(*[F.lit(p) for p in PROFILES])).alias("profile")
+    )
     joined = per_trip.join(
         pair_routes,
         (per_trip["profile"] == pair_routes["profile"])

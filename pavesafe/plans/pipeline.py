@@ -70,17 +70,12 @@ def run_pipeline(spark: SparkSession, paths: RunPaths, config: HazardConfig = DE
     steps = routing.route_steps(routes, scored)
     comparison = route_reports.compare_routes(route_reports.route_metrics(routes, steps, config), config)
 
-    counts = (
-        raw_requests.crossJoin(clean.agg(F.count(F.lit(1)).alias("clean_reports")))
-        .crossJoin(hot.agg(F.count(F.lit(1)).alias("hotspot_cells")))
-        .crossJoin(scored.agg(F.count(F.lit(1)).alias("scored_edges")))
-    )
-    summary = comparison.crossJoin(F.broadcast(counts)).select(
+    summary = comparison.select(
         "trip_id",
-        "raw_requests",
-        "clean_reports",
-        "hotspot_cells",
-        "scored_edges",
+        raw_requests.select("raw_requests").scalar().alias("raw_requests"),
+        _row_count(clean).alias("clean_reports"),
+        _row_count(hot).alias("hotspot_cells"),
+        _row_count(scored).alias("scored_edges"),
         "danger_reduction_pct",
         "distance_overhead_pct",
         "time_overhead_s",
@@ -94,12 +89,12 @@ def pipeline_funnel(raw_requests: DataFrame, cleaned: DataFrame, clean: DataFram
     """Five ordered counts: raw requests, rows passing all four rules, clean
     (deduplicated) reports, hotspot cells and scored edges."""
     spark = clean.sparkSession
-    row = (
-        raw_requests.select(F.col("raw_requests").alias("raw"))
-        .crossJoin(cleaned.select(F.col("n").alias("cleaned")))
-        .crossJoin(clean.agg(F.count(F.lit(1)).alias("deduplicated")))
-        .crossJoin(hot.agg(F.count(F.lit(1)).alias("hotspots")))
-        .crossJoin(scored.agg(F.count(F.lit(1)).alias("edges")))
+    row = raw_requests.select(
+        F.col("raw_requests").alias("raw"),
+        cleaned.select("n").scalar().alias("cleaned"),
+        _row_count(clean).alias("deduplicated"),
+        _row_count(hot).alias("hotspots"),
+        _row_count(scored).alias("edges"),
     )
     stages = spark.createDataFrame(
         [(1, "raw"), (2, "cleaned"), (3, "deduplicated"), (4, "hotspots"), (5, "edges")], "position int, stage string"
@@ -133,3 +128,8 @@ def requests_to_report_csv(
     current = requests.current_requests(files.read_requests(spark, requests_path))
     files.write_reports_csv(requests.drop_incomplete(requests.map_to_reports(current, config)), out_path)
     return files.read_reports_csv(spark, out_path)
+
+
+def _row_count(df: DataFrame):
+    """The row count of ``df`` as a scalar subquery column."""
+    return df.agg(F.count(F.lit(1))).scalar()
