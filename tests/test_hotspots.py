@@ -1,3 +1,5 @@
+import os
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -105,11 +107,14 @@ def test_top_hotspots_rank_and_order(spark, small):
         ("network_summary", network_plans.network_summary, network_plans.NETWORK_SUMMARY_SQL),
     ],
 )
-def test_matches_reference_sql(spark, small, name, query, sql):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, data_dir, tables, name, query, sql):
+    # "odd" holds the same tables with nulls, repeated rows and repeated keys.
+    folder = os.path.join(data_dir, tables)
     con = duckdb.connect()
     for t in ("service_requests", "road_reports", "road_nodes", "road_edges"):
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small}/{t}.parquet'")
-    got = sorted((tuple(r) for r in query(spark, small).collect()), key=_sort_key)
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    got = sorted((tuple(r) for r in query(spark, folder).collect()), key=_sort_key)
     exp = sorted((tuple(r) for r in con.sql(sql).fetchall()), key=_sort_key)
     assert len(got) == len(exp)
     for g, e in zip(got, exp):
