@@ -65,9 +65,10 @@ def score_hotspots(hot: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
     scale is the largest count among the hotspots themselves, so a busy but
     mild cell never sets it.  No hotspots gives no rows."""
     max_count = hot.agg(F.max("report_count")).scalar()
-    norm_count = F.col("report_count") / max_count.cast("double")
+    norm_count = F.col("report_count") / F.col("_max_count")
     norm_severity = F.col("avg_severity") / F.lit(config.max_severity)
-    return hot.select(
+    # The subquery is bound to one column, so it runs once for both uses.
+    return hot.withColumn("_max_count", max_count.cast("double")).select(
         *CELL_COLUMNS,
         norm_count.alias("norm_count"),
         norm_severity.alias("norm_severity"),

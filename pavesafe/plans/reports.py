@@ -275,3 +275,27 @@ FROM r
 LEFT JOIN v ON r.source IS NOT DISTINCT FROM v.source AND r.damage_type IS NOT DISTINCT FROM v.damage_type
 LEFT JOIN c ON r.source IS NOT DISTINCT FROM c.source AND r.damage_type IS NOT DISTINCT FROM c.damage_type
 """
+
+# Dedup cells with two or more valid rows, with the survivor chosen as in
+# ``clean`` (highest severity, then smallest remaining columns).
+DEDUP_GROUPS_SQL = "WITH " + CLEAN_AND_CELLS_SQL + """,
+g AS (
+  SELECT CAST(floor(lat / 5e-5) AS BIGINT) AS lat_idx5, CAST(floor(lon / 5e-5) AS BIGINT) AS lon_idx5,
+         COUNT(*) AS row_count, COUNT(DISTINCT report_id) AS distinct_ids
+  FROM valid GROUP BY 1, 2 HAVING COUNT(*) >= 2),
+s AS (
+  SELECT CAST(floor(lat / 5e-5) AS BIGINT) AS lat_idx5, CAST(floor(lon / 5e-5) AS BIGINT) AS lon_idx5,
+         report_id AS survivor_id, severity AS max_severity
+  FROM clean)
+SELECT lat_idx5, lon_idx5, row_count, survivor_id, row_count - 1 AS dropped, distinct_ids, max_severity
+FROM g JOIN s USING (lat_idx5, lon_idx5)
+"""
+
+HOTSPOT_SOURCE_BREAKDOWN_SQL = "WITH " + SCORED_CELLS_SQL + """
+SELECT CAST(floor(lat / 1e-3) AS BIGINT) AS lat_idx, CAST(floor(lon / 1e-3) AS BIGINT) AS lon_idx, source,
+       COUNT(*) AS report_count, COUNT(*) FILTER (WHERE is_pothole) AS pothole_count,
+       AVG(severity) AS avg_severity
+FROM clean
+WHERE (CAST(floor(lat / 1e-3) AS BIGINT), CAST(floor(lon / 1e-3) AS BIGINT)) IN (SELECT lat_idx, lon_idx FROM scored)
+GROUP BY 1, 2, 3
+"""
