@@ -45,15 +45,15 @@ def first_broken_rule(config: HazardConfig = DEFAULT) -> Column:
 
 def passes_rules(config: HazardConfig = DEFAULT) -> Column:
     """Conjunctive form of the four rules, so Parquet scans can take the
-    null checks and range bounds as pushed filters."""
+    range bounds as pushed filters.  A range test is false for NaN (NaN sorts
+    above every number) and null for null, so it covers rule R1's null and
+    NaN checks; a null result counts as failing (``where`` and ``count_if``
+    both read it so).  Each parsed column is referenced only by its range,
+    which keeps the number of inlined parses per row low once Catalyst pushes
+    this filter into the parsing projection."""
     lat, lon, sev = F.col("lat"), F.col("lon"), F.col("severity")
     return (
         F.col("report_id").isNotNull()
-        & lat.isNotNull()
-        & lon.isNotNull()
-        & sev.isNotNull()
-        & ~F.isnan(lat)
-        & ~F.isnan(lon)
         & lat.between(config.lat_min, config.lat_max)
         & lon.between(config.lon_min, config.lon_max)
         & sev.between(config.severity_min, config.severity_max)
