@@ -299,3 +299,15 @@ FROM clean
 WHERE (CAST(floor(lat / 1e-3) AS BIGINT), CAST(floor(lon / 1e-3) AS BIGINT)) IN (SELECT lat_idx, lon_idx FROM scored)
 GROUP BY 1, 2, 3
 """
+
+# Clean reports per calendar month of a parsable report time
+# (yyyy-MM-dd with an optional HH:mm:ss and fraction).
+REPORTS_BY_MONTH_SQL = "WITH " + CLEAN_AND_CELLS_SQL + """,
+timed AS (
+  SELECT CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+              THEN TRY_CAST("timestamp" AS TIMESTAMP) END AS ts, severity, is_pothole
+  FROM clean)
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, COUNT(*) AS report_count,
+       COUNT(*) FILTER (WHERE is_pothole) AS pothole_count, AVG(severity) AS avg_severity
+FROM timed WHERE ts IS NOT NULL GROUP BY 1
+"""
