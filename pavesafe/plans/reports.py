@@ -311,3 +311,29 @@ SELECT CAST(date_trunc('month', ts) AS DATE) AS month, COUNT(*) AS report_count,
        COUNT(*) FILTER (WHERE is_pothole) AS pothole_count, AVG(severity) AS avg_severity
 FROM timed WHERE ts IS NOT NULL GROUP BY 1
 """
+
+# Hotspots per calendar year of report time: dedup, cell counts and the count
+# scale are all taken within one year.
+HOTSPOTS_BY_YEAR_SQL = "WITH " + PARSED_REPORTS_SQL + """,
+dated AS (
+  SELECT *, year(CASE WHEN regexp_full_match("timestamp",
+                                             '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+                      THEN TRY_CAST("timestamp" AS TIMESTAMP) END) AS yr
+  FROM valid),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY yr, floor(lat / 5e-5), floor(lon / 5e-5)
+           ORDER BY severity DESC, report_id ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST,
+                    damage_type ASC NULLS FIRST, source ASC NULLS FIRST, "timestamp" ASC NULLS FIRST) AS rn
+  FROM dated WHERE yr IS NOT NULL),
+cells AS (
+  SELECT yr, CAST(floor(lat / 1e-3) AS BIGINT) AS lat_idx, CAST(floor(lon / 1e-3) AS BIGINT) AS lon_idx,
+         COUNT(*) AS report_count, AVG(severity) AS avg_severity,
+         CAST(SUM(CAST(damage_type = 'D40' AS INTEGER)) AS BIGINT) AS pothole_count
+  FROM ranked WHERE rn = 1 GROUP BY 1, 2, 3),
+hot AS (SELECT * FROM cells WHERE report_count >= 3 AND avg_severity >= 2.0)
+SELECT CAST(yr AS INTEGER) AS year, lat_idx, lon_idx, report_count, avg_severity, pothole_count,
+       round(0.6 * (report_count / CAST(MAX(report_count) OVER (PARTITION BY yr) AS DOUBLE))
+             + 0.4 * (avg_severity / 5), 6) AS cell_danger_score
+FROM hot
+"""
