@@ -337,3 +337,33 @@ SELECT CAST(yr AS INTEGER) AS year, lat_idx, lon_idx, report_count, avg_severity
              + 0.4 * (avg_severity / 5), 6) AS cell_danger_score
 FROM hot
 """
+
+# Hotspots from the reports stamped at or before 2025-01-01 00:00:00 (the
+# default as_of of ``hotspots_as_of``), with dedup and scale over them alone.
+HOTSPOTS_AS_OF_SQL = "WITH " + PARSED_REPORTS_SQL + """,
+dated AS (
+  SELECT * FROM valid
+  WHERE CASE WHEN regexp_full_match("timestamp",
+                                    '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+             THEN TRY_CAST("timestamp" AS TIMESTAMP) END <= TIMESTAMP '2025-01-01 00:00:00'),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY floor(lat / 5e-5), floor(lon / 5e-5)
+           ORDER BY severity DESC, report_id ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST,
+                    damage_type ASC NULLS FIRST, source ASC NULLS FIRST, "timestamp" ASC NULLS FIRST) AS rn
+  FROM dated),
+cells AS (
+  SELECT CAST(floor(lat / 1e-3) AS BIGINT) AS lat_idx, CAST(floor(lon / 1e-3) AS BIGINT) AS lon_idx,
+         COUNT(*) AS report_count, AVG(severity) AS avg_severity,
+         CAST(SUM(CAST(damage_type = 'D40' AS INTEGER)) AS BIGINT) AS pothole_count
+  FROM ranked WHERE rn = 1 GROUP BY 1, 2),
+hot AS (SELECT * FROM cells WHERE report_count >= 3 AND avg_severity >= 2.0),
+normed AS (
+  SELECT *, report_count / CAST((SELECT MAX(report_count) FROM hot) AS DOUBLE) AS norm_count,
+         avg_severity / 5 AS norm_severity
+  FROM hot)
+SELECT lat_idx, lon_idx, round(lat_idx * 1e-3, 3) AS lat_cell, round(lon_idx * 1e-3, 3) AS lon_cell,
+       report_count, avg_severity, pothole_count, norm_count, norm_severity,
+       round(0.6 * norm_count + 0.4 * norm_severity, 6) AS cell_danger_score
+FROM normed
+"""
