@@ -60,3 +60,55 @@ SELECT status,
 FROM service_requests
 GROUP BY status
 """
+
+# Current version of each request: latest modification time (ISO text read as
+# a time), then latest landing, then greatest status, then the greatest
+# remaining columns; nulls lowest throughout.  Then the report mapping and the
+# drop of rows without id, coordinates or severity.
+NORMALIZED_REQUESTS_SQL = r"""
+versions AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY service_request_number
+           ORDER BY CASE WHEN regexp_full_match(last_modified_date,
+                                                '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+                         THEN TRY_CAST(last_modified_date AS TIMESTAMP) END DESC NULLS LAST,
+                    landed_at DESC NULLS LAST, status DESC NULLS LAST, sr_type DESC NULLS LAST,
+                    creation_date DESC NULLS LAST, closed_date DESC NULLS LAST, street_address DESC NULLS LAST,
+                    latitude DESC NULLS LAST, longitude DESC NULLS LAST, last_modified_date DESC NULLS LAST) AS rn
+  FROM service_requests),
+mapped AS (
+  SELECT service_request_number AS report_id,
+         CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN CAST(latitude AS DOUBLE)
+              WHEN latitude = 'NaN' THEN CAST('NaN' AS DOUBLE)
+              WHEN latitude IN ('Inf', 'Infinity') THEN CAST('Infinity' AS DOUBLE)
+              WHEN latitude IN ('-Inf', '-Infinity') THEN CAST('-Infinity' AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN CAST(longitude AS DOUBLE)
+              WHEN longitude = 'NaN' THEN CAST('NaN' AS DOUBLE)
+              WHEN longitude IN ('Inf', 'Infinity') THEN CAST('Infinity' AS DOUBLE)
+              WHEN longitude IN ('-Inf', '-Infinity') THEN CAST('-Infinity' AS DOUBLE) END AS lon,
+         CAST(CASE status WHEN 'Open - Dup' THEN 2 WHEN 'Open' THEN 3 WHEN 'Closed' THEN 4 ELSE 3 END AS INTEGER)
+           AS severity,
+         'D40' AS damage_type, 'city_311' AS source,
+         strftime(CASE WHEN regexp_full_match(creation_date,
+                                              '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+                       THEN TRY_CAST(creation_date AS TIMESTAMP) END, '%Y-%m-%d %H:%M:%S') AS "timestamp"
+  FROM versions WHERE rn = 1),
+normalized AS (
+  SELECT * FROM mapped
+  WHERE report_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon))
+"""
+
+SEVERITY_DISTRIBUTION_SQL = "WITH " + NORMALIZED_REQUESTS_SQL + """
+SELECT severity, COUNT(*) AS report_count FROM normalized GROUP BY severity
+"""
+
+NORMALIZE_REQUESTS_SQL = "WITH " + NORMALIZED_REQUESTS_SQL + """
+SELECT report_id, lat, lon, severity, damage_type, source, "timestamp" FROM normalized
+"""
+
+REPORTS_BY_YEAR_SQL = "WITH " + NORMALIZED_REQUESTS_SQL + """
+SELECT CAST(substr("timestamp", 1, 4) AS INTEGER) AS year, COUNT(*) AS report_count
+FROM normalized WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
