@@ -112,3 +112,16 @@ REPORTS_BY_YEAR_SQL = "WITH " + NORMALIZED_REQUESTS_SQL + """
 SELECT CAST(substr("timestamp", 1, 4) AS INTEGER) AS year, COUNT(*) AS report_count
 FROM normalized WHERE "timestamp" IS NOT NULL GROUP BY 1
 """
+
+# Newest 50,000 located current requests by creation time (unparsable last),
+# then request number.
+LATEST_REQUESTS_SQL = "WITH " + NORMALIZED_REQUESTS_SQL + """
+SELECT service_request_number, latitude, longitude, creation_date, status
+FROM versions
+WHERE rn = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL
+ORDER BY CASE WHEN regexp_full_match(creation_date,
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+              THEN TRY_CAST(creation_date AS TIMESTAMP) END DESC NULLS LAST,
+         service_request_number ASC NULLS FIRST
+LIMIT 50000
+"""

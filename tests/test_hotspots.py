@@ -108,6 +108,7 @@ def test_top_hotspots_rank_and_order(spark, small):
         ("normalize_requests", request_plans.normalize_requests, request_plans.NORMALIZE_REQUESTS_SQL),
         ("severity_distribution", request_plans.severity_distribution, request_plans.SEVERITY_DISTRIBUTION_SQL),
         ("reports_by_year", request_plans.reports_by_year, request_plans.REPORTS_BY_YEAR_SQL),
+        ("latest_requests", request_plans.latest_requests, request_plans.LATEST_REQUESTS_SQL),
         ("edge_danger_scoring", network_plans.edge_danger_scoring, network_plans.EDGE_DANGER_SCORING_SQL),
         ("hotspot_edges", network_plans.hotspot_edges, network_plans.HOTSPOT_EDGES_SQL),
         ("highway_exposure", network_plans.highway_exposure, network_plans.HIGHWAY_EXPOSURE_SQL),
