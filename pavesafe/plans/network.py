@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.operators import components, graph_search, network
-from pavesafe.plans.reports import SCORED_CELLS_SQL, hotspot_scoring, hotspots_as_of
+from pavesafe.plans.reports import (
+    PARSED_REPORTS_SQL,
+    SCORED_CELLS_SQL,
+    as_of_hotspots_sql,
+    hotspot_scoring,
+    hotspots_as_of,
+)
 from pavesafe.sources.files import read_road_network, table_path
 
 
@@ -135,3 +141,23 @@ SELECT (SELECT COUNT(*) FROM road_nodes) AS node_count, COUNT(*) AS edge_count,
        COUNT(*) FILTER (WHERE cell_danger_score IS NOT NULL) AS hotspot_edges
 FROM edges
 """
+
+# Edge weights with the hotspots as of 2024-01-01 and as of 2025-01-01 (the
+# defaults of ``edge_weight_changes``); edges whose weight differs.
+EDGE_WEIGHT_CHANGES_SQL = "WITH " + PARSED_REPORTS_SQL + "," + as_of_hotspots_sql(
+    "before", "2024-01-01 00:00:00"
+) + "," + as_of_hotspots_sql("after", "2025-01-01 00:00:00") + """,
+mids AS (
+  SELECT e.edge_u, e.edge_v, e.edge_key,
+         CAST(floor(((u.lat + v.lat) / 2) / 1e-3) AS BIGINT) AS lat_idx,
+         CAST(floor(((u.lon + v.lon) / 2) / 1e-3) AS BIGINT) AS lon_idx
+  FROM road_edges e JOIN road_nodes u ON e.edge_u = u.node_id JOIN road_nodes v ON e.edge_v = v.node_id),
+weights AS (
+  SELECT m.edge_u, m.edge_v, m.edge_key,
+         COALESCE(b.cell_danger_score, 0.05) + 1e-9 AS weight_before,
+         COALESCE(a.cell_danger_score, 0.05) + 1e-9 AS weight_after
+  FROM mids m
+  LEFT JOIN before_scored b ON m.lat_idx = b.lat_idx AND m.lon_idx = b.lon_idx
+  LEFT JOIN after_scored a ON m.lat_idx = a.lat_idx AND m.lon_idx = a.lon_idx)
+SELECT edge_u, edge_v, edge_key, weight_before, weight_after FROM weights WHERE weight_before <> weight_after
+"""

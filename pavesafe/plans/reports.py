@@ -367,3 +367,29 @@ SELECT lat_idx, lon_idx, round(lat_idx * 1e-3, 3) AS lat_cell, round(lon_idx * 1
        round(0.6 * norm_count + 0.4 * norm_severity, 6) AS cell_danger_score
 FROM normed
 """
+
+
+def as_of_hotspots_sql(prefix: str, as_of: str) -> str:
+    """DuckDB CTEs ``{prefix}_scored`` (lat_idx, lon_idx, cell_danger_score):
+    hotspots from the valid reports stamped at or before ``as_of`` alone.
+    Follows ``PARSED_REPORTS_SQL`` in a WITH list."""
+    return f"""
+{prefix}_ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY floor(lat / 5e-5), floor(lon / 5e-5)
+           ORDER BY severity DESC, report_id ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST,
+                    damage_type ASC NULLS FIRST, source ASC NULLS FIRST, "timestamp" ASC NULLS FIRST) AS rn
+  FROM valid
+  WHERE CASE WHEN regexp_full_match("timestamp",
+                                    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?)?')
+             THEN TRY_CAST("timestamp" AS TIMESTAMP) END <= TIMESTAMP '{as_of}'),
+{prefix}_hot AS (
+  SELECT CAST(floor(lat / 1e-3) AS BIGINT) AS lat_idx, CAST(floor(lon / 1e-3) AS BIGINT) AS lon_idx,
+         COUNT(*) AS report_count, AVG(severity) AS avg_severity
+  FROM {prefix}_ranked WHERE rn = 1 GROUP BY 1, 2
+  HAVING COUNT(*) >= 3 AND AVG(severity) >= 2.0),
+{prefix}_scored AS (
+  SELECT lat_idx, lon_idx,
+         round(0.6 * (report_count / CAST((SELECT MAX(report_count) FROM {prefix}_hot) AS DOUBLE))
+               + 0.4 * (avg_severity / 5), 6) AS cell_danger_score
+  FROM {prefix}_hot)"""

@@ -114,6 +114,7 @@ def test_top_hotspots_rank_and_order(spark, small):
         ("highway_exposure", network_plans.highway_exposure, network_plans.HIGHWAY_EXPOSURE_SQL),
         ("street_danger_ranking", network_plans.street_danger_ranking, network_plans.STREET_DANGER_RANKING_SQL),
         ("network_summary", network_plans.network_summary, network_plans.NETWORK_SUMMARY_SQL),
+        ("edge_weight_changes", network_plans.edge_weight_changes, network_plans.EDGE_WEIGHT_CHANGES_SQL),
     ],
 )
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
