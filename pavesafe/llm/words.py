@@ -1,7 +1,7 @@
 """Words and hashes of whole text batches, computed on UTF-8 bytes with numpy.
 
 The functions take Arrow string columns as Spark hands them to ``mapInArrow``.
-Memory is bounded by ``slices`` (about 8 MB of text, or one text if longer) and
+Memory is bounded by ``slices`` (about 4 MB of text, or one text if longer) and
 by ``BLOCK`` bytes for the widest intermediate arrays.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANK = np.zeros(256, bool)
