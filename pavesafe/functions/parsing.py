@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # decimal text: optional sign, digits with an optional point, optional exponent
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # integer text: optional sign, digits only
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # report time: yyyy-MM-dd HH:mm:ss with an optional fraction, or a date alone
-REPORT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+REPORT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
 # request time: ISO yyyy-MM-ddTHH:mm:ss with an optional fraction, or a date alone
-ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -65,8 +65,9 @@ def parse_iso_time_utc(c: str | Column) -> Column:
 
 
 def seconds_text(ts: str | Column) -> Column:
-    """Zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``; the fraction is dropped."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """Zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``; the fraction is dropped.
+    A cast to text, unlike ``date_format``, does not pass through the session zone."""
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def empty_as_null(c: str | Column) -> Column:

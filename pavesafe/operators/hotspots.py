@@ -11,12 +11,15 @@ the whole computation is a single lazy plan; no scalar goes through the driver.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.functions.formatting import fixed_decimals
 from pavesafe.functions.grid import cell_corner, cell_index
+from pavesafe.functions.parsing import parse_report_time
 from pavesafe.operators import cleaning
 
 CELL_COLUMNS = ["lat_idx", "lon_idx", "lat_cell", "lon_cell", "report_count", "avg_severity", "pothole_count"]
@@ -92,8 +95,6 @@ def hotspots_from_reports(reports: DataFrame, config: HazardConfig = DEFAULT) ->
 def hotspots_as_of(reports: DataFrame, as_of, config: HazardConfig = DEFAULT) -> DataFrame:
     """Hotspots from the reports stamped at or before ``as_of`` alone; the
     dedup and the count scale see only those rows."""
-    from pavesafe.functions.parsing import parse_report_time
-
     stamped = reports.where(parse_report_time("timestamp") <= F.lit(as_of).cast("timestamp_ntz"))
     return hotspots_from_reports(stamped, config)
 
@@ -103,8 +104,6 @@ def hotspots_by_year(reports: DataFrame, config: HazardConfig = DEFAULT) -> Data
 
     One plan for all years: the year is a leading key of the dedup and cell
     aggregates, and the count scale is a per-year aggregate joined back."""
-    from pavesafe.functions.parsing import parse_report_time
-
     valid = cleaning.valid_reports(
         reports.withColumn("year", F.year(parse_report_time("timestamp"))).where(F.col("year").isNotNull()),
         config,
@@ -262,3 +261,21 @@ def hotspot_source_breakdown(clean: DataFrame, hot: DataFrame, config: HazardCon
     return per_source.join(hot.select("lat_idx", "lon_idx"), ["lat_idx", "lon_idx"], "left_semi").select(
         "lat_idx", "lon_idx", "source", "report_count", "pothole_count", "avg_severity"
     )
+
+
+def cell_trend(reports: DataFrame, hot: DataFrame, last_month: date | None = None, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Distinct report ids per month in each hotspot cell, and whether the cell is ``rising``.
+
+    ``reports`` are valid reports with repeats left in; those without a readable
+    time take no part.  A cell rises if its counts over the twelve months up to
+    ``last_month`` sum to more than those of the twelve months before.  By default
+    that is the latest month with any report.
+    """
+    dated = reports.select(*grid_keys(config), "report_id", F.trunc(parse_report_time("timestamp").cast("date"), "month").alias("month"))
+    dated = dated.where(F.col("month").isNotNull())
+    last = F.lit(last_month).cast("date") if last_month else dated.agg(F.max("month")).scalar()
+    counts = dated.groupBy("lat_idx", "lon_idx", "month").agg(F.count_distinct("report_id").alias("report_count"))
+    counts = counts.join(hot.select("lat_idx", "lon_idx"), ["lat_idx", "lon_idx"], "left_semi").withColumn("last", last)
+    within = lambda newest, oldest: (F.col("month") <= F.add_months("last", -newest)) & (F.col("month") > F.add_months("last", -oldest))
+    total = lambda span: F.coalesce(F.sum(F.when(span, F.col("report_count"))).over(Window.partitionBy("lat_idx", "lon_idx")), F.lit(0))
+    return counts.select("lat_idx", "lon_idx", "month", "report_count", (total(within(0, 12)) > total(within(12, 24))).alias("rising"))

@@ -1,9 +1,9 @@
 """Merges of landed batches into current tables.
 
-Both merges pick, per key, the greatest (or least) row under a total order, so
-merging is associative, commutative and idempotent: the result does not depend
-on how the rows were split into batches, on their order, or on a batch being
-merged twice, and a late row that loses the order never replaces the current one.
+Merging picks, per key, the least row under a total order, so it is associative,
+commutative and idempotent: the result does not depend on how the rows were
+split into batches, on their order, or on a batch being merged twice, and a late
+row that loses the order never replaces the current one.
 """
 
 from __future__ import annotations
@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 
 from pavesafe import schemas
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, requests
+from pavesafe.operators import cleaning
 from pavesafe.sources.files import parsed_report_columns
-from pavesafe.types_extra import CLEAN_STATE
-
-
-def merge_requests(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Current requests after a batch: the newest version per request number."""
-    cols = schemas.REQUESTS.fieldNames()
-    return requests.current_requests(current.select(*cols).unionByName(batch.select(*cols)))
 
 
 def clean_state(batch_text: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
@@ -32,12 +25,10 @@ def clean_state(batch_text: DataFrame, config: HazardConfig = DEFAULT) -> DataFr
     return cleaning.valid_reports(parsed, config).select(*cleaning.dedup_cell(config), *schemas.REPORT_COLUMNS)
 
 
-def merge_clean(state: DataFrame, batch_text: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
-    """Clean-table state after a batch: one survivor per dedup cell, chosen by
-    the same order as a full clean."""
-    both = state.select(*CLEAN_STATE.fieldNames()).unionByName(clean_state(batch_text, config))
+def survivors(state: DataFrame) -> DataFrame:
+    """One survivor per dedup cell, chosen by the same order as a full clean."""
     return (
-        both.select("lat_idx5", "lon_idx5", cleaning.survivor_order().alias("s"))
+        state.select("lat_idx5", "lon_idx5", cleaning.survivor_order().alias("s"))
         .groupBy("lat_idx5", "lon_idx5")
         .agg(F.min("s").alias("s"))
         .select("lat_idx5", "lon_idx5", *[F.col(f"s.{c}").alias(c) for c in schemas.REPORT_COLUMNS])

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.functions.geo import haversine_m
 
-# cell sizes in degrees, finest first; the last covers the whole sphere
-LEVELS = (0.005, 0.04, 0.32, 2.56, 20.48, 360.0)
+# cell sizes in degrees, finest first; each divides 360, so that cells close up
+# at the 180th meridian, and the last covers the whole sphere
+LEVELS = (0.005, 0.04, 0.32, 2.5, 20.0, 360.0)
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -58,16 +59,19 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, config: HazardConfig = DE
         F.lit(None).cast("bigint").alias("node_id"),
         F.lit(None).cast("double").alias("dist_m"),
     ).distinct()
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
     no_probe = F.array(F.lit(None).cast("struct<dx:int,dy:int>"))
     for i, size in enumerate(levels):
         last = i == len(levels) - 1
+        around = F.lit(round(360 / size))
+        # one cell all round is its own neighbour and needs one look
+        near = [(dx, dy) for dx, dy in _OFFSETS if round(360 / size) > 2 or dy == 0]
+        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in near])
         cells = nodes.select(
             F.col("node_id").alias("c_node"),
             F.col("lat").alias("n_lat"),
             F.col("lon").alias("n_lon"),
             F.floor(F.col("lat") / F.lit(size)).alias("cx"),
-            F.floor(F.col("lon") / F.lit(size)).alias("cy"),
+            F.pmod(F.floor(F.col("lon") / F.lit(size)), around).alias("cy"),
         )
         done = F.col("node_id").isNotNull()
         probes = (
@@ -78,7 +82,7 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, config: HazardConfig = DE
                 }
             )
             .withColumn("o", F.explode(F.when(done, no_probe).otherwise(offsets)))
-            .withColumns({"cx": F.col("px") + F.col("o.dx"), "cy": F.col("py") + F.col("o.dy")})
+            .withColumns({"cx": F.col("px") + F.col("o.dx"), "cy": F.pmod(F.col("py") + F.col("o.dy"), around)})
             .drop("o")
         )
         dist = haversine_m(F.col("point_lat"), F.col("point_lon"), F.col("n_lat"), F.col("n_lon"), radius)

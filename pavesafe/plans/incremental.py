@@ -1,7 +1,7 @@
 """Incremental jobs: landed batches merged into persistent current tables.
 
-Each batch produces a new version of the table numbered by the batch, so
-rerunning a batch rewrites the same version with the same content.
+A batch is stored under a name derived from its rows, so later runs add to the
+table and merging the same batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,26 +13,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pavesafe import schemas
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, merge
-from pavesafe.streaming.tables import VersionedTable
+from pavesafe.operators import cleaning, merge, requests
+from pavesafe.streaming.tables import DeltaTable, batch_key, path_exists
 from pavesafe.types_extra import CLEAN_STATE
 
 QUARANTINE = StructType(list(schemas.REPORTS_TEXT.fields) + [StructField("rule", StringType())])
 
 
-def request_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, schemas.REQUESTS)
-
-
-def merge_request_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one batch: new requests are inserted, older versions replaced."""
-    table.write(merge.merge_requests(table.before(batch_id), batch), batch_id)
-
-
 def merge_request_batches(spark: SparkSession, path: str, batches: Iterable[DataFrame]) -> DataFrame:
-    table = request_table(spark, path)
-    for batch_id, batch in enumerate(batches):
-        merge_request_batch(table, batch, batch_id)
+    """Upsert batches: new requests are inserted, older versions replaced."""
+    table = DeltaTable(spark, path, schemas.REQUESTS, requests.current_requests)
+    for batch in batches:
+        table.write(batch, batch_key(batch))
     return table.read()
 
 
@@ -43,34 +35,30 @@ class CleanReportsTable:
     def __init__(self, spark: SparkSession, path: str, config: HazardConfig = DEFAULT):
         self.spark = spark
         self.config = config
-        self.state = VersionedTable(spark, f"{path}/state", CLEAN_STATE)
+        self.state = DeltaTable(spark, f"{path}/state", CLEAN_STATE, merge.survivors)
         self.quarantine_path = f"{path}/quarantine"
 
-    def merge(self, batch_text: DataFrame, batch_id: int) -> None:
+    def merge(self, batch_text: DataFrame, batch: str | int) -> None:
         batch_text = batch_text.select(*schemas.REPORT_COLUMNS)
         (
             cleaning.rejected_reports(batch_text, self.config)
             .write.mode("overwrite")
-            .parquet(f"{self.quarantine_path}/batch={batch_id}")
+            .parquet(f"{self.quarantine_path}/batch={batch}")
         )
-        self.state.write(merge.merge_clean(self.state.before(batch_id), batch_text, self.config), batch_id)
+        self.state.write(merge.clean_state(batch_text, self.config), batch)
 
     def clean(self) -> DataFrame:
         return merge.clean_output(self.state.read())
 
     def quarantine(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path).select(*QUARANTINE.fieldNames())
-        except Exception:  # no batch yet
+        if not path_exists(self.spark, self.quarantine_path):
             return self.spark.createDataFrame([], QUARANTINE)
+        return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path).select(*QUARANTINE.fieldNames())
 
 
 def merge_report_batches(spark: SparkSession, path: str, batches: Iterable[DataFrame],
                          config: HazardConfig = DEFAULT) -> DataFrame:
     table = CleanReportsTable(spark, path, config)
-    for batch_id, batch in enumerate(batches):
-        table.merge(batch, batch_id)
+    for batch in batches:
+        table.merge(batch, batch_key(batch))
     return table.clean()
-
-
-__all__ = ["CleanReportsTable", "merge_report_batches", "merge_request_batches", "request_table"]

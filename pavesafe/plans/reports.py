@@ -73,6 +73,10 @@ def hotspot_source_breakdown(spark: SparkSession, folder: str, config: HazardCon
     return hotspots.hotspot_source_breakdown(clean, hotspots.hotspots(clean, config), config)
 
 
+def cell_trend(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    return hotspots.cell_trend(valid_reports(spark, folder, config), hotspot_scoring(spark, folder, config), config=config)
+
+
 def hotspots_as_of(spark: SparkSession, folder: str, as_of: str = "2025-01-01 00:00:00",
                    config: HazardConfig = DEFAULT) -> DataFrame:
     return hotspots.hotspots_as_of(landed_reports(spark, folder), as_of, config)

@@ -84,6 +84,7 @@ def read_reports_text_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schemas.REPORTS_TEXT)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -102,6 +103,7 @@ def write_reports_csv(df: DataFrame, path: str) -> None:
         df.select(*schemas.REPORT_COLUMNS)
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

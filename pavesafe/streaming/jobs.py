@@ -2,12 +2,10 @@
 
 Sources are file streams with fixed schemas.  Progress lives in the query's
 checkpoint folder.  Jobs that keep a current table merge every micro-batch in
-``foreachBatch`` into a :class:`~pavesafe.streaming.tables.VersionedTable`,
-writing the version numbered by the batch id: Spark replays an unfinished
-batch with the same id and the same rows, which rewrites the same version, so
-each batch takes effect exactly once.  The append-only ingest uses Spark's file
-sink, which is exactly-once by itself, after a streaming dedup whose state is
-bounded by a watermark on the landing time.
+``foreachBatch`` into a :class:`~pavesafe.streaming.tables.DeltaTable`, or a
+small :class:`~pavesafe.streaming.tables.VersionedTable`, under the batch id:
+Spark replays an unfinished batch with the same id and the same rows, so
+each batch takes effect exactly once.
 
 Each ``run_*`` function processes everything available and returns when done
 (``availableNow`` trigger); a scheduler calls it again for new files.
@@ -17,14 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from pavesafe import schemas
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.functions.parsing import parse_iso_time
 from pavesafe.operators import hotspots, merge, requests
 from pavesafe.plans.incremental import CleanReportsTable
-from pavesafe.streaming.tables import VersionedTable
+from pavesafe.streaming.tables import DeltaTable, VersionedTable, path_exists
 
 INGESTED = StructType(
     list(schemas.REPORTS.fields) + [StructField("landed_at", TimestampType())]
@@ -72,6 +70,7 @@ def report_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> D
         spark.readStream.schema(schemas.REPORTS_TEXT)
         .option("header", True)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -86,22 +85,36 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def run_request_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       config: HazardConfig = DEFAULT, lateness: str = "30 days") -> DataFrame:
+                       config: HazardConfig = DEFAULT) -> DataFrame:
     """Append every distinct landed request row, normalised on its own (no
-    current-version pick), to a Parquet reports table."""
-    stream = request_stream(spark, source)
-    reports = requests.drop_incomplete(requests.map_to_reports(stream, config, keep=("landed_at",)))
-    distinct = reports.withWatermark("landed_at", lateness).dropDuplicates(INGESTED.fieldNames())
-    _run(distinct.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
-    return spark.read.schema(INGESTED).parquet(table)
+    current-version pick), to a Parquet reports table.
+
+    Rows are the same only if all landed columns agree, so an exact repeat has
+    the same ``landed_at`` and is looked for among stored rows of that month alone,
+    however late it comes.  A replayed batch overwrites its own folder."""
+    stored = StructType([*INGESTED.fields, StructField("row_key", StringType()), StructField("landed_month", DateType()),
+                         StructField("batch", LongType())])
+    landed = F.to_json(F.struct(*schemas.REQUESTS.fieldNames()), {"ignoreNullFields": "false"})
+    extra = {"row_key": F.sha2(landed, 256), "landed_month": F.trunc(F.to_date("landed_at"), "month")}
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.withColumns(extra).dropDuplicates(["row_key"])
+        rows = requests.drop_incomplete(requests.map_to_reports(keyed, config, keep=("landed_at", *extra)))
+        if path_exists(spark, table):
+            known = spark.read.schema(stored).parquet(table).where(F.col("batch") != batch_id)
+            rows = rows.join(known.select("landed_month", "row_key"), ["landed_month", "row_key"], "left_anti")
+        rows.write.mode("overwrite").partitionBy("landed_month").parquet(f"{table}/batch={batch_id}")
+
+    _run(request_stream(spark, source).writeStream.foreachBatch(append), checkpoint)
+    return spark.read.schema(stored).parquet(table).select(*INGESTED.fieldNames())
 
 
 def run_request_upsert(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Keep the current-requests table up to date, one merge per micro-batch."""
-    current = VersionedTable(spark, table, schemas.REQUESTS)
+    current = DeltaTable(spark, table, schemas.REQUESTS, requests.current_requests)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current.write(merge.merge_requests(current.before(batch_id), batch), batch_id)
+        current.write(batch, batch_id)
 
     _run(request_stream(spark, source).writeStream.foreachBatch(upsert), checkpoint)
     return current.read()
@@ -121,15 +134,14 @@ def daily_counts(current: DataFrame) -> DataFrame:
 def run_daily_request_counts(spark: SparkSession, source: str, folder: str, checkpoint: str) -> DataFrame:
     """Daily counts kept current: each batch upserts the current requests and
     recounts only the days it touched (new and replaced versions' days)."""
-    current = VersionedTable(spark, f"{folder}/current", schemas.REQUESTS)
+    current = DeltaTable(spark, f"{folder}/current", schemas.REQUESTS, requests.current_requests)
     counts = VersionedTable(spark, f"{folder}/daily", DAILY)
     day = F.to_date(parse_iso_time("creation_date"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        before = current.before(batch_id)
-        after = merge.merge_requests(before, batch)
-        current.write(after, batch_id)
-        after = current.read(batch_id)
+        before = current.read(without=batch_id)
+        current.write(batch, batch_id)
+        after = current.read()
         keys = batch.select("service_request_number").distinct()
         touched = (
             before.join(keys, "service_request_number", "left_semi").select(day.alias("day"))
@@ -165,7 +177,7 @@ def run_cell_stats(spark: SparkSession, source: str, folder: str, checkpoint: st
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
-        state = table.state.read(batch_id)
+        state = table.state.read()
         touched = merge.clean_state(batch, config).select(*hotspots.grid_keys(config)).distinct()
         clean = merge.clean_output(state).select("*", *hotspots.grid_keys(config))
         fresh = hotspots.cell_stats(clean.join(touched, ["lat_idx", "lon_idx"], "left_semi"), config)

@@ -1,6 +1,7 @@
-"""A persistent table replaced batch by batch, without a table format.
+"""Persistent tables merged batch by batch, without a table format.
 
-Each merge writes a complete new version of the table to its own folder,
+``DeltaTable`` keeps each batch's rows; ``VersionedTable`` is for small derived
+tables that are replaced whole.  There, each merge writes a complete new version of the table to its own folder,
 ``v=<n>``, numbered by the batch that produced it, and never modifies an older
 version.  Writing version ``n`` again (a rerun of batch ``n``) produces the same
 content, so a merge is idempotent; readers take the highest complete version,
@@ -10,10 +11,13 @@ owner removes them.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -66,3 +70,47 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
 
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+class DeltaTable:
+    """A current table kept as one folder of winning rows per merged batch.
+
+    ``best`` picks the winning row of every key from any rows, under a total
+    order, so neither the order of batches nor a batch merged twice matters.  A
+    merge writes its own rows only; reading picks the winners over all batches.
+    Writing a batch again replaces its folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, best: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.best = best
+
+    def write(self, rows: DataFrame, batch: str | int) -> None:
+        self.best(rows).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def read(self, without: str | int | None = None) -> DataFrame:
+        """The current rows over all batches, or over all but one."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(StructType([*self.schema.fields, StructField("batch", StringType())])).parquet(self.path)
+        if without is not None:
+            rows = rows.where(F.col("batch") != str(without))
+        return self.best(rows.select(*self.schema.fieldNames())).select(*self.schema.fieldNames())
+
+    def compact_to(self, path: str) -> DeltaTable:
+        """A new table under ``path`` that holds the current rows as one batch."""
+        table = DeltaTable(self.spark, path, self.schema, self.best)
+        table.write(self.read(), "compacted")
+        return table
+
+
+def batch_key(batch: DataFrame) -> str:
+    """A name that the same rows always get, in any order."""
+    seen = batch.agg(F.count("*").alias("n"), *(F.sum(F.xxhash64(F.lit(k), *batch.columns).cast("decimal(38,0)")).alias(f"s{k}") for k in range(2))).first()
+    return hashlib.sha256(repr(tuple(seen)).encode()).hexdigest()[:32]
