@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
+from pavesafe.operators.routing import PAIR
 
 
 def _ordered_sum(values_col: str) -> F.Column:
@@ -18,19 +19,17 @@ def _ordered_sum(values_col: str) -> F.Column:
     return F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s["x"])
 
 
-def route_metrics(routes: DataFrame, steps: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
-    """Per trip and profile: total length, plain mean edge danger, edge count
-    and travel time; zeros for a path without steps."""
-    per_route = steps.groupBy("trip_id", "profile").agg(
+def pair_metrics(pair_routes: DataFrame, steps: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Per pair of ends and profile: total length, plain mean edge danger, edge
+    count and travel time; zeros for a path without steps."""
+    per_route = steps.groupBy(*PAIR).agg(
         _ordered_sum("length_m").alias("length_m"),
         _ordered_sum("danger_weight").alias("danger_sum"),
         F.count(F.lit(1)).alias("edge_count"),
     )
-    joined = routes.select("trip_id", "profile", "reachable").join(per_route, ["trip_id", "profile"], "left")
     length = F.coalesce(F.col("length_m"), F.lit(0.0))
-    return joined.select(
-        "trip_id",
-        "profile",
+    return pair_routes.select(*PAIR, "reachable").join(per_route, PAIR, "left").select(
+        *PAIR,
         "reachable",
         length.alias("length_m"),
         F.coalesce(F.col("danger_sum") / F.col("edge_count"), F.lit(0.0)).alias("mean_danger"),
@@ -39,13 +38,27 @@ def route_metrics(routes: DataFrame, steps: DataFrame, config: HazardConfig = DE
     )
 
 
-def compare_routes(metrics: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
-    """One row per trip: the safest route against the shortest."""
+def _filled(trips: DataFrame, measures: DataFrame, keys: list[str], first: list[str]) -> DataFrame:
+    """``trips`` with the measures of their pair; a trip without one gets false and zeros."""
+    names = [c for c in measures.columns if c not in keys]
+    nothing = {c: F.lit(False) if t == "boolean" else F.lit(0).cast(t) for c, t in measures.dtypes}
+    return trips.select("trip_id", *keys).join(measures, keys, "left").select(
+        *first, *[F.coalesce(F.col(c), nothing[c]).alias(c) for c in names]
+    )
+
+
+def route_metrics(routes: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The metrics of every trip and profile, from those of its pair of ends."""
+    return _filled(routes, metrics, PAIR, ["trip_id", "profile"])
+
+
+def compare_pairs(metrics: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """One row per pair of ends: the safest route against the shortest."""
 
     def pick(profile: str, column: str):
         return F.max(F.when(F.col("profile") == F.lit(profile), F.col(column)))
 
-    wide = metrics.groupBy("trip_id").agg(
+    wide = metrics.groupBy("origin_node", "dest_node").agg(
         pick("shortest", "reachable").alias("reachable"),
         pick("shortest", "length_m").alias("s_len"),
         pick("safest", "length_m").alias("f_len"),
@@ -56,7 +69,8 @@ def compare_routes(metrics: DataFrame, config: HazardConfig = DEFAULT) -> DataFr
     s_len, f_len, s_dng, f_dng = (F.col(c) for c in ("s_len", "f_len", "s_dng", "f_dng"))
     time_s = (f_len - s_len) / F.lit(config.speed_mps)
     return wide.select(
-        "trip_id",
+        "origin_node",
+        "dest_node",
         "reachable",
         s_len.alias("shortest_length_m"),
         f_len.alias("safest_length_m"),
@@ -70,6 +84,11 @@ def compare_routes(metrics: DataFrame, config: HazardConfig = DEFAULT) -> DataFr
     )
 
 
+def compare_routes(snapped: DataFrame, comparison: DataFrame) -> DataFrame:
+    """One row per trip: the comparison of its pair of ends."""
+    return _filled(snapped, comparison, ["origin_node", "dest_node"], ["trip_id"])
+
+
 COMPARISON_COLUMNS = [
     "trip_id",
     "reachable",
@@ -111,25 +130,20 @@ def unreachable_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def route_hotspot_exposure(routes: DataFrame, steps: DataFrame, hot_edges: DataFrame) -> DataFrame:
-    """Per route: steps on hotspot edges, their metres and distinct cells."""
+    """Per trip and profile: steps on hotspot edges, their metres and distinct
+    cells, measured once per pair of ends."""
     on_hot = steps.join(
         hot_edges.select(
             F.col("edge_u").alias("from_node"), F.col("edge_v").alias("to_node"), "edge_key", "lat_idx", "lon_idx"
         ),
         ["from_node", "to_node", "edge_key"],
     )
-    per_route = on_hot.groupBy("trip_id", "profile").agg(
+    per_route = on_hot.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("hotspot_steps"),
         _ordered_sum("length_m").alias("hotspot_length_m"),
         F.count_distinct("lat_idx", "lon_idx").alias("hotspot_cells"),
     )
-    return routes.select("trip_id", "profile").join(per_route, ["trip_id", "profile"], "left").select(
-        "trip_id",
-        "profile",
-        F.coalesce(F.col("hotspot_steps"), F.lit(0)).cast("bigint").alias("hotspot_steps"),
-        F.coalesce(F.col("hotspot_length_m"), F.lit(0.0)).alias("hotspot_length_m"),
-        F.coalesce(F.col("hotspot_cells"), F.lit(0)).cast("bigint").alias("hotspot_cells"),
-    )
+    return _filled(routes, per_route, PAIR, ["trip_id", "profile"])
 
 
 def fleet_route_summary(comparison: DataFrame) -> DataFrame:
@@ -148,17 +162,14 @@ def fleet_route_summary(comparison: DataFrame) -> DataFrame:
 
 def od_route_summary(snapped: DataFrame, comparison: DataFrame) -> DataFrame:
     """Per snapped (origin, dest) node pair: trips asking for it and the comparison."""
-    both = snapped.where(F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
-    return (
-        both.select("trip_id", "origin_node", "dest_node")
-        .join(comparison, "trip_id")
-        .groupBy("origin_node", "dest_node")
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.max("reachable").alias("reachable"),
-            F.max("shortest_length_m").alias("shortest_length_m"),
-            F.max("safest_length_m").alias("safest_length_m"),
-            F.max("danger_reduction_pct").alias("danger_reduction_pct"),
-            F.max("distance_overhead_pct").alias("distance_overhead_pct"),
-        )
+    asked = snapped.groupBy("origin_node", "dest_node").agg(F.count(F.lit(1)).alias("trip_count"))
+    return asked.join(comparison, ["origin_node", "dest_node"]).select(
+        "origin_node",
+        "dest_node",
+        "trip_count",
+        "reachable",
+        "shortest_length_m",
+        "safest_length_m",
+        "danger_reduction_pct",
+        "distance_overhead_pct",
     )

@@ -1,45 +1,23 @@
 """Shortest and safest routes for whole tables of trips.
 
-Routes are searched once per distinct (profile, origin) for all of that
-origin's destinations.  A routing graph under the broadcast bound is searched
-per origin group inside Spark tasks (see :mod:`pavesafe.operators.graph_search`).
-A larger graph is searched by a label-correcting Bellman-Ford run as a loop of
-joins and aggregates.  All distinct origins of both profiles share one loop, since its
-cost is mostly per round:
-
-* the graph keeps, per profile and node pair, only the lightest parallel edge;
-  weights are integers (millimetres of length, units of 1e-9 danger), so sums
-  are exact and ties are the same on every engine;
-* a label is ``(cost, hops, pred)`` per (profile, origin, node); the order on
-  labels is exactly the route choice: least cost, then fewest edges, then the
-  smallest node list read backwards from the destination (the predecessor
-  decides first, and its own label settles the rest);
-* each round joins the labels that changed to the graph, keeps the least
-  candidate per node (a map-side combined aggregate), and merges it into the
-  labels with a full outer join; labels that did not improve stay as they are;
-* rounds stop when nothing changes; a round cap raises instead of returning a
-  non-optimal route.
-
-Every round's labels are checkpointed into the shared checkpoint folder, so
-each round's plan is one scan and a lost executor recomputes at most one round.
-
-Paths are rebuilt by walking predecessors back from each destination, one
-join per step, only for the (origin, destination) pairs that trips ask for.
+Routes, their steps and all that is measured on them are worked out once per
+distinct pair of snapped ends and profile, then joined to the trips that ask for
+the pair.  Per profile and node pair only the lightest parallel edge counts;
+weights are whole numbers (millimetres of length, units of 1e-9 danger), so sums
+are exact and ties are the same on every run.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import graph_search
+from pavesafe.operators import route_search
 
 PROFILES = ("shortest", "safest")
 LENGTH_UNITS = 1000.0  # millimetres per metre
 DANGER_UNITS = 1e9  # danger units per unit of danger_weight
-_PROFILE_ID = {"shortest": 0, "safest": 1}
+PAIR = ["profile", "origin_node", "dest_node"]
 
 
 def routing_graph(scored_edges: DataFrame) -> DataFrame:
@@ -64,122 +42,7 @@ def routing_graph(scored_edges: DataFrame) -> DataFrame:
     )
 
 
-def _materialise(df: DataFrame, round_no: int, checkpoint_every: int, flag: str) -> tuple[DataFrame, int]:
-    """Persist (or, every few rounds, checkpoint) one round's result and count
-    its rows flagged ``flag`` in the same job."""
-    if checkpoint_every and round_no % checkpoint_every == 0:
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return out, out.where(F.col(flag)).count()
-
-
-def label_search(graph: DataFrame, origins: DataFrame, max_rounds: int = 100_000, checkpoint_every: int = 1):
-    """Converged labels (profile_id, origin, node, cost, hops, pred) for every
-    node reachable from each (profile_id, origin).
-
-    A round reads the previous labels once: a left join to the graph, taken
-    only by the labels that changed, yields each label itself as a candidate
-    for its own node and its relaxations as candidates for the edge heads; one
-    aggregate per (profile, origin, node) keeps the least.  So the plan grows
-    by one join and one aggregate per round until the next checkpoint.
-    """
-    keys = ["profile_id", "origin", "node"]
-    merged = origins.select(
-        "profile_id",
-        "origin",
-        F.col("origin").alias("node"),
-        F.struct(
-            F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("pred")
-        ).alias("label"),
-        F.lit(True).alias("changed"),
-    )
-    merged, _ = _materialise(merged, 0, checkpoint_every, "changed")
-    edges = graph.select(F.col("profile_id").alias("g_profile"), F.col("u"), "v", "w")
-    for round_no in range(1, max_rounds + 1):
-        joined = merged.join(
-            edges,
-            (F.col("profile_id") == F.col("g_profile")) & (F.col("node") == F.col("u")) & F.col("changed"),
-            "left",
-        )
-        relaxed = F.when(
-            F.col("v").isNotNull(),
-            F.struct(
-                F.col("v").alias("node"),
-                F.struct(
-                    (F.col("label.cost") + F.col("w")).alias("cost"),
-                    (F.col("label.hops") + 1).alias("hops"),
-                    F.col("node").alias("pred"),
-                ).alias("label"),
-                F.lit(False).alias("own"),
-            ),
-        )
-        own = F.struct(F.col("node").alias("node"), F.col("label"), F.lit(True).alias("own"))
-        offers = joined.select("profile_id", "origin", F.explode(F.array(own, relaxed)).alias("c")).where(
-            F.col("c").isNotNull()
-        )
-        best = offers.groupBy("profile_id", "origin", F.col("c.node").alias("node")).agg(
-            F.min(F.when(F.col("c.own"), F.col("c.label"))).alias("old"),
-            F.min(F.when(~F.col("c.own"), F.col("c.label"))).alias("new"),
-        )
-        improved = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
-        step = best.select(
-            *keys,
-            F.when(improved, F.col("new")).otherwise(F.col("old")).alias("label"),
-            improved.alias("changed"),
-        )
-        previous = merged
-        merged, changed = _materialise(step, round_no, checkpoint_every, "changed")
-        previous.unpersist()
-        if changed == 0:
-            return merged.select(
-                *keys,
-                F.col("label.cost").alias("cost"),
-                F.col("label.hops").alias("hops"),
-                F.col("label.pred").alias("pred"),
-            )
-    raise RuntimeError(f"route search did not converge in {max_rounds} rounds")
-
-
-def walk_paths(labels: DataFrame, wanted: DataFrame, max_rounds: int = 100_000, checkpoint_every: int = 1):
-    """Node lists for wanted (profile_id, origin, dest) pairs with a label, by
-    following predecessors back to the origin; one left join per step, in
-    which finished walks find no partner and pass through unchanged."""
-    lab = labels.select(
-        F.col("profile_id").alias("l_profile"), F.col("origin").alias("l_origin"), F.col("node").alias("l_node"),
-        F.col("pred").alias("l_pred"),
-    )
-    walk = wanted.join(labels.withColumnRenamed("node", "dest"), ["profile_id", "origin", "dest"]).select(
-        "profile_id", "origin", "dest", "cost", "hops",
-        F.col("pred").alias("cur"),
-        F.array(F.col("dest")).alias("rev"),
-        F.col("pred").isNotNull().alias("walking"),
-    )
-    walk, walking = _materialise(walk, 0, checkpoint_every, "walking")
-    for round_no in range(1, max_rounds + 1):
-        if walking == 0:
-            return walk.select("profile_id", "origin", "dest", "cost", "hops", F.reverse("rev").alias("path"))
-        joined = walk.join(
-            lab,
-            (F.col("profile_id") == F.col("l_profile"))
-            & (F.col("origin") == F.col("l_origin"))
-            & (F.col("cur") == F.col("l_node")),
-            "left",
-        )
-        moved = F.col("l_node").isNotNull()
-        step = joined.select(
-            "profile_id", "origin", "dest", "cost", "hops",
-            F.when(moved, F.col("l_pred")).alias("cur"),
-            F.when(moved, F.concat(F.col("rev"), F.array(F.col("cur")))).otherwise(F.col("rev")).alias("rev"),
-            (moved & F.col("l_pred").isNotNull()).alias("walking"),
-        )
-        previous = walk
-        walk, walking = _materialise(step, round_no, checkpoint_every, "walking")
-        previous.unpersist()
-    raise RuntimeError(f"path walk did not finish in {max_rounds} rounds")
-
-
-def route_pairs(snapped: DataFrame, scored_edges: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+def route_pairs(snapped: DataFrame, scored_edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Routes of both profiles for every distinct snapped (origin, dest) pair:
     profile, origin_node, dest_node, reachable, path, cost."""
     pairs = (
@@ -188,13 +51,7 @@ def route_pairs(snapped: DataFrame, scored_edges: DataFrame, config: HazardConfi
         .distinct()
     )
     wanted = pairs.withColumn("profile_id", F.explode(F.array(*[F.lit(i).cast("tinyint") for i in (0, 1)])))
-    graph = routing_graph(scored_edges)
-    graphs = graph_search.broadcast_graphs(graph)
-    if graphs is not None:
-        paths = graph_search.route_search(graphs, wanted)
-    else:
-        origins = wanted.select("profile_id", "origin").distinct()
-        paths = walk_paths(label_search(graph, origins), wanted)
+    paths = route_search.best_routes(routing_graph(scored_edges), nodes, wanted)
     scale = F.when(F.col("profile_id") == 0, F.lit(LENGTH_UNITS)).otherwise(F.lit(DANGER_UNITS))
     routed = wanted.join(paths, ["profile_id", "origin", "dest"], "left")
     return routed.select(
@@ -230,11 +87,11 @@ def trip_routes(snapped: DataFrame, pair_routes: DataFrame) -> DataFrame:
     )
 
 
-def route_steps(routes: DataFrame, scored_edges: DataFrame) -> DataFrame:
-    """One row per consecutive node pair of each path, with the edge used:
+def pair_steps(pair_routes: DataFrame, scored_edges: DataFrame) -> DataFrame:
+    """One row per consecutive node pair of each pair's path, with the edge used:
     least length, then smallest key, among the parallel edges."""
     n = F.size("path")
-    pairs = F.when(
+    hops = F.when(
         n >= 2,
         F.transform(
             F.sequence(F.lit(1), n - 1),
@@ -243,12 +100,8 @@ def route_steps(routes: DataFrame, scored_edges: DataFrame) -> DataFrame:
             ),
         ),
     )
-    steps = routes.select("trip_id", "profile", F.posexplode(pairs)).select(
-        "trip_id",
-        "profile",
-        (F.col("pos") + 1).cast("int").alias("step"),
-        F.col("col.from_node").alias("from_node"),
-        F.col("col.to_node").alias("to_node"),
+    steps = pair_routes.select(*PAIR, F.posexplode(hops)).select(
+        *PAIR, (F.col("pos") + 1).cast("int").alias("step"), "col.from_node", "col.to_node"
     )
     best = (
         scored_edges.select(
@@ -260,12 +113,12 @@ def route_steps(routes: DataFrame, scored_edges: DataFrame) -> DataFrame:
         .agg(F.min("e").alias("e"))
     )
     return steps.join(best, ["from_node", "to_node"]).select(
-        "trip_id",
-        "profile",
-        "step",
-        "from_node",
-        "to_node",
-        F.col("e.edge_key").alias("edge_key"),
-        F.col("e.length_m").alias("length_m"),
-        F.col("e.danger_weight").alias("danger_weight"),
+        *PAIR, "step", "from_node", "to_node", "e.edge_key", "e.length_m", "e.danger_weight"
+    )
+
+
+def trip_steps(routes: DataFrame, steps: DataFrame) -> DataFrame:
+    """The steps of every trip's routes, from those of its pair of ends."""
+    return routes.select("trip_id", *PAIR).join(steps, PAIR).drop("origin_node", "dest_node").select(
+        "trip_id", "profile", "step", "from_node", "to_node", "edge_key", "length_m", "danger_weight"
     )

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, hotspots, nearest, network, requests, route_reports, routing
+from pavesafe.operators import cleaning, hotspots, network, requests
+from pavesafe.plans.routing import route_trips
 from pavesafe.sources import files
 from pavesafe.sources.workspace import cut_lineage
 
@@ -64,11 +65,7 @@ def run_pipeline(spark: SparkSession, paths: RunPaths, config: HazardConfig = DE
 
     # routing for every trip
     trips = files.read_trips(spark, paths.trips)
-    snapped = cut_lineage(nearest.snap_trips(trips, nodes, config))
-    pairs = cut_lineage(routing.route_pairs(snapped, scored, config))
-    routes = routing.trip_routes(snapped, pairs)
-    steps = routing.route_steps(routes, scored)
-    comparison = route_reports.compare_routes(route_reports.route_metrics(routes, steps, config), config)
+    comparison = route_trips(trips, nodes, scored, config).comparison
 
     summary = comparison.select(
         "trip_id",

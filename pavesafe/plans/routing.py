@@ -5,33 +5,54 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.operators import nearest, route_reports, routing
 from pavesafe.plans.network import edge_danger_scoring, hotspot_edges, road_network
 from pavesafe.sources.files import read_trips, table_path
-from pavesafe.sources.workspace import cut_lineage
+from pavesafe.sources.workspace import stored
 
 
 @dataclass
 class RoutedTrips:
-    """Everything the route reports share: trips, snapped ends, routes, steps."""
+    """What the route reports share.  Pairs and steps are per distinct pair of
+    snapped ends and profile; routes are per trip."""
 
     trips: DataFrame
     snapped: DataFrame
-    scored: DataFrame
-    routes: DataFrame
+    pairs: DataFrame
     steps: DataFrame
+    config: HazardConfig
+
+    @property
+    def routes(self) -> DataFrame:
+        return routing.trip_routes(self.snapped, self.pairs)
+
+    @property
+    def metrics(self) -> DataFrame:
+        return route_reports.pair_metrics(self.pairs, self.steps, self.config)
+
+    @property
+    def pair_comparison(self) -> DataFrame:
+        return route_reports.compare_pairs(self.metrics, self.config)
+
+    @property
+    def comparison(self) -> DataFrame:
+        return route_reports.compare_routes(self.snapped, self.pair_comparison)
+
+
+def route_trips(trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT) -> RoutedTrips:
+    """Snap any table of trips to the network and find both routes of every pair of ends."""
+    snapped = stored(nearest.snap_trips(trips, nodes, config), "snapped-trips")
+    pairs = stored(routing.route_pairs(snapped, scored, nodes), "route-pairs")
+    return RoutedTrips(trips, snapped, pairs, routing.pair_steps(pairs, scored), config)
 
 
 def routed_trips(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> RoutedTrips:
     nodes, _ = road_network(spark, folder)
-    trips = read_trips(spark, table_path(folder, "trips"))
-    scored = cut_lineage(edge_danger_scoring(spark, folder, config))
-    snapped = cut_lineage(nearest.snap_trips(trips, nodes, config))
-    pairs = cut_lineage(routing.route_pairs(snapped, scored, config))
-    routes = routing.trip_routes(snapped, pairs)
-    return RoutedTrips(trips, snapped, scored, routes, routing.route_steps(routes, scored))
+    scored = stored(edge_danger_scoring(spark, folder, config), "scored-edges")
+    return route_trips(read_trips(spark, table_path(folder, "trips")), nodes, scored, config)
 
 
 def trip_nearest_nodes(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
@@ -40,8 +61,7 @@ def trip_nearest_nodes(spark: SparkSession, folder: str, config: HazardConfig =
 
 
 def _profile(spark, folder, profile, config):
-    r = routed_trips(spark, folder, config)
-    return r.routes.where(r.routes["profile"] == profile)
+    return routed_trips(spark, folder, config).routes.where(F.col("profile") == F.lit(profile))
 
 
 def shortest_routes(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
@@ -53,7 +73,8 @@ def safest_routes(spark: SparkSession, folder: str, config: HazardConfig = DEFAU
 
 
 def route_edge_steps(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
-    return routed_trips(spark, folder, config).steps
+    r = routed_trips(spark, folder, config)
+    return routing.trip_steps(r.routes, r.steps)
 
 
 def route_geometry(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
@@ -63,15 +84,11 @@ def route_geometry(spark: SparkSession, folder: str, config: HazardConfig = DEFA
 
 def route_metrics(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     r = routed_trips(spark, folder, config)
-    return route_reports.route_metrics(r.routes, r.steps, config)
-
-
-def _comparison(r: RoutedTrips, config: HazardConfig) -> DataFrame:
-    return route_reports.compare_routes(route_reports.route_metrics(r.routes, r.steps, config), config)
+    return route_reports.route_metrics(r.routes, r.metrics)
 
 
 def trip_route_comparison(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
-    return _comparison(routed_trips(spark, folder, config), config).select(*route_reports.COMPARISON_COLUMNS)
+    return routed_trips(spark, folder, config).comparison.select(*route_reports.COMPARISON_COLUMNS)
 
 
 def unreachable_trips(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
@@ -85,19 +102,14 @@ def route_hotspot_exposure(spark: SparkSession, folder: str, config: HazardConfi
 
 
 def fleet_route_summary(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
-    return route_reports.fleet_route_summary(_comparison(routed_trips(spark, folder, config), config))
+    return route_reports.fleet_route_summary(routed_trips(spark, folder, config).comparison)
 
 
 def od_route_summary(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     r = routed_trips(spark, folder, config)
-    return route_reports.od_route_summary(r.snapped, _comparison(r, config))
+    return route_reports.od_route_summary(r.snapped, r.pair_comparison)
 
 
 def compare_trips(trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
     """Route comparison rows for any table of trips on given scored edges."""
-    snapped = cut_lineage(nearest.snap_trips(trips, nodes, config))
-    pairs = cut_lineage(routing.route_pairs(snapped, scored, config))
-    routes = routing.trip_routes(snapped, pairs)
-    steps = routing.route_steps(routes, scored)
-    metrics = route_reports.route_metrics(routes, steps, config)
-    return route_reports.compare_routes(metrics, config).select(*route_reports.COMPARISON_COLUMNS)
+    return route_trips(trips, nodes, scored, config).comparison.select(*route_reports.COMPARISON_COLUMNS)

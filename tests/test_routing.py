@@ -1,11 +1,13 @@
 import heapq
 import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pavesafe import schemas
-from pavesafe.operators import graph_search, nearest, network, route_reports, routing
+from pavesafe.operators import graph_search, nearest, network, regions, route_reports, route_search, routing
 from pavesafe.operators.components import strongly_connected_components
 
 
@@ -46,7 +48,7 @@ def _random_graph(seed, n=14, m=40):
     return rows
 
 
-def _check_search(spark, search, seeds=(0, 1, 2), n=14):
+def _check_search(spark, search, seeds, n=14):
     for seed in seeds:
         rows = _random_graph(seed, n=n, m=3 * n)
         scored = _edges_df(spark, rows)
@@ -67,21 +69,21 @@ def _check_search(spark, search, seeds=(0, 1, 2), n=14):
                     assert got[(pid, o, d)] == (exp[0], exp[1], exp[2]), (seed, pid, o, d)
 
 
-def test_broadcast_search_matches_brute_force(spark):
-    def search(scored, pairs):
-        graphs = graph_search.broadcast_graphs(routing.routing_graph(scored))
-        return graph_search.route_search(graphs, _wanted(spark, pairs))
+@pytest.mark.parametrize("bits, seeds", [(13, (0, 1, 2)), (1, (3, 4))])
+def test_search_matches_brute_force_in_one_region_and_in_many(spark, bits, seeds):
+    nodes = spark.createDataFrame([(i, float(i * 7 % 5), float(i * 3 % 11)) for i in range(14)], schemas.NODES)
 
-    _check_search(spark, search)
+    def search(scored, pairs):
+        return route_search.best_routes(routing.routing_graph(scored), nodes, _wanted(spark, pairs), bits)
 
+    _check_search(spark, search, seeds)
 
-def test_join_loop_search_matches_brute_force(spark):
-    def search(scored, pairs):
-        wanted = _wanted(spark, pairs)
-        labels = routing.label_search(routing.routing_graph(scored), wanted.select("profile_id", "origin").distinct())
-        return routing.walk_paths(labels, wanted)
 
-    _check_search(spark, search, seeds=(4,), n=8)
+def test_regions_hold_every_node_once_and_no_more_than_their_size(spark):
+    rows = [(i, 46.7 if i % 2 else i / 10, -71.3) for i in range(100)] + [(100, None, None), (7, 1.0, 1.0)]
+    got = regions.node_regions(spark.createDataFrame(rows, schemas.NODES), 3).collect()
+    assert sorted(r.node_id for r in got) == list(range(101))
+    assert max(Counter(r.region for r in got).values()) <= 8
 
 
 def _tiny(spark):
@@ -102,14 +104,20 @@ def test_small_network_routes_and_comparison(spark):
     scored = network.score_edges(edges, nodes, hot)
     weights = {(r.edge_u, r.edge_v, r.edge_key): (r.danger_weight, r.highway) for r in scored.collect()}
     assert weights[(1, 2, 0)] == (0.84 + 1e-9, "primary") and weights[(1, 3, 0)] == (0.05 + 1e-9, "unclassified")
-    snapped = spark.createDataFrame([(10, 1, 2), (11, 2, 1), (12, 1, 1)], "trip_id bigint, origin_node bigint, dest_node bigint")
-    routes = routing.trip_routes(snapped, routing.route_pairs(snapped, scored))
+    snapped = spark.createDataFrame([(10, 1, 2), (11, 2, 1), (12, 1, 1), (13, 1, 2), (14, None, 2)], "trip_id bigint, origin_node bigint, dest_node bigint")
+    pairs = routing.route_pairs(snapped, scored, nodes)
+    routes = routing.trip_routes(snapped, pairs)
     got = {(r.trip_id, r.profile): (r.reachable, list(r.path)) for r in routes.collect()}
     assert got[(10, "shortest")] == (True, [1, 2]) and got[(10, "safest")] == (True, [1, 3, 2])
     assert got[(11, "shortest")] == (False, []) and got[(12, "safest")] == (True, [1])
-    steps = routing.route_steps(routes, scored)
-    assert steps.where("trip_id = 10 and profile = 'shortest'").first().edge_key == 1
-    comp = {r.trip_id: r for r in route_reports.compare_routes(route_reports.route_metrics(routes, steps)).collect()}
+    steps = routing.pair_steps(pairs, scored)
+    assert steps.where("profile = 'safest' and origin_node = 1 and dest_node = 2").count() == 2  # two trips, one set
+    assert routing.trip_steps(routes, steps).where("trip_id = 10 and profile = 'shortest'").first().edge_key == 1
+    compared = route_reports.compare_pairs(route_reports.pair_metrics(pairs, steps))
+    comp = {r.trip_id: r for r in route_reports.compare_routes(snapped, compared).collect()}
+    assert comp[13][1:] == comp[10][1:] and comp[14].reachable is False and comp[14].shortest_length_m == 0.0
+    summary = {(r.origin_node, r.dest_node): r.trip_count for r in route_reports.od_route_summary(snapped, compared).collect()}
+    assert summary == {(1, 2): 2, (2, 1): 1, (1, 1): 1}
     assert round(comp[10].danger_reduction_pct, 4) == 94.0476
     assert round(comp[10].distance_overhead_pct, 4) == 182.3529
     assert round(comp[10].time_overhead_s, 4) == 37.2149
