@@ -33,6 +33,20 @@ def grid_keys(config: HazardConfig = DEFAULT, lat: str = "lat", lon: str = "lon"
     ]
 
 
+def grid_rollup(valid: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Count and mean severity of valid reports per hotspot cell; near-duplicates
+    stay in.  Rows are combined before the shuffle."""
+    return (
+        valid.select(
+            cell_index("lat", config.grid_precision).alias("lat_idx"),
+            cell_index("lon", config.grid_precision).alias("lon_idx"),
+            "severity",
+        )
+        .groupBy("lat_idx", "lon_idx")
+        .agg(F.count(F.lit(1)).alias("report_count"), F.avg("severity").alias("avg_severity"))
+    )
+
+
 def cell_stats(clean: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
     """Per occupied cell: report count, mean severity and pothole count (null
     when every row's pothole flag is null)."""

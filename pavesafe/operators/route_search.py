@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORIGIN_BITS = 5  # at most 32 neighbouring origins share a task's copy of a region
 NEVER = 2**62  # the cost of a destination that no route has reached yet
+ONE_COST = 2**32  # a unit of cost outweighs any number of edges
 NOWHERE = -1  # the region before an origin
 
 GROUP = ["profile_id", "region", "bucket"]
@@ -44,29 +45,33 @@ MARKS = (
 )
 
 
-def search_inside(entries: dict, inner: dict, todo: set) -> dict:
-    """Settled arrivals {node: (cost, hops, pred, entered)} in one region, from
-    ``entries`` of the same form until all of ``todo`` are settled."""
-    label, settled = dict(entries), {}
-    heap = [(cost, hops, node) for node, (cost, hops, _, _) in entries.items()]
+def search_inside(entries: dict, inner: dict, todo: set) -> tuple[dict, dict]:
+    """Least keys and their predecessors in one region, from ``entries``
+    {node: (key, pred)}, exact for all of ``todo`` that can be reached.
+
+    A key is ``cost * ONE_COST + hops``, so one addition and one comparison settle
+    both, and every edge makes it grow.
+    """
+    least = {node: key for node, (key, _) in entries.items()}
+    before = {node: pred for node, (_, pred) in entries.items()}
+    heap = [(key, node) for node, key in least.items()]
     heapq.heapify(heap)
     todo = set(todo)
     while heap and todo:
-        cost, hops, node = heapq.heappop(heap)
-        if node in settled:
+        key, node = heapq.heappop(heap)
+        if key > least[node]:
             continue
-        settled[node] = label[node]
         todo.discard(node)
-        for head, weight in inner.get(node, ()):
-            if head in settled:
-                continue
-            offer = (cost + weight, hops + 1, node, False)
-            old = label.get(head)
-            if old is None or offer[:3] < old[:3]:
-                label[head] = offer
-                if old is None or offer[:2] < old[:2]:
-                    heapq.heappush(heap, (offer[0], offer[1], head))
-    return settled
+        for head, step in inner.get(node, ()):
+            offer = key + step
+            old = least.get(head)
+            if old is None or offer < old:
+                least[head] = offer
+                before[head] = node
+                heapq.heappush(heap, (offer, head))
+            elif offer == old and node < before[head]:
+                before[head] = node
+    return least, before
 
 
 def region_search(age: int, to_borders: bool):
@@ -77,7 +82,7 @@ def region_search(age: int, to_borders: bool):
         inner, leaving = {}, {}
         for u, v, w, r in zip(*(arcs[c].tolist() for c in ("u", "v", "w", "v_region"))):
             if r == region:
-                inner.setdefault(u, []).append((v, w))
+                inner.setdefault(u, []).append((v, w * ONE_COST + 1))
             elif to_borders:
                 leaving.setdefault(u, []).append((v, w, r))
         rows = []
@@ -86,29 +91,25 @@ def region_search(age: int, to_borders: bool):
             goals = set(own.loc[own["goal"], "node"].tolist())
             entered = own[~own["goal"]]
             nodes = entered["node"].tolist()
-            entries = {
-                n: (c, h, p, True)
-                for n, c, h, p in zip(nodes, *(entered[x].tolist() for x in ("cost", "hops", "pred")))
-            }
-            before = dict(zip(nodes, entered["prev_region"].tolist()))
-            settled = search_inside(entries, inner, goals | leaving.keys())
+            costs, hops, preds, last = (entered[c].tolist() for c in ("cost", "hops", "pred", "prev_region"))
+            entries = {n: (c * ONE_COST + h, p) for n, c, h, p in zip(nodes, costs, hops, preds)}
+            came_from = dict(zip(nodes, last))
+            least, before = search_inside(entries, inner, goals | leaving.keys())
             best = {}
-            for u in leaving.keys() & settled.keys():
-                cost, hops = settled[u][:2]
+            for u in leaving.keys() & least.keys():
                 for v, w, r in leaving[u]:
-                    offer = (cost + w, hops + 1, u, r)
+                    offer = (least[u] + w * ONE_COST + 1, u, r)
                     if v not in best or offer < best[v]:
                         best[v] = offer
-            for v, (cost, hops, u, r) in best.items():
-                rows.append((profile, r, bucket, origin, v, False, cost, hops, u, age, u, region, []))
-            for goal in goals & settled.keys():
-                cost, hops, pred, _ = settled[goal]
+            for v, (key_there, u, r) in best.items():
+                rows.append((profile, r, bucket, origin, v, False, *divmod(key_there, ONE_COST), u, age, u, region, []))
+            for goal in goals & least.keys():
                 path = [goal]
-                while not settled[path[-1]][3]:
-                    path.append(settled[path[-1]][2])
+                while entries.get(path[-1]) != (least[path[-1]], before[path[-1]]):
+                    path.append(before[path[-1]])
                 first = path[-1]
-                rows.append((profile, region, bucket, origin, goal, True, cost, hops, pred, age,
-                             settled[first][2], before[first], path[::-1]))
+                rows.append((profile, region, bucket, origin, goal, True, *divmod(least[goal], ONE_COST), before[goal],
+                             age, before[first], came_from[first], path[::-1]))
         return pd.DataFrame(rows, columns=PLACE + LABEL)
 
     return search

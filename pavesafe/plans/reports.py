@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.functions.grid import cell_index
 from pavesafe.operators import cleaning, hotspots, reporting
 from pavesafe.sources.files import landed_reports, read_parquet_table
 
@@ -97,18 +96,7 @@ def combined_feed_hotspots(spark: SparkSession, folder: str, config: HazardConfi
 
 
 def grid_rollup_benchmark(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
-    """The benchmarked rollup: valid rows, no dedup, count and mean severity
-    per 0.001-degree cell.  Hash aggregate with map-side combine."""
-    return (
-        valid_reports(spark, folder, config)
-        .select(
-            cell_index("lat", config.grid_precision).alias("lat_idx"),
-            cell_index("lon", config.grid_precision).alias("lon_idx"),
-            "severity",
-        )
-        .groupBy("lat_idx", "lon_idx")
-        .agg(F.count(F.lit(1)).alias("report_count"), F.avg("severity").alias("avg_severity"))
-    )
+    return hotspots.grid_rollup(valid_reports(spark, folder, config), config)
 
 
 def approx_active_cells(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:

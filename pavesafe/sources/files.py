@@ -79,10 +79,12 @@ def parse_reports(text: DataFrame) -> DataFrame:
 
 def read_reports_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Report CSV files with a header, as seven text columns.  A short line
-    gives nulls for its missing fields; whitespace is kept."""
+    gives nulls for its missing fields; whitespace is kept.  A quoted empty field
+    is empty text and a bare one null, which needs a null mark other than ``""``."""
     return (
         spark.read.schema(schemas.REPORTS_TEXT)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
