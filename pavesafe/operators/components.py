@@ -1,25 +1,86 @@
-"""Strongly connected components of a directed graph, as DataFrame loops.
-
-Forward-backward colouring: every remaining node takes the smallest id that
-reaches it (propagated along edges until nothing changes); each colour's root
-is the node whose own id is the colour, and its component is the set of
-same-coloured nodes that reach the root (propagated backwards inside the
-colour).  Found components leave the graph and the rest is coloured again.
-Every id in a component is at least its root's, so the component id is its
-smallest node id.
-
-Each propagation moves only the labels that changed in the previous round and
-checkpoints each round; the edge table is reduced to distinct non-loop pairs.
-This loop is the way for graphs too large to broadcast; its round count grows
-with the graph's diameter.
+"""Strongly connected components of a directed road network of any size.
+
+First every region of bounded size (:mod:`pavesafe.operators.regions`) is searched
+in a task of its own.  Nodes that reach each other inside it become one part, named
+by its smallest node.  Only a part that lies on a way through the region, from one
+border to another, can belong to a larger component; all others are done.
+
+The parts still open, a few per region, form a far smaller graph.  It is solved by
+forward-backward colouring: every part takes the smallest id that reaches it; the
+part whose own id is the colour is the root, and its component is the set of
+same-coloured parts that reach the root.  Found components leave the graph and the
+rest is coloured again.  Rounds follow the regions crossed, not single edges.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pavesafe.sources.workspace import cut_lineage
+from pavesafe.operators.regions import REGION_BITS, by_group, node_regions, regional_arcs
+from pavesafe.sources.workspace import cut_lineage, stored
+
+# The search functions travel by value, so executors need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def finish_order(start, heads: dict, seen: set) -> list:
+    """Nodes reached from ``start`` and not yet in ``seen``, each after all it leads to."""
+    order = []
+    for first in start:
+        if first in seen:
+            continue
+        seen.add(first)
+        stack = [(first, iter(heads.get(first, ())))]
+        while stack:
+            node, ahead = stack[-1]
+            following = next((v for v in ahead if v not in seen), None)
+            if following is None:
+                order.append(node)
+                stack.pop()
+            else:
+                seen.add(following)
+                stack.append((following, iter(heads.get(following, ()))))
+    return order
+
+
+def region_parts(arcs: pd.DataFrame) -> pd.DataFrame:
+    """(node_id, part, open) of the nodes in one region's arcs.  An arc without ``u``
+    enters the region at ``v``; one without ``v`` leaves it at ``u``."""
+    inside = arcs.dropna(subset=["u", "v"])
+    heads, tails = {}, {}
+    for u, v in zip(inside["u"].astype("int64").tolist(), inside["v"].astype("int64").tolist()):
+        heads.setdefault(u, []).append(v)
+        tails.setdefault(v, []).append(u)
+    entered = arcs.loc[arcs["u"].isna(), "v"].astype("int64").tolist()
+    left = arcs.loc[arcs["v"].isna(), "u"].astype("int64").tolist()
+    through = set(finish_order(entered, heads, set())) & set(finish_order(left, tails, set()))
+    rows, seen = [], set()
+    for node in reversed(finish_order([*heads, *tails, *entered, *left], heads, set())):
+        members = finish_order([node], tails, seen)
+        part = min(members, default=None)
+        rows += [(member, part, member in through) for member in members]
+    return pd.DataFrame(rows, columns=["node_id", "part", "open"])
+
+
+def parts_by_region(arcs: DataFrame) -> DataFrame:
+    """(node_id, part, open) of every node that has an arc; ``arcs`` has u, v, region, v_region."""
+    crossing = F.col("region") != F.col("v_region")
+    nothing = F.lit(None).cast("bigint")
+    borders = arcs.where(crossing).select(F.explode(F.array(
+        F.struct("region", "u", nothing.alias("v")),
+        F.struct(F.col("v_region").alias("region"), nothing.alias("u"), "v"),
+    )).alias("end")).select("end.*").distinct()
+    within = arcs.where(~crossing).select("region", "u", "v")
+    return (
+        by_group(within.unionByName(borders), ["region"])
+        .groupBy("region")
+        .applyInPandas(region_parts, "node_id bigint, part bigint, open boolean")
+    )
 
 
 def _keep(df: DataFrame, flag: str) -> tuple[DataFrame, int]:
@@ -65,35 +126,47 @@ def _backward_members(colour: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.select("node_id", "colour")
 
 
-def strongly_connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node_id, component_id, component_size) for every node of ``nodes``;
-    ``edges`` has (src, dst) and may mention unknown nodes, which are ignored."""
-    remaining, left = _keep(nodes.select("node_id").distinct().withColumn("live", F.lit(True)), "live")
-    ids = remaining.select("node_id")
-    arcs, _ = _keep(
-        edges.where(F.col("src") != F.col("dst"))
-        .join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
+def coloured_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node_id, component_id) of every node of ``nodes``; ``edges`` has (src, dst)
+    between them."""
+    remaining, left = _keep(nodes.select("node_id", F.lit(True).alias("live")), "live")
+    arcs = edges.select("src", "dst")
+    out = remaining.select("node_id", F.col("node_id").alias("component_id")).limit(0)
+    while left:
+        colour = _forward_colours(remaining, arcs)
+        members = cut_lineage(_backward_members(colour, arcs))
+        out = out.unionByName(members.select("node_id", F.col("colour").alias("component_id")))
+        remaining, left = _keep(remaining.join(members, "node_id", "left_anti"), "live")
+        arcs = cut_lineage(
+            arcs.join(remaining.select(F.col("node_id").alias("src")), "src", "left_semi").join(
+                remaining.select(F.col("node_id").alias("dst")), "dst", "left_semi"
+            )
+        )
+    return out
+
+
+def strongly_connected_components(nodes: DataFrame, edges: DataFrame, region_bits: int = REGION_BITS) -> DataFrame:
+    """(node_id, component_id, component_size) for every node of ``nodes``
+    (node_id, lat, lon).  The component's id is its smallest node; a node without
+    edges is its own.  ``edges`` (src, dst) may mention unknown nodes, which are
+    ignored."""
+    regions = node_regions(nodes, region_bits)
+    pairs = edges.where(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v")).distinct()
+    arcs = stored(regional_arcs(pairs, regions), "component-arcs")
+    parts = stored(parts_by_region(arcs), "component-parts")
+    still_open = parts.where("open")
+    between = (
+        arcs.join(still_open.select(F.col("node_id").alias("u"), F.col("part").alias("src")), "u")
+        .join(still_open.select(F.col("node_id").alias("v"), F.col("part").alias("dst")), "v")
+        .where(F.col("src") != F.col("dst"))
         .select("src", "dst")
         .distinct()
-        .withColumn("live", F.lit(True)),
-        "live",
     )
-    found = []
-    while left:
-        colour = _forward_colours(remaining.select("node_id"), arcs.select("src", "dst"))
-        members, _ = _keep(_backward_members(colour, arcs.select("src", "dst")).withColumn("live", F.lit(True)), "live")
-        found.append(members.select("node_id", F.col("colour").alias("component_id")))
-        gone = members.select("node_id")
-        remaining, left = _keep(remaining.join(gone, "node_id", "left_anti"), "live")
-        arcs, _ = _keep(
-            arcs.join(gone.withColumnRenamed("node_id", "src"), "src", "left_anti").join(
-                gone.withColumnRenamed("node_id", "dst"), "dst", "left_anti"
-            ),
-            "live",
-        )
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    sizes = out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return out.join(sizes, "component_id").select("node_id", "component_id", "component_size")
+    joined = coloured_components(still_open.select(F.col("part").alias("node_id")).distinct(), cut_lineage(between))
+    found = (
+        regions.join(parts, "node_id", "left")
+        .join(joined.withColumnRenamed("node_id", "part"), "part", "left")
+        .select("node_id", F.coalesce("component_id", "part", "node_id").alias("component_id"))
+    )
+    sizes = found.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component_id").select("node_id", "component_id", "component_size")

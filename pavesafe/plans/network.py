@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import components, graph_search, network
+from pavesafe.operators import components, network
 from pavesafe.plans.reports import (
     PARSED_REPORTS_SQL,
     SCORED_CELLS_SQL,
@@ -71,15 +71,7 @@ def edge_weight_changes(
 
 def network_components(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     nodes, _ = road_network(spark, folder)
-    arcs = (
-        edge_danger_scoring(spark, folder, config)
-        .where(F.col("edge_u") != F.col("edge_v"))
-        .select(F.col("edge_u").alias("src"), F.col("edge_v").alias("dst"))
-        .distinct()
-    )
-    graphs = graph_search.broadcast_directed(arcs, nodes)
-    if graphs is not None:
-        return graph_search.component_search(graphs, nodes)
+    arcs = edge_danger_scoring(spark, folder, config).select(F.col("edge_u").alias("src"), F.col("edge_v").alias("dst"))
     return components.strongly_connected_components(nodes, arcs)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pavesafe import schemas
-from pavesafe.operators import graph_search, nearest, network, regions, route_reports, route_search, routing
+from pavesafe.operators import nearest, network, regions, route_reports, route_search, routing
 from pavesafe.operators.components import strongly_connected_components
 
 
@@ -39,44 +39,38 @@ def _wanted(spark, pairs):
     return spark.createDataFrame([(p, o, d) for p in (0, 1) for o, d in pairs], "profile_id tinyint, origin bigint, dest bigint")
 
 
-def _random_graph(seed, n=14, m=40):
+def _random_graph(seed, n=14, m=42):
+    """Rows of a random network whose nodes are numbered from ``100 * seed``."""
     rnd = random.Random(seed)
     rows = []
     for _ in range(m):
-        u, v = rnd.randrange(n), rnd.randrange(n)
+        u, v = 100 * seed + rnd.randrange(n), 100 * seed + rnd.randrange(n)
         rows.append((u, v, len(rows), float(rnd.choice([100, 150, 200, 200, 250])), rnd.choice([0.050000001, 0.3, 0.8])))
     return rows
 
 
-def _check_search(spark, search, seeds, n=14):
+@pytest.mark.parametrize("bits, seeds", [(13, (0, 1, 2)), (1, (3, 4))])
+def test_search_matches_brute_force_in_one_region_and_in_many(spark, bits, seeds):
+    """Networks without a road between them, searched together."""
+    n = 14
+    nodes = spark.createDataFrame(
+        [(100 * s + i, 12.0 * s + i * 7 % 5, float(i * 3 % 11)) for s in seeds for i in range(n)], schemas.NODES
+    )
+    rows = {s: _random_graph(s, n) for s in seeds}
+    pairs = {s: [(100 * s + o, 100 * s + d) for o in range(0, n, 3) for d in range(n)] for s in seeds}
+    graph = routing.routing_graph(_edges_df(spark, sum(rows.values(), [])))
+    found = route_search.best_routes(graph, nodes, _wanted(spark, sum(pairs.values(), [])), bits)
+    got = {(r.profile_id, r.origin, r.dest): (r.cost, r.hops, list(r.path)) for r in found.collect()}
     for seed in seeds:
-        rows = _random_graph(seed, n=n, m=3 * n)
-        scored = _edges_df(spark, rows)
-        pairs = [(o, d) for o in range(0, n, 3) for d in range(n)]
-        got = {(r.profile_id, r.origin, r.dest): (r.cost, r.hops, list(r.path)) for r in search(scored, pairs).collect()}
-        for pid, col in ((0, 3), (1, 4)):
-            scale = 1000 if pid == 0 else 1e9
+        for pid, col, scale in ((0, 3, 1000), (1, 4, 1e9)):
             arcs = {}
-            for r in rows:
+            for r in rows[seed]:
                 if r[0] != r[1]:
                     w = int(round(r[col] * scale))
                     arcs[(r[0], r[1])] = min(arcs.get((r[0], r[1]), w), w)
-            for o, d in pairs:
-                exp = brute_routes(arcs, o, d)
-                if exp is None:
-                    assert (pid, o, d) not in got
-                else:
-                    assert got[(pid, o, d)] == (exp[0], exp[1], exp[2]), (seed, pid, o, d)
-
-
-@pytest.mark.parametrize("bits, seeds", [(13, (0, 1, 2)), (1, (3, 4))])
-def test_search_matches_brute_force_in_one_region_and_in_many(spark, bits, seeds):
-    nodes = spark.createDataFrame([(i, float(i * 7 % 5), float(i * 3 % 11)) for i in range(14)], schemas.NODES)
-
-    def search(scored, pairs):
-        return route_search.best_routes(routing.routing_graph(scored), nodes, _wanted(spark, pairs), bits)
-
-    _check_search(spark, search, seeds)
+            for o, d in pairs[seed]:
+                assert got.pop((pid, o, d), None) == brute_routes(arcs, o, d), (seed, pid, o, d)
+    assert not got
 
 
 def test_regions_hold_every_node_once_and_no_more_than_their_size(spark):
@@ -144,12 +138,13 @@ def test_nearest_nodes_match_brute_force(spark):
         assert got[p][0] == exp[1] and abs(got[p][1] - exp[0]) < 1e-6
 
 
-def test_components_match_brute_force(spark):
+@pytest.mark.parametrize("bits", (13, 2))
+def test_components_match_brute_force_in_one_region_and_in_many(spark, bits):
     rnd = random.Random(5)
-    n = 12
-    arcs = {(rnd.randrange(n), rnd.randrange(n)) for _ in range(20)}
-    nodes = spark.createDataFrame([(i, 0.0, 0.0) for i in range(n)], schemas.NODES)
-    arc_df = spark.createDataFrame(sorted(arcs), "src bigint, dst bigint")
+    n = 24
+    arcs = {(rnd.randrange(n - 2), rnd.randrange(n - 2)) for _ in range(44)}
+    nodes = spark.createDataFrame([(i, float(i * 7 % 5), float(i * 3 % 11)) for i in range(n)], schemas.NODES)
+    arc_df = spark.createDataFrame(sorted(arcs) + [(0, 999)], "src bigint, dst bigint")
 
     def reach(s):
         seen, stack = {s}, [s]
@@ -163,14 +158,10 @@ def test_components_match_brute_force(spark):
 
     r = {i: reach(i) for i in range(n)}
     exp = {i: min(j for j in range(n) if j in r[i] and i in r[j]) for i in range(n)}
-    for result in (
-        strongly_connected_components(nodes, arc_df),
-        graph_search.component_search(graph_search.broadcast_directed(arc_df, nodes), nodes),
-    ):
-        got = {row.node_id: row.component_id for row in result.collect()}
-        assert got == exp
-        sizes = {row.node_id: row.component_size for row in result.collect()}
-        assert all(sizes[i] == sum(1 for j in exp if exp[j] == exp[i]) for i in range(n))
+    sizes = Counter(exp.values())
+    assert 2 < len(sizes) < n
+    found = strongly_connected_components(nodes, arc_df, bits).collect()
+    assert sorted(found) == [(i, exp[i], sizes[exp[i]]) for i in range(n)]
 
 
 def test_edge_attributes_keep_every_edge(spark, small):
