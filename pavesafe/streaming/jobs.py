@@ -2,8 +2,7 @@
 
 Sources are file streams with fixed schemas.  Progress lives in the query's
 checkpoint folder.  Jobs that keep a current table merge every micro-batch in
-``foreachBatch`` into a :class:`~pavesafe.streaming.tables.DeltaTable`, or a
-small :class:`~pavesafe.streaming.tables.VersionedTable`, under the batch id:
+``foreachBatch`` into the tables of :mod:`pavesafe.streaming.tables`, under the batch id:
 Spark replays an unfinished batch with the same id and the same rows, so
 each batch takes effect exactly once.
 
@@ -22,7 +21,7 @@ from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.functions.parsing import parse_iso_time
 from pavesafe.operators import hotspots, merge, requests
 from pavesafe.plans.incremental import CleanReportsTable
-from pavesafe.streaming.tables import DeltaTable, VersionedTable, path_exists
+from pavesafe.streaming.tables import DeltaTable, DerivedTable, VersionedTable, path_exists
 
 INGESTED = StructType(
     list(schemas.REPORTS.fields) + [StructField("landed_at", TimestampType())]
@@ -135,7 +134,7 @@ def run_daily_request_counts(spark: SparkSession, source: str, folder: str, chec
     """Daily counts kept current: each batch upserts the current requests and
     recounts only the days it touched (new and replaced versions' days)."""
     current = DeltaTable(spark, f"{folder}/current", schemas.REQUESTS, requests.current_requests)
-    counts = VersionedTable(spark, f"{folder}/daily", DAILY)
+    counts = DerivedTable(spark, f"{folder}/daily", DAILY, ["day"])
     day = F.to_date(parse_iso_time("creation_date"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -151,8 +150,7 @@ def run_daily_request_counts(spark: SparkSession, source: str, folder: str, chec
         )
         fresh = daily_counts(after.withColumn("_day", day).join(
             touched.withColumnRenamed("day", "_day"), "_day", "left_semi").drop("_day"))
-        kept = counts.before(batch_id).join(touched, "day", "left_anti")
-        counts.write(kept.unionByName(fresh), batch_id)
+        counts.write(touched, fresh, batch_id)
 
     _run(request_stream(spark, source).writeStream.foreachBatch(update), checkpoint)
     return counts.read()
@@ -172,7 +170,7 @@ def run_cell_stats(spark: SparkSession, source: str, folder: str, checkpoint: st
     valid rows fall in.  With ``with_hotspots`` the hotspot table is rescored
     after every batch, since a new largest count rescales every score."""
     table = CleanReportsTable(spark, f"{folder}/clean", config)
-    cells = VersionedTable(spark, f"{folder}/cells", CELLS)
+    cells = DerivedTable(spark, f"{folder}/cells", CELLS, ["lat_idx", "lon_idx"])
     hot = VersionedTable(spark, f"{folder}/hotspots", HOTSPOTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -181,8 +179,7 @@ def run_cell_stats(spark: SparkSession, source: str, folder: str, checkpoint: st
         touched = merge.clean_state(batch, config).select(*hotspots.grid_keys(config)).distinct()
         clean = merge.clean_output(state).select("*", *hotspots.grid_keys(config))
         fresh = hotspots.cell_stats(clean.join(touched, ["lat_idx", "lon_idx"], "left_semi"), config)
-        kept = cells.before(batch_id).join(touched, ["lat_idx", "lon_idx"], "left_anti")
-        cells.write(kept.unionByName(fresh.select(*CELLS.fieldNames())), batch_id)
+        cells.write(touched, fresh, batch_id)
         if with_hotspots:
             current = cells.read(batch_id)
             hot.write(hotspots.score_hotspots(hotspots.hotspot_cells(current, config), config), batch_id)

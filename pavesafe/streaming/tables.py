@@ -1,7 +1,8 @@
 """Persistent tables merged batch by batch, without a table format.
 
-``DeltaTable`` keeps each batch's rows; ``VersionedTable`` is for small derived
-tables that are replaced whole.  There, each merge writes a complete new version of the table to its own folder,
+``DeltaTable`` keeps each batch's rows and ``DerivedTable`` what was worked out anew
+after each batch; ``VersionedTable`` is for small tables that are replaced whole.
+There, each merge writes a complete new version of the table to its own folder,
 ``v=<n>``, numbered by the batch that produced it, and never modifies an older
 version.  Writing version ``n`` again (a rerun of batch ``n``) produces the same
 content, so a merge is idempotent; readers take the highest complete version,
@@ -17,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -110,6 +111,38 @@ class DeltaTable:
         return table
 
 
+class DerivedTable:
+    """Rows worked out from other tables, kept as one folder per batch.
+
+    A batch writes a row for each key it touched and nothing else; the row of the
+    highest batch number counts.  A key that has no row any more is marked as gone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+
+    def write(self, touched: DataFrame, fresh: DataFrame, batch: int) -> None:
+        """Store ``fresh``, which holds the rows of the distinct keys ``touched``."""
+        found = fresh.select(*self.schema.fieldNames(), F.lit(False).alias("gone"))
+        rows = touched.select(*self.keys).join(found, self.keys, "left").withColumn("gone", F.col("gone").isNull())
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The current rows, or those after the batch ``up_to``."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        kept = [StructField("gone", BooleanType()), StructField("batch", LongType())]
+        rows = self.spark.read.schema(StructType([*self.schema.fields, *kept])).parquet(self.path)
+        if up_to is not None:
+            rows = rows.where(F.col("batch") <= up_to)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("gone", *values), "batch").alias("row"))
+        return newest.where(~F.col("row.gone")).select(*self.keys, "row.*").select(*self.schema.fieldNames())
+
+
 def batch_key(batch: DataFrame) -> str:
     """A name that the same rows always get, in any order."""
     seen = batch.agg(F.count("*").alias("n"), *(F.sum(F.xxhash64(F.lit(k), *batch.columns).cast("decimal(38,0)")).alias(f"s{k}") for k in range(2))).first()

@@ -76,6 +76,19 @@ def test_ingest_keeps_late_and_nearly_equal_rows(spark, tmp_dir):
     assert run() == 3 and run() == 3
 
 
+def test_daily_counts_follow_a_request_to_its_new_day(spark, tmp_dir):
+    land = lambda part, *rows: files.write_requests_json(spark.createDataFrame(rows, schemas.REQUESTS), f"{tmp_dir}/in/part={part}")
+    run = lambda: sorted(map(tuple, jobs.run_daily_request_counts(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out", f"{tmp_dir}/progress").collect()))
+    first, moved, other = "2024-05-01T08:00:00", "2024-05-02T08:00:00", "2024-05-03T08:00:00"
+    land(1, request("a", first, datetime(2024, 5, 1), created=first), request("b", other, datetime(2024, 5, 3), created=other))
+    assert run() == [(date(2024, 5, 1), 1, 1), (date(2024, 5, 3), 1, 1)]
+    land(2, request("a", moved, datetime(2024, 5, 2), "Completed", created=moved))
+    assert run() == [(date(2024, 5, 2), 1, 0), (date(2024, 5, 3), 1, 1)]
+    written = spark.read.parquet(f"{tmp_dir}/out/daily").collect()
+    newest = max(r.batch for r in written)
+    assert sorted((r.day.day, r.gone) for r in written if r.batch == newest) == [(1, True), (2, False)]
+
+
 def test_nearest_node_across_the_180th_meridian(spark):
     nodes = spark.createDataFrame([(1, 10.0, 179.9995), (2, 10.0, -179.99995), (3, -60.0, 0.0)], schemas.NODES)
     points = spark.createDataFrame([(10.0, 179.99998), (10.0, -179.9994), (80.0, -100.0)], "point_lat double, point_lon double")
