@@ -1,17 +1,16 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Word counts come from the whole training corpus.  Words and word pairs that make
-up at least a fixed share of its tokens go into a Bloom filter with their counts
-on a logarithmic scale: a count of level q is stored as the q items (gram, 1) to
-(gram, q), so repeated membership probes read it back.  The fixed share bounds
-the number of grams, and with it the filter that every worker holds, for any
-corpus size.  Exact counts of rarer words stay in a table and are joined.
+Every word and word pair of the training corpus goes into a Bloom filter with its
+count on a logarithmic scale: a count of level q is stored as the q items (gram,
+1) to (gram, q), so repeated membership probes read it back.  The filter is split
+by gram hash into shards, whose number grows with the corpus and whose size
+doesn't.  Texts are scored in chunks: each chunk asks every shard for its grams
+at once, so no worker ever holds more than one shard.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,20 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.llm.frames import fold_of, table
-from pavesafe.llm.words import LOWER, Words, members, mix, per_row, slices, utf8, words
+from pavesafe.llm.words import LOWER, Words, mix, per_row, slices, utf8, words
 from pavesafe.sources.workspace import stored
 
-#: Listed grams make up at least one part in so many of all tokens, so there are at most so many.
-MOST_WORDS = 1 << 20
-MOST_PAIRS = 1 << 18
+#: Text that is scored together, and training text per shard of the filter.
+PART_BYTES = 4 << 20
+#: Small corpora are split too, so that all cores have work.
+LEAST_PARTS = 64
 BITS_PER_ITEM = 12
 PROBES = 4
 #: Growth of the count from one level to the next.
 STEP = 1.5
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
-#: Distinct grams that a task gathers before it passes them on.
-_HELD = 1 << 20
+#: Tokens that a task gathers before it passes their counts on.
+_HELD = 1 << 21
 
 
 class GramFilter(NamedTuple):
@@ -77,15 +77,8 @@ def _place(hashes: np.ndarray, probe: int, size: int) -> np.ndarray:
 class LanguageModel(NamedTuple):
     tokens: int  #: tokens of the training texts
     distinct: int  #: distinct tokens
-    word: np.ndarray  #: sorted hashes of the listed words
-    count: np.ndarray  #: their exact counts
-    grams: GramFilter  #: listed words and pairs
-    paired: float  #: share of all tokens that end a listed pair
-    unlisted: float  #: probability of any one word that isn't listed
-
-    def expected(self, level: np.ndarray, most: int) -> np.ndarray:
-        """The count that a level stands for."""
-        return np.where(level > 0, max(1.0, self.tokens / most) * STEP ** (level - 0.5), 0)
+    shards: int  #: parts of the filter
+    followers: float  #: distinct tokens that follow a distinct token, on average
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -95,10 +88,10 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     return np.insert(found.hash, found.first[1:], END), first, found
 
 
-def _before(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _before(tokens: np.ndarray, first: np.ndarray, end: int | np.uint64 = END) -> np.ndarray:
     """The token before each one; texts begin after an end."""
     out = np.roll(tokens, 1)
-    out[first[:-1]] = END
+    out[first[:-1]] = end
     return out
 
 
@@ -106,127 +99,156 @@ def pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + token)
 
 
-def _counted(docs: DataFrame, text: str, grams: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each gram occurs in all texts: ``gram``, ``n``.  Tasks add up what they meet before the shuffle."""
+def _parts(docs: DataFrame, text: str) -> int:
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(LEAST_PARTS, math.ceil(size / PART_BYTES))
 
-    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        gram, n = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(gram)
-        gram, n = gram[order], n[order]
-        starts = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])) if len(gram) else np.empty(0, np.int64)
-        return gram[starts], np.add.reduceat(n, starts) if len(gram) else n
 
-    def out(parts):
-        gram, n = merge(parts)
-        for at in range(0, len(gram), 1 << 16):
-            yield pa.RecordBatch.from_pydict({"gram": gram[at : at + (1 << 16)].view(np.int64), "n": n[at : at + (1 << 16)]})
+def _split(grams: np.ndarray, shards: int) -> list[np.ndarray]:
+    """For each shard the places of its grams."""
+    shard = ((grams >> np.uint64(24)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
 
-    def run(batches):
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for part in slices(batch, "text"):
-                gram, n = np.unique(grams(part["text"]), return_counts=True)
-                parts.append((gram, n.astype(np.int64)))
-                if sum(len(g) for g, _ in parts) > 2 * _HELD:
-                    parts = [merge(parts)]
-                    if len(parts[0][0]) > _HELD:
-                        yield from out(parts)
-                        parts = []
-        if parts:
-            yield from out(parts)
-
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Grams in order and their counts, from a table of bounded size."""
-    found = counts.toArrow()
-    gram, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _added(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, and the sums of their counts."""
     order = np.argsort(gram)
-    return gram[order], n[order]
+    gram, n = gram[order], n[order]
+    starts = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[: len(gram)])
+    return gram[starts], np.add.reduceat(n, starts) if len(gram) else n
+
+
+def _levels(n: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(n) / math.log(STEP)).astype(np.int64)
 
 
-def _levels(n: np.ndarray, least: float) -> np.ndarray:
-    return 1 + np.floor(np.log(np.maximum(n / least, 1)) / math.log(STEP)).astype(np.int64)
+def _expected(level: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
+    return np.where(level > 0, STEP ** (level - 0.5), 0)
 
 
 def fit(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
-    """The model of all texts, and the table of exact counts of every token (``gram``, ``n``)."""
-    counts = stored(_counted(docs, text, lambda column: _tokens(column)[0]), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    tokens, distinct = total["n"], total["distinct"]
-    word, count = _collected(counts.filter(F.col("n") >= tokens / MOST_WORDS))
-    least = max(1.0, tokens / MOST_PAIRS)
-    common = docs.sparkSession.sparkContext.broadcast(word[count >= least])
-
-    def pairs(column: pa.Array) -> np.ndarray:
-        # A pair can't occur more often than either of its words.
-        token, first, _ = _tokens(column)
-        known = members(token, common.value)
-        before = _before(np.where(known, token, np.uint64(0)), first)
-        return pair(before, token)[known & (before != 0)]
-
-    couple, together = _collected(_counted(docs, text, pairs).filter(F.col("n") >= least))
-    grams = GramFilter.build(np.concatenate([word, couple]), np.concatenate([_levels(count, max(1.0, tokens / MOST_WORDS)), _levels(together, least)]))
-    rest = max(1, tokens - int(count.sum())) / max(1, tokens) / (distinct - len(word) + 1)
-    return LanguageModel(tokens, distinct, word, count, grams, int(together.sum()) / max(1, tokens), rest), counts
-
-
-def log_probability(model: LanguageModel, token: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The log10 probability of each text, from the filter alone."""
-    alone = model.expected(model.grams.level(token), MOST_WORDS)
-    before = _before(alone, first)
-    p = np.where(alone > 0, alone / max(1, model.tokens), model.unlisted)
-    both = np.flatnonzero((alone >= model.tokens / MOST_PAIRS) & (before >= model.tokens / MOST_PAIRS))
-    couple = pair(_before(token, first)[both], token[both])
-    p *= 1 - model.paired
-    p[both] += np.minimum(model.expected(model.grams.level(couple), MOST_PAIRS) / before[both], 1) * model.paired
-    return per_row(np.log10(np.clip(p, 1e-300, 1)), first)
-
-
-def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """The model of all texts, and the table of its shards: exact word counts, and the filter of all words and pairs."""
+    shards = _parts(docs, text)
+
+    def counted(tokens: list[np.ndarray], pairs: list[np.ndarray]) -> pa.RecordBatch:
+        out = {"shard": pa.array(range(shards), pa.int32())}
+        for name, grams in (("word", tokens), ("pair", pairs)):
+            gram, n = np.unique(np.concatenate(grams), return_counts=True)
+            places = _split(gram, shards)
+            out[name] = pa.array([gram[at].tobytes() for at in places], pa.binary())
+            out[f"{name}_n"] = pa.array([n[at].astype(np.int32).tobytes() for at in places], pa.binary())
+        return pa.RecordBatch.from_pydict(out)
+
+    def count(batches):
+        tokens, pairs = [], []
+        for batch in batches:
+            for part in slices(batch, "text"):
+                token, first, _ = _tokens(part["text"])
+                tokens.append(token)
+                pairs.append(pair(_before(token, first), token))
+                if sum(map(len, tokens)) >= _HELD:
+                    yield counted(tokens, pairs)
+                    tokens, pairs = [], []
+        if tokens:
+            yield counted(tokens, pairs)
+
+    def build(rows: pa.Table) -> pa.Table:
+        word, n = _added(_joined(rows["word"], np.uint64), _joined(rows["word_n"], np.int32).astype(np.int64))
+        couple, together = _added(_joined(rows["pair"], np.uint64), _joined(rows["pair_n"], np.int32).astype(np.int64))
+        grams = GramFilter.build(np.concatenate([word, couple]), _levels(np.concatenate([n, together])))
+        values = [rows["shard"][0].as_py(), word.tobytes(), n.tobytes(), grams.bits.tobytes(), grams.levels, int(n.sum()), len(word), len(couple)]
+        return pa.table([pa.array([v], t) for v, t in zip(values, [pa.int32(), *[pa.binary()] * 3, pa.int32(), *[pa.int64()] * 3])], names)
+
+    names = ["shard", "word", "n", "bits", "levels", "tokens", "distinct", "pairs"]
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "shard int, word binary, word_n binary, pair binary, pair_n binary")
+    built = counts.groupBy("shard").applyInArrow(build, "shard int, word binary, n binary, bits binary, levels int, tokens long, distinct long, pairs long")
+    built = stored(built, "language-model")
+    tokens, distinct, pairs = (x or 0 for x in built.agg(F.sum("tokens"), F.sum("distinct"), F.sum("pairs")).first())
+    return LanguageModel(tokens, distinct, shards, max(1, pairs) / max(1, distinct)), built.select("shard", "word", "n", "bits", "levels")
+
+
+def log_probability(model: LanguageModel, token: np.ndarray, before: np.ndarray, couple: np.ndarray) -> np.ndarray:
+    """The log10 probability of tokens from the levels of each, of the one before and of both as a pair.
+
+    What follows a rare token is taken from the frequencies of single tokens
+    rather than from the few pairs that the token begins.
+    """
+    alone = (_expected(token) + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
+    before = _expected(before)
+    both = np.minimum(_expected(couple), before)
+    return np.log10(np.minimum((both + model.followers * alone) / (before + model.followers), 1))
+
+
+def score(docs: DataFrame, model: LanguageModel, shards: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``base_score`` is the log10 probability of the text's tokens by their exact
     smoothed counts, ``score`` that of the model.  Null and empty texts consist
     of their end alone.
     """
-    rows = docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"))
+    chunks = _parts(docs, text)
+    rows = docs.select(*keep, F.col(text).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
-    names = [*keep, "_row", "_n", "_known", "_base", "_score", "_rare"]
-
-    def run(batches):
-        own = shipped.value
-        value = np.log10(own.count + 0.5)
-        for batch in batches:
-            for part in slices(batch, "_text"):
-                token, first, _ = _tokens(part["_text"])
-                at = np.minimum(np.searchsorted(own.word, token), max(0, len(own.word) - 1))
-                listed = own.word[at] == token if len(own.word) else np.zeros(len(token), bool)
-                base = per_row(np.where(listed, value[at] if len(value) else 0.0, 0.0), first)
-                known = np.concatenate([[0], np.cumsum(listed)])[first]
-                rare = pa.ListArray.from_arrays(pa.array((first - known).astype(np.int32)), pa.array(token[~listed].view(np.int64)))
-                values = [pa.array(np.diff(first)), pa.array(np.diff(known)), pa.array(base), pa.array(log_probability(own, token, first)), rare]
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in [*keep, "_row"]), *values], names)
-
-    scored = stored(rows.mapInArrow(run, f"{schema}, _n long, _known long, _base double, _score double, _rare array<long>"), "scored")
-    rare = scored.select(F.col("_row").alias("_of"), F.explode("_rare").alias("gram")).join(counts, "gram", "left")
-    rare = rare.groupBy("_of").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_more"), F.count("n").alias("_found"))
+    # Chunks follow from the rows' values, so that both passes over the texts see the same ones.
+    rows = rows.withColumn("_chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks)).cast("int"))
+    # Far more text than the model has learned from comes to each shard in several groups.
+    groups = math.ceil(chunks / (4 * model.shards))
     scale = math.log10(model.tokens + 0.5 * (model.distinct + 1))
-    none = F.lit(0)
-    return scored.join(rare, scored["_row"] == rare["_of"], "left").select(
-        *keep,
-        F.col("_n").alias("n_tokens"),
-        (F.col("_known") + F.coalesce("_found", none)).alias("n_known"),
-        (F.col("_base") + F.coalesce("_more", none) - F.col("_n") * scale).alias("base_score"),
-        F.col("_score").alias("score"),
-    )
+
+    def grams(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        token, first, _ = _tokens(pa.concat_arrays([c.cast(pa.large_string()) for c in part["_text"].chunks]))
+        return token, pair(_before(token, first), token), first
+
+    def ask(part: pa.Table) -> pa.Table:
+        token, couple, _ = grams(part)
+        chunk = part["_chunk"][0].as_py()
+        blobs = [pa.array([g[at].tobytes() for at in _split(g, model.shards)], pa.binary()) for g in (np.unique(token), np.unique(couple))]
+        numbers = [pa.array([x] * model.shards, pa.int32()) for x in (chunk, chunk % groups)]
+        return pa.table([*numbers, pa.array(range(model.shards), pa.int32()), *blobs], ["_chunk", "part", "shard", "word", "pair"])
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        held = [shard[c][0].as_py() if len(shard) else b"" for c in ("word", "n", "bits")]
+        known, n = np.frombuffer(held[0], np.uint64), np.append(np.frombuffer(held[1], np.int64), 0)
+        filled = GramFilter(np.frombuffer(held[2], np.uint8), shard["levels"][0].as_py() if len(shard) else 0)
+        counts, levels = [], []
+        for word, couple in zip(asked["word"].to_pylist(), asked["pair"].to_pylist()):
+            word, couple = np.frombuffer(word, np.uint64), np.frombuffer(couple, np.uint64)
+            at = np.searchsorted(known, word)
+            found = np.append(known, np.uint64(0))[at] == word
+            counts.append(np.where(found, n[at], 0).tobytes())
+            levels.append(filled.level(np.concatenate([word, couple])).astype(np.uint8).tobytes())
+        return pa.table([asked["_chunk"], asked["shard"], pa.array(counts, pa.binary()), pa.array(levels, pa.binary())], ["_chunk", "shard", "n", "levels"])
+
+    def finish(part: pa.Table, answers: pa.Table) -> pa.Table:
+        token, couple, first = grams(part)
+        word, pairs = np.unique(token), np.unique(couple)
+        n, level, together = np.zeros(len(word), np.int64), np.zeros(len(word), np.int64), np.zeros(len(pairs), np.int64)
+        word_places, pair_places = _split(word, model.shards), _split(pairs, model.shards)
+        for shard, counts, levels in zip(*(answers[c].to_pylist() for c in ("shard", "n", "levels"))):
+            at, levels = word_places[shard], np.frombuffer(levels, np.uint8)
+            n[at], level[at], together[pair_places[shard]] = np.frombuffer(counts, np.int64), levels[: len(at)], levels[len(at) :]
+        at = np.searchsorted(word, token)
+        before = _before(at, first, np.searchsorted(word, END))
+        own = log_probability(model, level[at], level[before], together[np.searchsorted(pairs, couple)])
+        known, base = per_row(n[at] > 0, first).astype(np.int64), per_row(np.log10(n + 0.5)[at] - scale, first)
+        return pa.table([*(part[c] for c in keep), *map(pa.array, (np.diff(first), known, base, per_row(own, first)))], [*keep, "n_tokens", "n_known", "base_score", "score"])
+
+    asked = rows.groupBy("_chunk").applyInArrow(ask, "_chunk int, part int, shard int, word binary, pair binary")
+    shards = shards.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    answers = asked.groupBy("shard", "part").cogroup(shards.groupBy("shard", "part")).applyInArrow(answer, "_chunk int, shard int, n binary, levels binary")
+    scored = rows.groupBy("_chunk").cogroup(answers.groupBy("_chunk"))
+    return scored.applyInArrow(finish, f"{schema}, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a model of all documents outside fold 1 of 5."""
     docs = table(spark, folder, "documents")
-    model, counts = fit(docs.filter(fold_of("doc_id", 5) != 1))
-    scored = score(docs.withColumn("held_out", fold_of("doc_id", 5) == 1), model, counts, ["doc_id", "held_out"])
+    model, shards = fit(docs.filter(fold_of("doc_id", 5) != 1))
+    scored = score(docs.withColumn("held_out", fold_of("doc_id", 5) == 1), model, shards, ["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -117,8 +117,8 @@ def test_mixing_meets_targets(spark):
 
 
 def test_model_scores_equal_exact_counts(spark, docs, monkeypatch):
-    # Small bounds, so that most words take the way over the joined table.
-    monkeypatch.setattr(lm_scoring, "MOST_WORDS", 64)
+    # Small parts, so that texts and counts are split.
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", 1 << 10)
     train = [r.text or "" for r in docs.filter("doc_id < 200").collect()]
     tokens = lambda t: [w for w in re.split("[\x20\x09-\x0d]+", t.lower()) if w] + [None]
     counts = Counter(w for t in train for w in tokens(t))
@@ -133,6 +133,15 @@ def test_model_scores_equal_exact_counts(spark, docs, monkeypatch):
         assert -math.inf < r.score <= 0
 
 
+def test_model_learns_rare_words_and_pairs(spark):
+    # Invented words: one very common word, and rare ones that a large corpus holds a few times.
+    rows = [(0, "common " * 2_500_000)] + [(i, "rarely seen") for i in range(1, 3)]
+    model, shards = lm_scoring.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = spark.createDataFrame([(1, "rarely seen"), (2, "seen rarely"), (3, "never heard")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score(texts, model, shards, ["doc_id"]).collect()}
+    assert got[1] > got[2] + 1 and got[2] > got[3] + 0.3
+
+
 def test_gram_filter_reads_back_levels():
     rng = np.random.default_rng(1)
     grams, levels = rng.integers(1, 2**63, 5000).astype(np.uint64), rng.integers(1, 12, 5000)
