@@ -1,7 +1,8 @@
 """Removal of lines that many pages of one site share.
 
 A line is boilerplate when the pages of a host that hold it make up more than a
-given ratio of the host's pages.
+given ratio of the host's pages.  Near-duplicate pages of a host count as one, so
+that content doesn't become boilerplate by being copied.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pavesafe.llm.frames import table
+from pavesafe.llm.frames import table, with_row_key
+from pavesafe.llm.near_duplicates import classify
 from pavesafe.sources.workspace import stored
 
 
@@ -40,22 +42,30 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float = 0.0
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
+def one_copy_per_host(pages: DataFrame, host: str, text: str, key: str) -> DataFrame:
+    """``host`` and ``text`` of one page of each class of near-duplicates that a host holds."""
+    rows, row = with_row_key(pages, key)
+    found, _, _ = classify(rows.select(row, text), row, text)
+    copies = found.filter("n_links > 0").select(F.col("row").alias(row), "class_id")
+    copies = stored(copies.join(rows.select(row, F.col(host).alias("of")), row), "copied-pages")
+    first = copies.groupBy("of", "class_id").agg(F.min(row).alias(row))
+    return rows.join(copies.select(row).join(first, row, "left_anti"), row, "left_anti").select(host, text)
+
+
 def drop_boilerplate(
-    pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.01, min_pages: int = 4, mostly: float = 0.5
+    pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.01, min_pages: int = 4, key: str = "doc_id"
 ) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text``; all other columns as they were.
 
     Lines count once per page and are compared without outer blanks; blank lines
-    stay.  A page of whose characters more than the share ``mostly`` is
-    boilerplate is a copy of other pages rather than content in a shared frame,
-    and stays whole.  Null texts stay null.
+    stay.  A page without any line of its own stays whole.  Null texts stay null.
     """
-    lines = stored(boilerplate_lines(pages, host, text, ratio, min_pages), "boilerplate")
+    lines = stored(boilerplate_lines(one_copy_per_host(pages, host, text, key), host, text, ratio, min_pages), "boilerplate")
     lines = lines.select(F.col("host").alias("_of"), F.col("lines").alias("_lines"))
     joined = pages.join(lines, pages[host].eqNullSafe(F.col("_of")), "left")
     left = F.array_join(F.filter(F.split(pages[text], "\n"), lambda line: ~F.array_contains(F.col("_lines"), _hash(line))), "\n")
     cut = joined.withColumn("_left", F.when(F.col("_lines").isNotNull(), left))
-    kept = F.when(F.length("_left") >= (1 - mostly) * F.length(pages[text]), F.col("_left")).otherwise(pages[text])
+    kept = F.when(F.col("_left").rlike(r"\S"), F.col("_left")).otherwise(pages[text])
     return cut.select(*(kept.alias(text) if c == text else pages[c] for c in pages.columns))
 
 

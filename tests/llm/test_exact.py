@@ -62,6 +62,18 @@ def test_boilerplate_equals_brute_force(spark):
         assert got[i].text == "\n".join(left) and got[i].lines == "x"
 
 
+def test_boilerplate_of_short_pages_and_of_copies(spark):
+    # Made-up pages: short ones in a large frame, and near copies that differ in one line.
+    frame = "\n".join(f"menu entry {k} of the site" for k in range(4))
+    word = lambda i, k: hashlib.sha1(f"{i} {k}".encode()).hexdigest()[:6]
+    own = {i: " ".join(word(i, k) for k in range(12)) for i in range(30)}
+    story = "\n".join(" ".join(word(f"story {n}", k) for k in range(12)) for n in range(12))
+    copies = {100 + i: f"{story}\nedition {i}" for i in range(10)}
+    rows = [(i, f"{frame}\n{text}", "a") for i, text in own.items()] + [(i, text, "a") for i, text in copies.items()]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == own | copies
+
+
 def test_personal_data(spark):
     # Invented items: documentation addresses, a fictional phone number and a card number that only passes the check digit.
     texts = {
