@@ -24,12 +24,17 @@ from pavesafe.llm.words import LOWER, utf8, windows
 
 Q = 12
 WINDOW = 100
-STEP = 50
+#: Windows begin so close together that any excerpt of WINDOW bytes is within the edit budget of one.
+STEP = 5
+#: Matches that begin in the same stretch of so many bytes are reported as one.
+SPOT = 50
 #: One edit for every so many characters of a window.
 CHARS_PER_EDIT = 20
 #: Shorter items are too common in ordinary text to count as leaked.
 SHORTEST = 40
 BLOCK_WINDOWS = 100_000
+#: Places that are aligned at once.
+_ALIGNED = 1 << 14
 _BITS = 22
 
 
@@ -73,18 +78,18 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     return Index(np.array(owner, np.int64), texts, gram[order], window[order], offset[order], seen)
 
 
-def _align(data: np.ndarray, starts: np.ndarray, pattern: np.ndarray, slack: int) -> np.ndarray:
-    """Least edits between ``pattern`` and a stretch of ``data`` that begins near each of ``starts``.
+def _align(data: np.ndarray, starts: np.ndarray, patterns: np.ndarray, slack: int) -> np.ndarray:
+    """Least edits between each of ``patterns``, all of one length, and a stretch of ``data`` that begins near its start.
 
     The alignment keeps to the diagonals from ``-slack`` to ``slack``.
     """
     width = 2 * slack + 1
     lanes = np.arange(width)
-    padded = np.concatenate([np.zeros(slack, np.uint8), data, np.zeros(len(pattern) + slack + 1, np.uint8)])
+    padded = np.concatenate([np.zeros(slack, np.uint8), data, np.zeros(patterns.shape[1] + slack + 1, np.uint8)])
     cost = np.zeros((len(starts), width), np.int32)
-    for i, char in enumerate(pattern):
+    for i, char in enumerate(patterns.T):
         here = padded[starts[:, None] + i + lanes]
-        step = cost + (here != char)
+        step = cost + (here != char[:, None])
         step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
         cost = np.minimum.accumulate(step - lanes, axis=1) + lanes
     return cost.min(1)
@@ -115,17 +120,19 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray) -> list[tuple[i
     sizes = np.array([len(t) for t in index.text])
     keys = keys[count >= shared(sizes)[keys % len(sizes)]]
     which, near = keys % len(sizes), (keys // len(sizes)) * band - WINDOW + band
-    found = []
-    for w in np.unique(which):
-        begin = np.clip(near[which == w], 0, len(data))
-        slack = 2 * band
-        cost = _align(data, begin, index.text[w], slack)
-        for s, c in zip(begin[cost <= edits(len(index.text[w]))], cost[cost <= edits(len(index.text[w]))]):
-            middle = min(int(s) + len(index.text[w]) // 2, len(data) - 1)
-            row = int(np.searchsorted(bounds, middle, "right")) - 1
-            first_byte, end = max(int(s), int(bounds[row])), min(int(s) + len(index.text[w]), int(bounds[row + 1]))
-            if end - first_byte >= len(index.text[w]) - slack - edits(len(index.text[w])):
-                found.append((row, int(index.item[w]), first_byte - int(bounds[row]), end - int(bounds[row]), int(c)))
+    found, slack = [], 2 * band
+    begin, order = np.clip(near, 0, len(data)), np.argsort(sizes[which], kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(sizes[which][order])) + 1):
+        for at in range(0, len(same), _ALIGNED):
+            some = same[at : at + _ALIGNED]
+            size = int(sizes[which[some[0]]])
+            cost = _align(data, begin[some], np.stack([index.text[w] for w in which[some]]), slack)
+            good = cost <= edits(size)
+            for s, w, c in zip(begin[some][good].tolist(), which[some][good], cost[good]):
+                row = int(np.searchsorted(bounds, min(s + size // 2, len(data) - 1), "right")) - 1
+                first_byte, end = max(s, int(bounds[row])), min(s + size, int(bounds[row + 1]))
+                if end - first_byte >= size - slack - edits(size):
+                    found.append((row, int(index.item[w]), first_byte - int(bounds[row]), end - int(bounds[row]), int(c)))
     return found
 
 
@@ -145,8 +152,8 @@ def _blocks(benchmark: DataFrame, item: str, text: str):
 def find(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``windows``, ``edits``, ``first_byte``, ``end_byte``.
 
-    ``windows`` counts the matching windows and ``edits`` sums their edits; the
-    bytes bound the matching stretch.  Null and empty texts match nothing, and
+    ``windows`` counts the matching windows, one for each SPOT bytes of the
+    document, and ``edits`` sums their edits; the bytes bound these windows.  Null and empty texts match nothing, and
     repeated rows are reported each time.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("_text"))
@@ -164,7 +171,7 @@ def find(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str =
             merged: dict[tuple[int, int], dict[int, tuple[int, int]]] = {}
             for row, number, start, end, cost in _matches(shipped.value, LOWER[data], bounds):
                 spots = merged.setdefault((row, number), {})
-                spots[start // STEP] = min(spots.get(start // STEP, (cost, start, end)), (cost, start, end))
+                spots[start // SPOT] = min(spots.get(start // SPOT, (cost, start, end)), (cost, start, end))
             pairs = list(merged)
             yield pa.RecordBatch.from_arrays(
                 [

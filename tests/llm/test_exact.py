@@ -169,6 +169,16 @@ def test_benchmark_passages_with_edits(spark):
     assert contamination.find(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_excerpts_wherever_they_begin(spark):
+    rng = random.Random(10)
+    text = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    item = "x" + text(231) + "x"
+    docs = spark.createDataFrame([(at, text(150) + item[at : at + 100] + text(150)) for at in range(134)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in contamination.find(docs, benchmark).collect()} == set(range(134))
+    assert contamination.without_leaks(docs, benchmark).count() == 0
+
+
 def test_pipeline_stages_keep_clean_documents(spark, small):
     import corpus_pipeline
 
