@@ -100,7 +100,8 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray) -> list[tuple[i
     gram = windows(data, Q)
     hit = index.seen[gram >> np.uint64(64 - _BITS)]
     # A true region holds enough hits close together; elsewhere no lookup is needed.
-    least = int(shared(min(len(t) for t in index.text)))
+    sizes = np.array([len(t) for t in index.text])
+    least = int(shared(sizes).min())
     run = np.concatenate([[0], np.cumsum(hit)])
     at = np.flatnonzero(hit)
     reach = WINDOW + edits(WINDOW)
@@ -117,7 +118,6 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray) -> list[tuple[i
     lane = (start + WINDOW) // band
     key = np.concatenate([lane, lane - 1]) * len(index.text) + np.tile(window, 2)
     keys, first, count = np.unique(key, return_index=True, return_counts=True)
-    sizes = np.array([len(t) for t in index.text])
     keys = keys[count >= shared(sizes)[keys % len(sizes)]]
     which, near = keys % len(sizes), (keys // len(sizes)) * band - WINDOW + band
     found, slack = [], 2 * band

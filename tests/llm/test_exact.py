@@ -169,6 +169,16 @@ def test_benchmark_passages_with_edits(spark):
     assert contamination.find(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_copy_with_spread_edits_beside_a_shorter_item(spark):
+    rng = random.Random(11)
+    text = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    item, other = text(100), text(95)
+    copy = "".join("z" if at in (14, 28, 42, 56, 70) else c for at, c in enumerate(item))
+    docs = spark.createDataFrame([(1, text(200) + copy + text(200))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, other)], "item_id long, text string")
+    assert [(r.item_id, r.edits) for r in contamination.find(docs, benchmark).collect()] == [(1, 5)]
+
+
 def test_benchmark_excerpts_wherever_they_begin(spark):
     rng = random.Random(10)
     text = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
