@@ -30,6 +30,7 @@ LETTERS = "a-zÀ-ÿ"
 RUN_BITS = 15  # at most 32,768 words in a run
 BLOCK = 4096  # words looked up at a time
 _LAST = "\U0010ffff"
+NEAR = pa.schema([("spelt", pa.string()), ("near", pa.int64()), ("best_n", pa.int64()), ("best_place", pa.int64()), ("best", pa.string())])
 
 
 def count_words(docs: DataFrame, text: str, min_letters: int = 7, min_count: int = 2) -> DataFrame:
@@ -71,7 +72,9 @@ def search(listed: Spelt, asked: Spelt, kept: np.ndarray) -> tuple[np.ndarray, n
     high = np.array([bisect_right(listed.words, b + _LAST) for b in begins], np.int64)
     order = np.argsort(kept, kind="stable")
     order = order[low[order] < high[order]]
-    found = [(np.empty(0, np.int64),) * 2]
+    # A listed word may be no more than the beginning itself.
+    short = order[(listed.length[low[order]] == kept[order]) & (asked.length[order] == kept[order] + 1)]
+    found = [(short, low[short])]
     word, lo, hi = (np.empty(0, np.int64) for _ in range(3))
     row = np.empty((3, 0), np.int64)
     depth = int(kept[order[0]]) if len(order) else 0
@@ -119,7 +122,7 @@ def compare(asked: pa.Table, listed: pa.Table, backwards: bool) -> pa.Table:
         own, other = own[order], other[order]
         own, first, number = np.unique(own, return_index=True, return_counts=True)
         best = other[first]
-        out.append(pa.table({"spelt": [part.words[q] for q in own], "near": number, "best_n": n[best], "best_place": place[best], "best": [near.words[w] for w in best]}))
+        out.append(pa.table([[part.words[q] for q in own], number, n[best], place[best], [near.words[w] for w in best]], schema=NEAR))
     return pa.concat_tables(out)
 
 
