@@ -41,18 +41,20 @@ def runs(df: DataFrame, order: list, bits: int, name: str) -> DataFrame:
 
 
 def node_regions(nodes: DataFrame, bits: int = REGION_BITS) -> DataFrame:
-    """(node_id, region) of every node; a repeated node counts once."""
+    """(node_id, region, place) of every node, ``place`` being its position on the
+    curve; a repeated node counts once."""
     places = (
         nodes.where(F.col("node_id").isNotNull())
         .groupBy("node_id")
         .agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
         .select("node_id", place_on_curve("lat", "lon").alias("place"))
     )
-    return runs(places, ["place", "node_id"], bits, "region").select("node_id", "region")
+    return runs(places, ["place", "node_id"], bits, "region").select("node_id", "region", "place")
 
 
 def regional_arcs(arcs: DataFrame, regions: DataFrame) -> DataFrame:
-    """``arcs`` (u, v and more) with the regions of both ends, as region and v_region."""
+    """``arcs`` (u, v and more) with the regions of both ends, as region and v_region,
+    and the place of u."""
     return arcs.join(regions.withColumnRenamed("node_id", "u"), "u").join(
         regions.select(F.col("node_id").alias("v"), F.col("region").alias("v_region")), "v"
     )

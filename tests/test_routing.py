@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pavesafe import schemas
-from pavesafe.operators import nearest, network, regions, route_reports, route_search, routing
+from pavesafe.operators import nearest, network, regions, route_reports, route_search, routing, shortcuts
 from pavesafe.operators.components import strongly_connected_components
 
 
@@ -138,6 +138,49 @@ def test_nearest_nodes_match_brute_force(spark):
         assert got[p][0] == exp[1] and abs(got[p][1] - exp[0]) < 1e-6
 
 
+def test_far_points_open_few_boxes_and_match_brute_force(spark):
+    rnd = random.Random(8)
+    node_rows = [(i, 40 + rnd.random() * 3, rnd.choice([-1, 1]) * (179 + rnd.random())) for i in range(300)]
+    node_rows += [(400, 90.0, 0.0), (401, -90.0, 10.0), (399, -90.0, 10.0)]  # two at one place: the tie goes to 399
+    nodes = spark.createDataFrame(node_rows, schemas.NODES)
+    pts = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(60)] + [(41.0, 180.0), (41.0, -180.0), (-90.0, 0.0)]
+    points = spark.createDataFrame(pts, "point_lat double, point_lon double")
+    got = {(r.point_lat, r.point_lon): r for r in nearest.far_nodes(points, nodes, 6_371_009.0).collect()}
+    for p in pts:
+        dist, node = min((_haversine(p[0], p[1], n[1], n[2]), n[0]) for n in node_rows)
+        assert abs(got[p].dist_m - dist) < 1e-6 and (got[p].node_id == node or p[0] == -90.0 and got[p].node_id in (399, 401))
+    assert [r.node_id for r in nearest.nearest_nodes(points.limit(3), nodes.limit(0)).collect()] == [None] * 3
+
+
+def test_trip_ends_without_a_place_stay_unsnapped(spark):
+    nodes = spark.createDataFrame([(1, 46.7, -71.3)], schemas.NODES)
+    trips = spark.createDataFrame(
+        [(1, 46.7, -71.3, float("nan"), 1.0), (2, None, 2.0, 46.701, -71.3)],
+        "trip_id long, origin_lat double, origin_lon double, dest_lat double, dest_lon double",
+    )
+    got = {r.trip_id: (r.origin_node, r.dest_node) for r in nearest.snap_trips(trips, nodes).collect()}
+    assert got == {1: (1, None), 2: (None, 1)}
+
+
+@pytest.mark.parametrize("cell", (3, 10, 128))
+def test_shortcuts_match_a_plain_search(monkeypatch, cell):
+    """Best keys from several entries, over many cells and in one."""
+    monkeypatch.setattr(shortcuts, "CELL", cell)
+    rnd = random.Random(cell)
+    arcs = [(rnd.randrange(60), rnd.randrange(60), rnd.randrange(5)) for _ in range(150)]
+    ways = shortcuts.Shortcuts.unpacked(shortcuts.Shortcuts(list(range(60)), arcs).packed())
+    for _ in range(30):
+        entries = [(rnd.randrange(60), rnd.randrange(9) * shortcuts.ONE_COST) for _ in range(rnd.randrange(1, 4))]
+        least = [shortcuts.NO_WAY] * 60
+        for node, key in entries:
+            least[node] = min(least[node], key)
+        for _ in range(60):
+            for u, v, w in arcs:
+                if least[u] < shortcuts.NO_WAY:
+                    least[v] = min(least[v], least[u] + w * shortcuts.ONE_COST + 1)
+        assert [min(k, shortcuts.NO_WAY) for k in ways.spread(entries)] == least
+
+
 @pytest.mark.parametrize("bits", (13, 2))
 def test_components_match_brute_force_in_one_region_and_in_many(spark, bits):
     rnd = random.Random(5)
