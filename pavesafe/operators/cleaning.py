@@ -145,6 +145,41 @@ def cleaning_audit(reports: DataFrame, config: HazardConfig = DEFAULT) -> DataFr
     )
 
 
+def judged_groups(reports: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """All that cleaning and its audit need, from one pass over the reports: a row
+    for each broken ``rule``, and one with a null rule for each near-duplicate cell
+    of valid rows with its survivor ``s``; ``n`` counts their rows."""
+    valid = F.col("rule").isNull()
+    return (
+        with_rule(reports, config)
+        .select("rule", *[F.when(valid, c).alias(f"cell_{i}") for i, c in enumerate(dedup_cell(config))],
+                F.when(valid, survivor_order()).alias("s"))
+        .groupBy("rule", "cell_0", "cell_1")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("s").alias("s"))
+    )
+
+
+def survivors(groups: DataFrame) -> DataFrame:
+    """The clean reports among ``judged_groups``."""
+    kept = groups.where(F.col("rule").isNull())
+    return type_reports(kept.select(*[F.col(f"s.{c}").alias(c) for c in schemas.REPORT_COLUMNS]))
+
+
+def audit_of_groups(groups: DataFrame) -> DataFrame:
+    """The row of ``cleaning_audit`` from ``judged_groups``."""
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    valid = F.col("rule").isNull()
+    return groups.agg(
+        total(F.lit(True)).alias("raw_rows"),
+        *[total(F.col("rule") == F.lit(r)).alias(f"{r.lower()}_removed") for r in RULES],
+        total(valid).alias("valid_rows"),
+        (total(valid) - F.count_if(valid)).alias("duplicates_removed"),
+        F.count_if(valid).alias("clean_rows"),
+    )
+
+
 def dedup_groups(reports: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
     """Near-duplicate cells with two or more valid rows: size, survivor,
     dropped rows, distinct ids and the survivor's severity."""

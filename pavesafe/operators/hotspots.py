@@ -293,3 +293,42 @@ def cell_trend(reports: DataFrame, hot: DataFrame, last_month: date | None = Non
     within = lambda newest, oldest: (F.col("month") <= F.add_months("last", -newest)) & (F.col("month") > F.add_months("last", -oldest))
     total = lambda span: F.coalesce(F.sum(F.when(span, F.col("report_count"))).over(Window.partitionBy("lat_idx", "lon_idx")), F.lit(0))
     return counts.select("lat_idx", "lon_idx", "month", "report_count", (total(within(0, 12)) > total(within(12, 24))).alias("rising"))
+
+
+def cell_significance(cells: DataFrame) -> DataFrame:
+    """How far the reports in and around each cell stand out from the average cell
+    (the Getis-Ord Gi* statistic).
+
+    A cell's block is itself and those of its eight neighbours that are in
+    ``cells``.  ``z_score`` is null where nothing can stand out: for a single cell,
+    for equal counts everywhere, or for a block that holds all cells.
+    """
+    whole = "decimal(19,0)"  # products of totals leave 64 bits
+    totals = cells.agg(
+        F.struct(
+            F.count(F.lit(1)).cast(whole).alias("n"),
+            F.sum("report_count").cast(whole).alias("x"),
+            F.sum(F.col("report_count").cast(whole) * F.col("report_count")).cast("decimal(19,0)").alias("q"),
+        )
+    ).scalar()
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    # Every cell hands its count to its neighbours; places that get some without being a cell drop out.
+    blocks = (
+        cells.select("lat_idx", "lon_idx", "report_count", F.explode(around).alias("o"))
+        .groupBy((F.col("lat_idx") + F.col("o.i")).alias("lat_idx"), (F.col("lon_idx") + F.col("o.j")).alias("lon_idx"))
+        .agg(
+            F.count(F.lit(1)).alias("block_cells"),
+            F.sum("report_count").alias("block_reports"),
+            F.max(F.when((F.col("o.i") == 0) & (F.col("o.j") == 0), F.col("report_count"))).alias("report_count"),
+        )
+        .where(F.col("report_count").isNotNull())
+        .withColumn("all", totals)
+    )
+    n, x, q = (F.col(f"all.{c}") for c in "nxq")
+    w, t = F.col("block_cells").cast(whole), F.col("block_reports").cast(whole)
+    spread = (n * q - x * x).cast("double") * (n * w - w * w).cast("double")
+    score = (n * t - x * w).cast("double") / F.sqrt(spread / (n - 1).cast("double"))
+    return blocks.select(
+        "lat_idx", "lon_idx", "report_count", "block_cells", "block_reports",
+        F.when((n > 1) & (spread > 0), score).alias("z_score"),
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import components, network
+from pavesafe.operators import components, network, streets
 from pavesafe.plans.reports import (
     PARSED_REPORTS_SQL,
     SCORED_CELLS_SQL,
     as_of_hotspots_sql,
+    clean_reports,
     hotspot_scoring,
     hotspots_as_of,
 )
@@ -69,6 +70,12 @@ def edge_weight_changes(
     return network.edge_weight_changes(before, after)
 
 
+def street_repair_list(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Damage per street, from the clean reports nearest to it."""
+    nodes, edges = road_network(spark, folder)
+    return streets.street_repair_list(clean_reports(spark, folder, config), edges, nodes, config=config)
+
+
 def network_components(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     nodes, _ = road_network(spark, folder)
     arcs = edge_danger_scoring(spark, folder, config).select(F.col("edge_u").alias("src"), F.col("edge_v").alias("dst"))

@@ -46,6 +46,11 @@ def cell_stats(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT)
     return hotspots.cell_stats(clean_reports(spark, folder, config), config)
 
 
+def hotspot_significance(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """How far each cell and its neighbours stand out from the city's average."""
+    return hotspots.cell_significance(cell_stats(spark, folder, config))
+
+
 def hotspot_scoring(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     return hotspots.hotspots(clean_reports(spark, folder, config), config)
 
@@ -193,6 +198,20 @@ cells AS (
 
 CELL_STATS_SQL = "WITH " + CLEAN_AND_CELLS_SQL + "SELECT * FROM cells"
 
+# Getis-Ord Gi* of every cell over itself and its occupied neighbours.
+HOTSPOT_SIGNIFICANCE_SQL = "WITH " + CLEAN_AND_CELLS_SQL + """,
+total AS (SELECT COUNT(*) AS n, SUM(report_count)::DOUBLE AS x, SUM(report_count * report_count)::DOUBLE AS q FROM cells),
+blocks AS (
+  SELECT c.lat_idx, c.lon_idx, c.report_count, COUNT(*) AS w, CAST(SUM(b.report_count) AS BIGINT) AS t
+  FROM cells c JOIN cells b ON b.lat_idx BETWEEN c.lat_idx - 1 AND c.lat_idx + 1
+                           AND b.lon_idx BETWEEN c.lon_idx - 1 AND c.lon_idx + 1
+  GROUP BY ALL)
+SELECT lat_idx, lon_idx, report_count, w AS block_cells, t AS block_reports,
+       CASE WHEN n > 1 AND n * q > x * x AND n > w
+            THEN (n * t - x * w) / sqrt((n * q - x * x) * (n * w - w * w) / (n - 1)) END AS z_score
+FROM blocks, total
+"""
+
 # Hotspots: busy (>= 3 reports) and severe (mean >= 2) cells with the weighted
 # danger score 0.6 * count / max count + 0.4 * mean severity / 5.
 SCORED_CELLS_SQL = CLEAN_AND_CELLS_SQL + """,

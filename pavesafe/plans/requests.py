@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, reporting
+from pavesafe.operators import cleaning, recurrence, reporting
 from pavesafe.operators import requests as req
 from pavesafe.sources.files import landed_requests
 
@@ -47,6 +47,11 @@ def sample_reports(spark: SparkSession, folder: str, config: HazardConfig = DEFA
     return reporting.sample_reports(normalize_requests(spark, folder, config), config)
 
 
+def repair_recurrence(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """The next request at the place of every closed one, to find repairs that did not last."""
+    return recurrence.repair_recurrence(current_requests(spark, folder), config)
+
+
 def request_reports_clean(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     """Normalised requests through the report cleaning rules, dedup and typing."""
     return cleaning.clean_reports(normalize_requests(spark, folder, config), config)

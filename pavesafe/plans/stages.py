@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.operators import cleaning, hotspots, network
 from pavesafe.sources import files
+from pavesafe.sources.workspace import stored
 
 
 def _replaced(df: DataFrame, path: str) -> DataFrame:
@@ -21,10 +22,11 @@ def _replaced(df: DataFrame, path: str) -> DataFrame:
 def clean_report_files(spark: SparkSession, csv_path: str, out_path: str, audit_path: str,
                        config: HazardConfig = DEFAULT) -> DataFrame:
     """Clean reports from report CSV files, and beside them the number of rows
-    that each rule removed."""
-    reports = files.read_reports_csv(spark, csv_path)
-    files.write_table(cleaning.cleaning_audit(reports, config), audit_path)
-    return _replaced(cleaning.clean_reports(reports, config), out_path)
+    that each rule removed.  The files are read once; the counts travel with the
+    rows, so a task that runs again never counts twice."""
+    groups = stored(cleaning.judged_groups(files.read_reports_csv(spark, csv_path), config), "judged-reports")
+    files.write_table(cleaning.audit_of_groups(groups), audit_path)
+    return _replaced(cleaning.survivors(groups), out_path)
 
 
 def quarantine_report_files(spark: SparkSession, csv_path: str, out_path: str,
