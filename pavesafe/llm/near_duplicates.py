@@ -178,7 +178,10 @@ def _spanning(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> list[tuple
 def find_links(docs: DataFrame, classes: DataFrame, row: str, text: str, similarity: float) -> DataFrame:
     """Linked texts of each class of equal sets: ``set``, ``links`` and ``root``, a set of the same group."""
     banded = classes.select("set", "n", F.posexplode("bands").alias("band", "value"))
-    buckets = banded.groupBy("band", "value").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")).filter("sets > 1")
+    of_members = [F.bit_xor(F.xxhash64("set", F.lit(k))).alias(f"members_{k}") for k in (0, 1)]
+    buckets = banded.groupBy("band", "value").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"), *of_members).filter("sets > 1")
+    # Near copies meet in many buckets with just the same members.  A pair counts only in its first band, so the first of those is enough.
+    buckets = buckets.groupBy("sets", "shingles", "members_0", "members_1").agg(F.min(F.struct("band", "value")).alias("first")).select("first.*", "sets", "shingles")
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     buckets = stored(buckets.select("band", "value", blocks.alias("blocks")), "buckets")
     members = stored(banded.join(buckets, ["band", "value"]).select("set", "band", "value", "blocks"), "bucket-members")
