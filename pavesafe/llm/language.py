@@ -8,7 +8,6 @@ penalised likelihood, so a stray foreign word does not add a language.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,6 @@ from pavesafe.llm.words import LOWER, utf8, words
 UNKNOWN = "und"
 #: ASCII bytes that are no letters part words.
 NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-_LETTER = re.compile(r"[^\W\d_]")
 _BUCKETS = 1 << 16
 
 
@@ -109,7 +107,7 @@ def mixtures(model: LanguageModel, column: pa.Array, rounds: int = 8) -> np.ndar
         score = fitted - penalty * (size - 1)
         better = score >= best_score
         best, best_score = np.where(better[:, None], part, best), np.where(better, score, best_score)
-    letters = np.array([bool(t and _LETTER.search(t)) for t in column.to_pylist()])
+    letters = np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()])
     return np.where(letters[:, None], best, 0)
 
 

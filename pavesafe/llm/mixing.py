@@ -94,6 +94,7 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: dict[str, float],
     """Gradient steps that bring expected domain tokens to their targets, or as near as nonnegative rates allow.
 
     The total stays that of the corpus.  Domains without a target count as 0.
+    Without any domain there are no steps, so every rate stays 1.
     """
     cells = stored(members.groupBy("domains").agg(F.sum("tokens").alias("tokens")), "domain-cells").coalesce(1)
     places = range(len(model.domains))
@@ -103,7 +104,7 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: dict[str, float],
     weight = sum(targets.get(d, 0) for d in model.domains) or 1.0
     wanted = [targets.get(d, 0) / weight * every for d in model.domains]
     now = mass
-    while len(steps) < rounds and every and max(abs(a - b) for a, b in zip(now, wanted)) > tolerance * every:
+    while len(steps) < rounds and every and now and max(abs(a - b) for a, b in zip(now, wanted)) > tolerance * every:
         steps.append([(a - b) / m if m else 0.0 for a, b, m in zip(now, wanted, mass)])
         now = totals(_rate(steps))[:-1]
     return steps

@@ -148,3 +148,16 @@ def test_gram_filter_reads_back_levels():
     found = lm_scoring.GramFilter.build(grams, levels)
     assert (found.level(grams) >= levels).all() and (found.level(grams) == levels).mean() > 0.97
     assert (found.level(rng.integers(1, 2**63, 5000).astype(np.uint64)) == 0).mean() > 0.97
+
+
+def test_text_without_a_letter_has_no_language(spark):
+    rows = [(i, t, lang) for i in range(30) for t, lang in (("the house and the street", "en"), ("das Haus und die Straße", "de"))]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    odd = spark.createDataFrame([(1, "10 ½ ² ③ _"), (2, None), (3, "das ½ Haus")], "doc_id long, text string")
+    assert [r.doc_id for r in language.accepted(odd, model).collect()] == [3]
+
+
+def test_mixing_without_labels_keeps_every_rate_at_one(spark):
+    docs = spark.createDataFrame([(1, "some words here"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert [(r.rate, r.copies) for r in mixing.mix(docs, labels).collect()] == [(1.0, 1)] * 2
