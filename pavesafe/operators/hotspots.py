@@ -332,3 +332,58 @@ def cell_significance(cells: DataFrame) -> DataFrame:
         "lat_idx", "lon_idx", "report_count", "block_cells", "block_reports",
         F.when((n > 1) & (spread > 0), score).alias("z_score"),
     )
+
+
+def hotspot_backtest(reports: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """How many of each year's clean reports fall on hotspots known before it began.
+
+    Each year's map is what cleaning and hotspot detection give for all earlier rows;
+    each year's test set is its own rows cleaned by themselves.  Rows without a time
+    are left out.  The maps are carried on from year to year: a near-duplicate cell
+    enters or changes a grid cell only in the year that brings a new survivor.
+    """
+    place = [c.alias(n) for c, n in zip(cleaning.dedup_cell(config), ("cell_0", "cell_1"))]
+    year = F.year(parse_report_time("timestamp"))
+    yearly = (
+        cleaning.valid_reports(reports, config)
+        .select(*place, year.alias("year"), cleaning.survivor_order().alias("s"))
+        .where(F.col("year").isNotNull())
+        .groupBy("cell_0", "cell_1", "year")
+        .agg(F.min("s").alias("s"))
+    )
+    grid = [c.alias(n) for c, n in zip(grid_keys(config, "s.lat", "s.lon"), ("lat_idx", "lon_idx"))]
+    so_far = Window.partitionBy("cell_0", "cell_1").orderBy("year")
+    now = F.min("s").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.min("s").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    changes = (
+        yearly.select("year", now.alias("now"), before.alias("before"))
+        .where(F.col("before").isNull() | (F.col("now") != F.col("before")))
+        .select("year", F.explode(F.array(F.struct(F.col("now").alias("s"), F.lit(1).alias("n")), F.struct(F.col("before").alias("s"), F.lit(-1).alias("n")))).alias("c"))
+        .select("year", "c.s", "c.n")
+        .where(F.col("s").isNotNull())
+        .groupBy(*grid, "year")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("s.severity")).alias("severity"))
+    )
+    by_year = Window.partitionBy("lat_idx", "lon_idx").orderBy("year")
+    known = changes.select(
+        "lat_idx", "lon_idx", "year", F.lead("year").over(by_year).alias("until"),
+        F.sum("n").over(by_year).alias("report_count"), F.sum("severity").over(by_year).alias("severity"),
+    ).withColumn("avg_severity", F.try_divide("severity", "report_count"))
+    years = yearly.agg(F.collect_set("year")).scalar()
+    later = F.filter("years", lambda y: (y > F.col("year")) & (F.col("until").isNull() | (y <= F.col("until"))))
+    maps = hotspot_cells(known, config).withColumn("years", years).select("lat_idx", "lon_idx", F.explode(later).alias("year"), F.lit(1).alias("hot"))
+    tests = yearly.groupBy("year", *grid).agg(F.count(F.lit(1)).alias("n"))
+    # Cells of the map without reports in the year still count as map cells, hence the outer join.
+    return (
+        tests.join(maps, ["year", "lat_idx", "lon_idx"], "full")
+        .groupBy(F.col("year").cast("int").alias("year"))
+        .agg(
+            F.count("hot").alias("hotspot_cells"),
+            F.sum("n").alias("test_reports"),
+            F.coalesce(F.sum(F.when(F.col("hot") == 1, F.col("n"))), F.lit(0)).alias("hit_reports"),
+            F.count("n").alias("test_cells"),
+            F.count_if(F.col("hot").isNotNull() & F.col("n").isNotNull()).alias("hit_cells"),
+        )
+        .withColumn("hit_pct", F.col("hit_reports") / F.col("test_reports") * 100)
+        .orderBy("year")
+    )

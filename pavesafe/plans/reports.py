@@ -46,6 +46,11 @@ def cell_stats(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT)
     return hotspots.cell_stats(clean_reports(spark, folder, config), config)
 
 
+def hotspot_backtest(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """How many of each year's reports fall on hotspots known before it began."""
+    return hotspots.hotspot_backtest(landed_reports(spark, folder), config)
+
+
 def hotspot_significance(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     """How far each cell and its neighbours stand out from the city's average."""
     return hotspots.cell_significance(cell_stats(spark, folder, config))

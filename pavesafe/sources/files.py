@@ -77,20 +77,22 @@ def parse_reports(text: DataFrame) -> DataFrame:
     return text.select(*parsed_report_columns())
 
 
+#: How report CSV files are read, at once or as a stream.  A quoted empty field is empty
+#: text and a bare one null, which needs a null mark other than empty text.
+REPORT_CSV = {
+    "header": True,
+    "nullValue": "\u0000",
+    "mode": "PERMISSIVE",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_reports_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Report CSV files with a header, as seven text columns.  A short line
-    gives nulls for its missing fields; whitespace is kept.  A quoted empty field
-    is empty text and a bare one null, which needs a null mark other than ``""``."""
-    return (
-        spark.read.schema(schemas.REPORTS_TEXT)
-        .option("header", True)
-        .option("nullValue", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    gives nulls for its missing fields; whitespace is kept."""
+    return spark.read.schema(schemas.REPORTS_TEXT).options(**REPORT_CSV).csv(path)
 
 
 def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:

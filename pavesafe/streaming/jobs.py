@@ -21,6 +21,7 @@ from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.functions.parsing import parse_iso_time
 from pavesafe.operators import hotspots, merge, requests
 from pavesafe.plans.incremental import CleanReportsTable
+from pavesafe.sources.files import REPORT_CSV
 from pavesafe.streaming.tables import DeltaTable, DerivedTable, VersionedTable, path_exists
 
 INGESTED = StructType(
@@ -67,11 +68,8 @@ def request_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 def report_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(schemas.REPORTS_TEXT)
-        .option("header", True)
+        .options(**REPORT_CSV)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -66,6 +66,16 @@ def test_clean_table_keeps_every_quarantine(spark, tmp_dir):
     assert sorted(r.report_id for r in incremental.CleanReportsTable(spark, f"{tmp_dir}/t").quarantine().collect()) == ["r2", "r3"]
 
 
+def test_stream_quarantines_the_text_that_a_batch_does(spark, tmp_dir):
+    with open(f"{tmp_dir}/odd.csv", "w") as out:
+        out.write('report_id,lat,lon,severity,damage_type,source,timestamp\n"",1,2,3,D40,s,t\n,1,2,3,,s,\nr,1,2,"", D40,s,""\nok,1,2,3,D40,s,t\n')
+    table = jobs.run_report_cleaning(spark, f"{tmp_dir}/*.csv", f"{tmp_dir}/table", f"{tmp_dir}/marks")
+    batch = cleaning.rejected_reports(files.read_reports_text_csv(spark, f"{tmp_dir}/odd.csv"))
+    got = table.quarantine().select(*batch.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, batch.collect()))
+    assert {r.report_id for r in got.collect()} == {"", None, "r"}
+
+
 def test_ingest_keeps_late_and_nearly_equal_rows(spark, tmp_dir):
     newest, late = datetime(2024, 9, 1), datetime(2024, 5, 1)
     rows = [request("a", "2024-05-01T00:00:00", newest), request("a", "2024-05-01T00:00:00", newest, address="2 Main St")]
