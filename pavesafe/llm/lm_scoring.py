@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ PROBES = 4
 STEP = 1.5
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(1)
+#: Bytes of a pair's hash that are sent to its shard.
+PAIR_BYTES = 5
 #: Tokens that a task gathers before it passes their counts on.
 _HELD = 1 << 21
 
@@ -99,6 +102,17 @@ def pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + token)
 
 
+def _packed(pairs: np.ndarray) -> bytes:
+    """The last 40 bits of each pair's hash, enough to tell apart the pairs of one shard."""
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // PAIR_BYTES, 8), np.uint8)
+    out[:, :PAIR_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, PAIR_BYTES)
+    return out.view("<u8").ravel()
+
+
 def _parts(docs: DataFrame, text: str) -> int:
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(LEAST_PARTS, math.ceil(size / PART_BYTES))
@@ -111,6 +125,11 @@ def _split(grams: np.ndarray, shards: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
 
 
+def _filled(rows):
+    """Only the rows of shards that get a word or a pair, so that rows grow in proportion to the texts."""
+    return rows.filter(pc.greater(pc.add(pc.binary_length(rows["word"]), pc.binary_length(rows["pair"])), 0))
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -138,12 +157,12 @@ def fit(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
 
     def counted(tokens: list[np.ndarray], pairs: list[np.ndarray]) -> pa.RecordBatch:
         out = {"shard": pa.array(range(shards), pa.int32())}
-        for name, grams in (("word", tokens), ("pair", pairs)):
+        for name, grams, pack in (("word", tokens, np.ndarray.tobytes), ("pair", pairs, _packed)):
             gram, n = np.unique(np.concatenate(grams), return_counts=True)
             places = _split(gram, shards)
-            out[name] = pa.array([gram[at].tobytes() for at in places], pa.binary())
+            out[name] = pa.array([pack(gram[at]) for at in places], pa.binary())
             out[f"{name}_n"] = pa.array([n[at].astype(np.int32).tobytes() for at in places], pa.binary())
-        return pa.RecordBatch.from_pydict(out)
+        return _filled(pa.RecordBatch.from_pydict(out))
 
     def count(batches):
         tokens, pairs = [], []
@@ -160,7 +179,7 @@ def fit(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
 
     def build(rows: pa.Table) -> pa.Table:
         word, n = _added(_joined(rows["word"], np.uint64), _joined(rows["word_n"], np.int32).astype(np.int64))
-        couple, together = _added(_joined(rows["pair"], np.uint64), _joined(rows["pair_n"], np.int32).astype(np.int64))
+        couple, together = _added(_unpacked(b"".join(rows["pair"].to_pylist())), _joined(rows["pair_n"], np.int32).astype(np.int64))
         grams = GramFilter.build(np.concatenate([word, couple]), _levels(np.concatenate([n, together])))
         values = [rows["shard"][0].as_py(), word.tobytes(), n.tobytes(), grams.bits.tobytes(), grams.levels, int(n.sum()), len(word), len(couple)]
         return pa.table([pa.array([v], t) for v, t in zip(values, [pa.int32(), *[pa.binary()] * 3, pa.int32(), *[pa.int64()] * 3])], names)
@@ -208,9 +227,10 @@ def score(docs: DataFrame, model: LanguageModel, shards: DataFrame, keep: list[s
     def ask(part: pa.Table) -> pa.Table:
         token, couple, _ = grams(part)
         chunk = part["_chunk"][0].as_py()
-        blobs = [pa.array([g[at].tobytes() for at in _split(g, model.shards)], pa.binary()) for g in (np.unique(token), np.unique(couple))]
+        sent = ((np.unique(token), np.ndarray.tobytes), (np.unique(couple), _packed))
+        blobs = [pa.array([pack(g[at]) for at in _split(g, model.shards)], pa.binary()) for g, pack in sent]
         numbers = [pa.array([x] * model.shards, pa.int32()) for x in (chunk, chunk % groups)]
-        return pa.table([*numbers, pa.array(range(model.shards), pa.int32()), *blobs], ["_chunk", "part", "shard", "word", "pair"])
+        return _filled(pa.table([*numbers, pa.array(range(model.shards), pa.int32()), *blobs], ["_chunk", "part", "shard", "word", "pair"]))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         held = [shard[c][0].as_py() if len(shard) else b"" for c in ("word", "n", "bits")]
@@ -218,7 +238,7 @@ def score(docs: DataFrame, model: LanguageModel, shards: DataFrame, keep: list[s
         filled = GramFilter(np.frombuffer(held[2], np.uint8), shard["levels"][0].as_py() if len(shard) else 0)
         counts, levels = [], []
         for word, couple in zip(asked["word"].to_pylist(), asked["pair"].to_pylist()):
-            word, couple = np.frombuffer(word, np.uint64), np.frombuffer(couple, np.uint64)
+            word, couple = np.frombuffer(word, np.uint64), _unpacked(couple)
             at = np.searchsorted(known, word)
             found = np.append(known, np.uint64(0))[at] == word
             counts.append(np.where(found, n[at], 0).tobytes())
