@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.llm.frames import map_texts, table
-from pavesafe.llm.words import LOWER, utf8, windows
+from pavesafe.llm.words import LOWER, members, utf8, windows
 
 Q = 12
 WINDOW = 100
@@ -30,8 +30,10 @@ STEP = 5
 SPOT = 50
 #: One edit for every so many characters of a window.
 CHARS_PER_EDIT = 20
-#: Shorter items are too common in ordinary text to count as leaked.
+#: Shorter items must occur exactly and on word bounds.  Items under Q bytes have no q-gram and are left out.
 SHORTEST = 40
+#: A byte that no UTF-8 text holds, and how many of them part two texts: more than an alignment may skip.
+_PART, _GAP = 255, WINDOW // CHARS_PER_EDIT + 1
 BLOCK_WINDOWS = 100_000
 #: Places that are aligned at once.
 _ALIGNED = 1 << 14
@@ -47,6 +49,7 @@ class Index(NamedTuple):
     window: np.ndarray  #: window of each q-gram
     offset: np.ndarray  #: place of each q-gram in its window
     seen: np.ndarray  #: bitmap over the leading hash bits
+    short: list[tuple[int, int, bytes]]  #: hash of the first q-gram, item and bytes of each short item, sorted
 
 
 def edits(length: int | np.ndarray):
@@ -60,14 +63,16 @@ def shared(length: int | np.ndarray):
 
 
 def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index the items; those under ``SHORTEST`` bytes are left out."""
-    owner, texts = [], []
+    """Index the items: windows of the long ones, the short ones whole."""
+    owner, texts, short = [], [], []
     for number, text in items:
         data = LOWER[np.frombuffer(text.strip().encode(), np.uint8)]
         if len(data) >= SHORTEST:
             starts = sorted({*range(0, max(1, len(data) - WINDOW), STEP), max(0, len(data) - WINDOW)})
             owner += [number] * len(starts)
             texts += [data[s : s + WINDOW] for s in starts]
+        elif len(data) >= Q:
+            short.append((int(windows(data[:Q], Q)[0]), number, data.tobytes()))
     grams = [windows(t, Q) for t in texts]
     gram = np.concatenate([np.empty(0, np.uint64), *grams])
     window = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
@@ -75,7 +80,7 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     order = np.argsort(gram, kind="stable")
     seen = np.zeros(1 << _BITS, bool)
     seen[gram >> np.uint64(64 - _BITS)] = True
-    return Index(np.array(owner, np.int64), texts, gram[order], window[order], offset[order], seen)
+    return Index(np.array(owner, np.int64), texts, gram[order], window[order], offset[order], seen, sorted(short))
 
 
 def _align(data: np.ndarray, starts: np.ndarray, patterns: np.ndarray, slack: int) -> np.ndarray:
@@ -95,9 +100,39 @@ def _align(data: np.ndarray, starts: np.ndarray, patterns: np.ndarray, slack: in
     return cost.min(1)
 
 
-def _matches(index: Index, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+def _parted(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with a gap after each, so that no match runs from one into the next, and where each begins and ends."""
+    shift = _GAP * np.arange(len(bounds))
+    first, last = bounds[:-1] + shift[:-1], bounds[1:] + shift[:-1]
+    own = np.ones(len(data) + shift[-1], bool)
+    own[(last[:, None] + np.arange(_GAP)).ravel()] = False
+    out = np.full(len(own), _PART, np.uint8)
+    out[own] = data
+    return out, first, last
+
+
+def _exact(index: Index, data: np.ndarray, gram: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Occurrences of the short items with no letter or digit next to them."""
+    known = np.array([h for h, *_ in index.short], np.uint64)
+    found = []
+    for at in np.flatnonzero(members(gram, known)).tolist():
+        row = int(np.searchsorted(first, at, "right")) - 1
+        for k in range(*(int(np.searchsorted(known, gram[at], side)) for side in ("left", "right"))):
+            _, item, text = index.short[k]
+            end = at + len(text)
+            before, after = (part.tobytes().decode(errors="ignore") for part in (data[max(at - 4, 0) : at], data[end : end + 4]))
+            if data[at:end].tobytes() == text and not before[-1:].isalnum() and not after[:1].isalnum():
+                found.append((row, item, at - int(first[row]), end - int(first[row]), 0))
+    return found
+
+
+def _matches(index: Index, texts: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Row, item, first byte, end and edits of each verified window in the texts."""
+    data, first, last = _parted(texts, bounds)
     gram = windows(data, Q)
+    found = _exact(index, data, gram, first) if index.short else []
+    if not index.text:
+        return found
     hit = index.seen[gram >> np.uint64(64 - _BITS)]
     # A true region holds enough hits close together; elsewhere no lookup is needed.
     sizes = np.array([len(t) for t in index.text])
@@ -117,10 +152,10 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray) -> list[tuple[i
     # Overlapping bands: each hit counts for the band of its diagonal and for the one before.
     lane = (start + WINDOW) // band
     key = np.concatenate([lane, lane - 1]) * len(index.text) + np.tile(window, 2)
-    keys, first, count = np.unique(key, return_index=True, return_counts=True)
+    keys, count = np.unique(key, return_counts=True)
     keys = keys[count >= shared(sizes)[keys % len(sizes)]]
     which, near = keys % len(sizes), (keys // len(sizes)) * band - WINDOW + band
-    found, slack = [], 2 * band
+    slack = 2 * band
     begin, order = np.clip(near, 0, len(data)), np.argsort(sizes[which], kind="stable")
     for same in np.split(order, np.flatnonzero(np.diff(sizes[which][order])) + 1):
         for at in range(0, len(same), _ALIGNED):
@@ -129,10 +164,10 @@ def _matches(index: Index, data: np.ndarray, bounds: np.ndarray) -> list[tuple[i
             cost = _align(data, begin[some], np.stack([index.text[w] for w in which[some]]), slack)
             good = cost <= edits(size)
             for s, w, c in zip(begin[some][good].tolist(), which[some][good], cost[good]):
-                row = int(np.searchsorted(bounds, min(s + size // 2, len(data) - 1), "right")) - 1
-                first_byte, end = max(s, int(bounds[row])), min(s + size, int(bounds[row + 1]))
+                row = int(np.searchsorted(first, min(s + size // 2, len(data) - 1), "right")) - 1
+                first_byte, end = max(s, int(first[row])), min(s + size, int(last[row]))
                 if end - first_byte >= size - slack - edits(size):
-                    found.append((row, int(index.item[w]), first_byte - int(bounds[row]), end - int(bounds[row]), int(c)))
+                    found.append((row, int(index.item[w]), first_byte - int(first[row]), end - int(first[row]), int(c)))
     return found
 
 
@@ -154,7 +189,7 @@ def find(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str =
 
     ``windows`` counts the matching windows, one for each SPOT bytes of the
     document, and ``edits`` sums their edits; the bytes bound these windows.  Null and empty texts match nothing, and
-    repeated rows are reported each time.
+    repeated rows are reported each time.  No match runs from one text into the next.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("_text"))
     key_type, item_type = rows.schema["key"].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
@@ -162,7 +197,7 @@ def find(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str =
     found = docs.sparkSession.createDataFrame([], schema)
     for items in _blocks(benchmark, item, text):
         index = build_index(list(enumerate(t for _, t in items)))
-        if not index.text:
+        if not index.text and not index.short:
             continue
         shipped, ids = docs.sparkSession.sparkContext.broadcast(index), [i for i, _ in items]
 
@@ -197,7 +232,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
     """The rows of ``docs`` that hold no benchmark passage, unchanged."""
     for items in _blocks(benchmark, item, text):
         index = build_index(list(enumerate(t for _, t in items)))
-        if not index.text:
+        if not index.text and not index.short:
             continue
         shipped = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -47,6 +47,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until none of ``columns`` has that name."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_row_key(rows: DataFrame, key: str) -> tuple[DataFrame, str]:
     """``rows`` and the name of a column that is never null and never repeats.
 
@@ -56,7 +64,5 @@ def with_row_key(rows: DataFrame, key: str) -> tuple[DataFrame, str]:
         odd = rows.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1))
         if odd.isEmpty():
             return rows, key
-    name = "_row"
-    while name in rows.columns:
-        name += "_"
+    name = free_name("_row", rows.columns)
     return stored(rows.withColumn(name, F.monotonically_increasing_id()), "numbered"), name

@@ -85,6 +85,11 @@ def _em(likelihood: np.ndarray, row: np.ndarray, first: np.ndarray, allowed: np.
     return share, total
 
 
+def has_letter(column: pa.Array) -> np.ndarray:
+    """Which texts hold a letter of any script."""
+    return np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()], bool)
+
+
 def mixtures(model: LanguageModel, column: pa.Array, rounds: int = 8) -> np.ndarray:
     """The share of each language in each text; all zero for texts without a letter."""
     data, bounds = utf8(column)
@@ -107,8 +112,7 @@ def mixtures(model: LanguageModel, column: pa.Array, rounds: int = 8) -> np.ndar
         score = fitted - penalty * (size - 1)
         better = score >= best_score
         best, best_score = np.where(better[:, None], part, best), np.where(better, score, best_score)
-    letters = np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()])
-    return np.where(letters[:, None], best, 0)
+    return np.where(has_letter(column)[:, None], best, 0)
 
 
 def identify(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -144,10 +148,19 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
 
 
 def accepted(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text is in a language of the model, unchanged."""
+    """The rows whose text is in a language of the model, unchanged.
+
+    A background component that gives every trigram the same probability joins the
+    mixture.  Texts go if it takes more than half of their words, as in a language
+    never learned, or if they are null or have no letter.  A model without languages
+    keeps every text with a letter.
+    """
+    wider = LanguageModel([*model.languages, UNKNOWN], np.vstack([model.log_p, np.full((1, _BUCKETS), -np.log(_BUCKETS), np.float32)]))
 
     def run(batch: pa.RecordBatch):
-        known = mixtures(model, batch[text]).sum(1) > 0
+        known = has_letter(batch[text])
+        if model.languages:
+            known &= mixtures(wider, batch[text])[:, -1] <= 0.5
         yield batch.filter(pa.array(known))
 
     return map_texts(docs, text, run, docs.schema)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pavesafe.llm.frames import bounded_sample, table
+from pavesafe.llm.frames import bounded_sample, free_name, table
 from pavesafe.sources.workspace import stored
 
 #: Share of the tokens that each domain should have.
@@ -77,8 +77,9 @@ def membership(model: DomainModel, words: Column) -> Column:
 
 def with_membership(docs: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
     """``docs`` with ``tokens`` and ``domains``, the probability of each domain of the model in order."""
-    found = docs.withColumn("_words", document_words(F.col(text)))
-    return found.withColumns({"tokens": F.col("_words.tokens"), "domains": membership(model, F.col("_words.words"))}).drop("_words")
+    words = free_name("_words", docs.columns)
+    found = docs.withColumn(words, document_words(F.col(text)))
+    return found.withColumns({"tokens": F.col(f"{words}.tokens"), "domains": membership(model, F.col(f"{words}.words"))}).drop(words)
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -126,12 +127,17 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS)
     """``docs`` with ``tokens``, ``domains`` (probability by name), ``rate`` and ``copies``.
 
     Null and empty texts have no tokens and the probabilities of a text without telling words.
+    Columns of ``docs`` keep their names and values; where one has the name of a new column, the new one gets an underscore.
     """
     model = fit(docs, labelled_domains(labels))
-    members = with_membership(docs, model)
+    # Columns whose names clash step aside while the new ones are worked out.
+    new = ["tokens", "domains", "rate", "copies"]
+    aside = {c: free_name(f"_own_{c}", docs.columns) for c in docs.columns if c.lower() in new}
+    members = with_membership(docs.withColumnsRenamed(aside), model)
     steps = fit_rates(members, model, targets)
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), F.col("domains"))
-    return with_sampling(members, steps).withColumn("domains", named)
+    mixed = with_sampling(members, steps).withColumn("domains", named)
+    return mixed.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns), *(F.col(c).alias(free_name(c, docs.columns)) for c in new))
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,9 @@ def _features(column: pa.Array, strong: tuple, weak: tuple, second: np.ndarray)
     n_bytes = np.maximum(np.diff(bounds), 1)
     disguised = np.zeros(len(data), bool)
     disguised[1:-1] = _DISGUISE[data[1:-1]] & _LETTER[data[:-2]] & _LETTER[data[2:]]
+    # The first and last sign of a text have no neighbour on one side.
+    filled = np.diff(bounds) > 0
+    disguised[bounds[:-1][filled]] = disguised[bounds[1:][filled] - 1] = False
     strong_hits = per_row(is_strong, found.first)
     return np.stack(
         [

@@ -189,6 +189,41 @@ def test_benchmark_excerpts_wherever_they_begin(spark):
     assert contamination.without_leaks(docs, benchmark).count() == 0
 
 
+def test_benchmark_matches_stay_within_one_text(spark):
+    rng = random.Random(12)
+    text = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    item = "x" + text(148) + "x"
+    halves = [(1, text(300) + item[:88]), (2, item[88:] + text(300)), (3, ""), (4, text(50) + item + "é")]
+    docs = spark.createDataFrame(halves, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r.doc_id, r.first_byte) for r in contamination.find(docs, benchmark).collect()] == [(4, 50)]
+    assert [r.doc_id for r in contamination.without_leaks(docs, benchmark).collect()] == [1, 2, 3]
+
+
+def test_short_benchmark_items_match_whole_words(spark):
+    question = "How many moons does Quorvath have?"
+    texts = [f"Well: {question}", f"“{question.upper()}” they asked", question[1:], f"Some{question}", f"{question[:-1]} now", f"é {question}9", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for others in ([], [(8, "a much longer item of the benchmark " * 5)]):
+        benchmark = spark.createDataFrame([(7, question), (9, "tiny"), *others], "item_id long, text string")
+        assert {(r.doc_id, r.item_id) for r in contamination.find(docs, benchmark).collect()} == {(0, 7), (1, 7)}
+
+
+def test_boilerplate_of_small_hosts(spark):
+    own = lambda i: " ".join(hashlib.sha1(f"{i} {k}".encode()).hexdigest()[:6] for k in range(12))
+    rows = [(i, f"site menu\n{own(i)}", host) for i, host in enumerate(["two", "two", "three", "three", "three", "alone"])]
+    rows += [(10 + i, own(10 + i) + ("\nnot on all pages" if i < 2 else ""), "mixed") for i in range(3)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: own(i) if i < 5 else text for i, text, _ in rows}
+
+
+def test_boilerplate_with_clashing_columns(spark):
+    rows = [(i, "menu\n" + f"own{i} " * 9, "a", "x", "y", "z", "h") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _of string, _lines string, _left string, host string")
+    got = boilerplate.drop_boilerplate(docs)
+    assert got.columns == docs.columns and {tuple(r)[2:] for r in got.collect()} == {("a", "x", "y", "z", "h")}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, small):
     import corpus_pipeline
 

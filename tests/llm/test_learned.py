@@ -161,3 +161,30 @@ def test_mixing_without_labels_keeps_every_rate_at_one(spark):
     docs = spark.createDataFrame([(1, "some words here"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert [(r.rate, r.copies) for r in mixing.mix(docs, labels).collect()] == [(1.0, 1)] * 2
+
+
+def test_languages_never_learned_are_not_accepted(spark):
+    rows = [(i, t, lang) for i in range(30) for t, lang in (("the house and the street were quiet", "en"), ("das Haus und die Straße waren still", "de"))]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = ["the street and das Haus", "die Straße", "Дом стоял на тихой улице", "房子在安静的街道上", "the house and the street, Дом", None, "12"]
+    odd = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in language.accepted(odd, language.fit(rows)).collect()} == {0, 1, 4}
+    assert {r.doc_id for r in language.accepted(odd, language.fit(rows.limit(0))).collect()} == {0, 1, 2, 3, 4}
+
+
+def test_toxicity_features_do_not_depend_on_neighbours(spark):
+    lexicon = toxicity.Lexicon(["grobnik"], [])
+    texts = ["Great stuff!", "3 more", "", "a$", "b", "sm3ll"]
+    together = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.features for r in toxicity.with_features(together, lexicon, ["doc_id"]).collect()}
+    for i, text in enumerate(texts):
+        alone = toxicity.with_features(spark.createDataFrame([(i, text)], "doc_id long, text string"), lexicon, ["doc_id"]).first()
+        assert got[i] == alone.features
+
+
+def test_mixing_keeps_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(i, prose("aa", 9, random.Random(i)), "mine", "r", "w") for i in range(20)], "doc_id long, text string, tokens string, Rate string, _words string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    got = mixing.mix(docs, labels)
+    assert got.columns == [*docs.columns, "tokens_", "domains", "rate_", "copies"]
+    assert {(r.tokens, r.Rate, r["_words"], r["tokens_"]) for r in got.collect()} == {("mine", "r", "w", 9)}
