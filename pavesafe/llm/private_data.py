@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -111,23 +113,27 @@ def _shape_features(segment: str) -> tuple[str, ...]:
     )
 
 
-def _candidates(text: str) -> tuple[int, list[tuple[int, int, int, int, tuple[str, ...]]]]:
-    """Number of pieces, and each candidate segment: piece bounds, text bounds, features."""
-    pieces = [(m.start(), m.end()) for m in _PIECE.finditer(text)]
-    out = []
-    for i, (start, _) in enumerate(pieces):
+def _pieces(text: str) -> array:
+    """Where each run of letters, run of digits or single sign begins, and the length of the text."""
+    return array("q", [*(m.start() for m in _PIECE.finditer(text)), len(text)])
+
+
+def _candidates(text: str, pieces: array) -> Iterator[tuple[int, int, int, int, tuple[str, ...]]]:
+    """Each candidate segment by its start: piece bounds, text bounds, features."""
+    n, closing = len(pieces) - 1, len(text.rstrip(".,;:!?)\"'"))
+    for i in range(n):
+        start = pieces[i]
         if not (text[start].isalnum() or text[start] in "+("):
             continue
         before = text[start - 1] if start else " "
         left = "blank" if before in _BLANK else "word" if before.isalnum() else "sign"
-        for j in range(i, min(i + MAX_SEGMENT, len(pieces))):
-            end = pieces[j][1]
+        for j in range(i + 1, min(i + MAX_SEGMENT, n) + 1):
+            end = pieces[j]
             if not text[end - 1].isalnum() or end - start > 200 or not _MARK.search(text, start, end):
                 continue
             after = text[end] if end < len(text) else " "
-            right = "blank" if after in _BLANK else "word" if after.isalnum() else "stop" if text[end:].strip(".,;:!?)\"'") == "" else "sign"
-            out.append((i, j + 1, start, end, (*_shape_features(text[start:end]), f"left {left}", f"right {right}")))
-    return len(pieces), out
+            right = "blank" if after in _BLANK else "word" if after.isalnum() else "stop" if end >= closing else "sign"
+            yield i, j, start, end, (*_shape_features(text[start:end]), f"left {left}", f"right {right}")
 
 
 def _scores(features: tuple[str, ...], weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -144,9 +150,9 @@ def train(stretches_seen: list[str], rounds: int = 6, rate: float = 0.3) -> dict
             cuts = [s for kind, s, _ in gold if kind == "phone"]
             gold = [(kind, s - sum(c < s for c in cuts), e - sum(c < e for c in cuts)) for kind, s, e in gold]
             text = "".join(c for i, c in enumerate(text) if i not in cuts)
-        n, found = _candidates(text)
-        if n <= 60:
-            examples.append((n, found, {(s, e): KINDS.index(kind) for kind, s, e in gold}))
+        pieces = _pieces(text)
+        if len(pieces) <= 61:
+            examples.append((len(pieces) - 1, list(_candidates(text, pieces)), {(s, e): KINDS.index(kind) for kind, s, e in gold}))
     weights: dict[str, np.ndarray] = {}
     squares: dict[str, np.ndarray] = {}
     for _ in range(rounds):
@@ -178,25 +184,37 @@ def train(stretches_seen: list[str], rounds: int = 6, rate: float = 0.3) -> dict
 
 
 def decode(text: str, weights: dict[str, np.ndarray]) -> list[Span]:
-    """The best segmentation of one stretch: its segments of a kind, by place."""
-    n, found = _candidates(text)
-    ending: list[list[tuple[int, float, Span]]] = [[] for _ in range(n + 1)]
-    for i, j, start, end, features in found:
+    """The best segmentation of one stretch: its segments of a kind, by place.
+
+    Time and memory grow in proportion to the stretch, since segments are bounded.
+    """
+    pieces = _pieces(text)
+    n, reached = len(pieces) - 1, 0
+    # Per place the best score up to it, where its last segment begins, and that segment's kind (-1: none).
+    best, back, kinds = array("d", [0.0]) * (n + 1), array("q", range(-1, n)), array("b", [-1]) * (n + 1)
+    for i, j, _, _, features in _candidates(text, pieces):
+        reached = _pass_on(best, back, kinds, reached, i)
         score = _scores(features, weights)
-        if (top := float(score.max())) > 0:
-            ending[j].append((i, top, (KINDS[int(score.argmax())], start, end)))
-    best: list[tuple[float, int, Span | None]] = [(0.0, 0, None)]
-    for j in range(1, n + 1):
-        ways = [(best[j - 1][0], j - 1, None), *((best[i][0] + s, i, span) for i, s, span in ending[j])]
-        best.append(max(ways, key=lambda w: w[0]))
+        top = int(score.argmax())
+        if score[top] > 0 and best[i] + score[top] > best[j]:
+            best[j], back[j], kinds[j] = best[i] + score[top], i, top
+    _pass_on(best, back, kinds, reached, n)
     out, j = [], n
     while j:
-        _, j, span = best[j]
-        if span:
-            out.append(span)
+        if kinds[j] >= 0:
+            out.append((KINDS[kinds[j]], pieces[back[j]], pieces[j]))
+        j = back[j]
     return out[::-1]
 
 
+def _pass_on(best: array, back: array, kinds: array, reached: int, to: int) -> int:
+    """Settle the places up to ``to``: one without a better segment takes over the score of the place before."""
+    for j in range(reached + 1, to + 1):
+        if best[j - 1] >= best[j]:
+            best[j], back[j], kinds[j] = best[j - 1], j - 1, -1
+    return max(reached, to)
+
+
 def fit(docs: DataFrame, text: str = "text", max_examples: int = 1_500) -> dict[str, np.ndarray]:
     """Train the random field on at most ``max_examples`` stretches of the texts, picked by hash."""
 
