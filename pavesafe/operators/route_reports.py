@@ -146,6 +146,27 @@ def route_hotspot_exposure(routes: DataFrame, steps: DataFrame, hot_edges: DataF
     return _filled(routes, per_route, PAIR, ["trip_id", "profile"])
 
 
+def hotspot_repair_gain(hot: DataFrame, hot_edges: DataFrame, snapped: DataFrame, steps: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Per hotspot cell: trips whose shortest route drives over it, their steps and
+    metres there, and the danger these steps lose if the cell falls back to the base
+    danger.  Hotspots off all routes get zeros.
+
+    Steps are summed per pair of ends and then counted for each trip that asks for it.
+    """
+    ends, cell = PAIR[1:], ["lat_idx", "lon_idx"]
+    on_hot = steps.where(F.col("profile") == F.lit("shortest")).join(
+        hot_edges.select(F.col("edge_u").alias("from_node"), F.col("edge_v").alias("to_node"), "edge_key", *cell), ["from_node", "to_node", "edge_key"]
+    )
+    per_pair = on_hot.groupBy(*ends, *cell).agg(F.count(F.lit(1)).alias("steps"), F.sum("length_m").alias("metres"))
+    asked = snapped.groupBy(*ends).agg(F.count(F.lit(1)).alias("trips"))
+    per_cell = per_pair.join(asked, ends).groupBy(*cell).agg(
+        F.sum("trips").alias("trip_count"), F.sum(F.col("trips") * F.col("steps")).alias("step_count"), F.sum(F.col("trips") * F.col("metres")).alias("driven_m")
+    )
+    joined = hot.select(*cell, "cell_danger_score").join(per_cell, cell, "left").na.fill(0, ["trip_count", "step_count", "driven_m"])
+    spared = F.col("step_count") * (F.col("cell_danger_score") - F.lit(config.base_danger))
+    return joined.select(*cell, "trip_count", "step_count", "driven_m", spared.alias("danger_spared"))
+
+
 def fleet_route_summary(comparison: DataFrame) -> DataFrame:
     """One row over all trips: reachability, mean gains and costs, totals."""
     counted = F.col("reachable") & (F.col("s_edges") >= 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, hotspots, reporting
+from pavesafe.operators import cleaning, episodes, hotspots, reporting
 from pavesafe.sources.files import landed_reports, read_parquet_table
 
 
@@ -34,6 +34,11 @@ def dedup_groups(spark: SparkSession, folder: str, config: HazardConfig = DEFAUL
     return cleaning.dedup_groups(landed_reports(spark, folder), config)
 
 
+def damage_episodes(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Separate damages over time: reports at one place that follow closely count as one."""
+    return episodes.damage_episodes(valid_reports(spark, folder, config), config=config)
+
+
 def report_source_mix(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     return cleaning.report_source_mix(landed_reports(spark, folder), config)
 
@@ -328,6 +333,22 @@ SELECT CAST(date_trunc('month', ts) AS DATE) AS month, COUNT(*) AS report_count,
 FROM timed WHERE ts IS NOT NULL GROUP BY 1
 """
 
+# Reports at one near-duplicate cell with gaps of at most 720 hours.
+DAMAGE_EPISODES_SQL = "WITH " + PARSED_REPORTS_SQL + """,
+timed AS (
+  SELECT CAST(floor(lat / 5e-5) AS BIGINT) AS lat_idx5, CAST(floor(lon / 5e-5) AS BIGINT) AS lon_idx5, report_id, severity,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?')
+              THEN TRY_CAST("timestamp" AS TIMESTAMP) END AS ts
+  FROM valid),
+marked AS (
+  SELECT *, COALESCE(ts > lag(ts) OVER (PARTITION BY lat_idx5, lon_idx5 ORDER BY ts) + INTERVAL 720 HOURS, TRUE) AS begins
+  FROM timed WHERE ts IS NOT NULL),
+numbered AS (
+  SELECT *, SUM(begins::INTEGER) OVER (PARTITION BY lat_idx5, lon_idx5 ORDER BY ts) AS episode FROM marked)
+SELECT lat_idx5, lon_idx5, MIN(ts) AS started_at, MAX(ts) AS ended_at, COUNT(DISTINCT report_id) AS report_count, MAX(severity) AS max_severity
+FROM numbered GROUP BY lat_idx5, lon_idx5, episode
+"""
+
 # Hotspots per calendar year of report time: dedup, cell counts and the count
 # scale are all taken within one year.
 HOTSPOTS_BY_YEAR_SQL = "WITH " + PARSED_REPORTS_SQL + """,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, recurrence, reporting
+from pavesafe.operators import cleaning, episodes, recurrence, reporting
 from pavesafe.operators import requests as req
 from pavesafe.sources.files import landed_requests
 
@@ -52,6 +52,11 @@ def repair_recurrence(spark: SparkSession, folder: str, config: HazardConfig = D
     return recurrence.repair_recurrence(current_requests(spark, folder), config)
 
 
+def repair_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long requests stay open, per year of creation."""
+    return episodes.repair_survival(current_requests(spark, folder))
+
+
 def request_reports_clean(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     """Normalised requests through the report cleaning rules, dedup and typing."""
     return cleaning.clean_reports(normalize_requests(spark, folder, config), config)

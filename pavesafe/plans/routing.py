@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import nearest, route_reports, routing
+from pavesafe.operators import nearest, network, route_reports, routing
 from pavesafe.plans.network import edge_danger_scoring, hotspot_edges, road_network
+from pavesafe.plans.reports import hotspot_scoring
 from pavesafe.sources.files import read_trips, table_path
 from pavesafe.sources.workspace import stored
 
@@ -101,6 +102,14 @@ def route_hotspot_exposure(spark: SparkSession, folder: str, config: HazardConfi
     return route_reports.route_hotspot_exposure(r.routes, r.steps, hotspot_edges(spark, folder, config))
 
 
+def hotspot_repair_gain(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Which hotspots to repair first: the trips over each and the danger its repair spares them."""
+    r = routed_trips(spark, folder, config)
+    hot = stored(hotspot_scoring(spark, folder, config), "hotspots")
+    on_hot = network.hotspot_edges(*reversed(road_network(spark, folder)), hot, config)
+    return route_reports.hotspot_repair_gain(hot, on_hot, r.snapped, r.steps, config)
+
+
 def fleet_route_summary(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     return route_reports.fleet_route_summary(routed_trips(spark, folder, config).comparison)
 
