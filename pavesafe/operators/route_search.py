@@ -209,14 +209,20 @@ def best_routes(graph: DataFrame, nodes: DataFrame, wanted: DataFrame, region_bi
     """
     regions = node_regions(nodes, region_bits)
     shortcuts = stored(region_shortcuts(regional_arcs(graph, regions)), "region-shortcuts")
-    regions = regions.drop("place")
+    return whole_paths(settled_marks(shortcuts, regions, wanted), shortcuts)
+
+
+def settled_marks(shortcuts: DataFrame, regions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The best arrivals of every wanted search at its destinations and wherever a
+    route enters a region.  Arrivals are final up to the cost of the dearest destination."""
     with_origin = F.max(~F.col("goal")).over(Window.partitionBy("profile_id", "origin", "region"))
-    marks = stored(first_marks(wanted.distinct(), regions).withColumn("active", with_origin), "route-marks")
+    first = first_marks(wanted.distinct(), regions.drop("place"))
+    marks = stored(first.withColumn("active", with_origin), "route-marks")
     age = 0
     while not (active := marks.where("active")).isEmpty():
         age -= 1
         marks = stored(merge_marks(marks.drop("active"), search_marks(active, shortcuts, age, True)), "route-marks")
-    return whole_paths(marks, shortcuts)
+    return marks
 
 
 def whole_paths(marks: DataFrame, shortcuts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import nearest, network, route_reports, routing
+from pavesafe.operators import detours, nearest, network, route_reports, routing
 from pavesafe.plans.network import edge_danger_scoring, hotspot_edges, road_network
 from pavesafe.plans.reports import hotspot_scoring
 from pavesafe.sources.files import read_trips, table_path
@@ -110,6 +110,16 @@ def hotspot_repair_gain(spark: SparkSession, folder: str, config: HazardConfig =
     return route_reports.hotspot_repair_gain(hot, on_hot, r.snapped, r.steps, config)
 
 
+def route_alternatives(
+    spark: SparkSession, folder: str, config: HazardConfig = DEFAULT, budgets: tuple[int, ...] = detours.BUDGETS
+) -> DataFrame:
+    """Per trip the safest route within each cap on extra distance, for choosing a detour budget."""
+    nodes, _ = road_network(spark, folder)
+    scored = stored(edge_danger_scoring(spark, folder, config), "scored-edges")
+    snapped = stored(nearest.snap_trips(read_trips(spark, table_path(folder, "trips")), nodes, config), "snapped-trips")
+    return detours.trip_alternatives(snapped, scored, nodes, budgets)
+
+
 def fleet_route_summary(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     return route_reports.fleet_route_summary(routed_trips(spark, folder, config).comparison)
 

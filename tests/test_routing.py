@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pavesafe import schemas
-from pavesafe.operators import nearest, network, regions, route_reports, route_search, routing, shortcuts
+from pavesafe.operators import detours, nearest, network, regions, route_reports, route_search, routing, shortcuts
 from pavesafe.operators.components import strongly_connected_components
 
 
@@ -73,6 +73,48 @@ def test_search_matches_brute_force_in_one_region_and_in_many(spark, bits, seeds
     assert not got
 
 
+def _every_route(arcs, origin, dest):
+    """(danger, length, edges, nodes backwards) of every route that passes no node twice."""
+    stack = [(0, 0, 0, [origin])]
+    while stack:
+        danger, length, hops, back = stack.pop()
+        if back[0] == dest:
+            yield danger, length, hops, back
+            continue
+        for v, more_length, more_danger in arcs.get(back[0], ()):
+            if v not in back:
+                stack.append((danger + more_danger, length + more_length, hops + 1, [v, *back]))
+
+
+@pytest.mark.parametrize("bits, seeds", [(13, (0, 1)), (2, (2, 5))])
+def test_safest_routes_within_caps_match_all_routes(spark, bits, seeds):
+    """One region and many, with free edges, ties and pairs without a route."""
+    n = 10
+    nodes = spark.createDataFrame([(100 * s + i, 12.0 * s + i * 7 % 5, float(i * 3 % 11)) for s in seeds for i in range(n)], schemas.NODES)
+    rows = [(u, v, k, 0.0 if k % 9 == 0 else length, danger) for s in seeds for u, v, k, length, danger in _random_graph(s, n, 34)]
+    lightest = {}
+    for u, v, k, length, danger in rows:
+        if u != v:
+            lightest[u, v] = min(lightest.get((u, v), (length, k, danger)), (length, k, danger))
+    arcs = {}
+    for (u, v), (length, _, danger) in lightest.items():
+        arcs.setdefault(u, []).append((v, round(length * 1000), round(danger * 1e9)))
+    trips = [(100 * s + o, 100 * s + d) for s in seeds for o in range(n) for d in range(n)]
+    trips += [(trips[0][0], None), (None, None), trips[5]]
+    snapped = spark.createDataFrame([(i, *t) for i, t in enumerate(trips)], "trip_id long, origin_node long, dest_node long")
+    got = {(r.trip_id, r.budget_pct): r[2:] for r in detours.trip_alternatives(snapped, _edges_df(spark, rows), nodes, region_bits=bits).collect()}
+    assert len(got) == 4 * len(trips)
+    differing = 0
+    for i, (o, d) in enumerate(trips):
+        routes = list(_every_route(arcs, o, d)) if o is not None and d is not None else []
+        for budget in (0, 10, 25, 50):
+            allowed = [r for r in routes if r[1] * 100 <= (100 + budget) * min(x[1] for x in routes)]
+            danger, length, _, back = min(allowed, default=(0, 0, 0, []))
+            assert got[i, budget] == (bool(allowed), back[::-1], length / 1000, danger / 1e9), (o, d, budget)
+        differing += got[i, 0] != got[i, 50]
+    assert differing > 10
+
+
 def test_regions_hold_every_node_once_and_no_more_than_their_size(spark):
     rows = [(i, 46.7 if i % 2 else i / 10, -71.3) for i in range(100)] + [(100, None, None), (7, 1.0, 1.0)]
     got = regions.node_regions(spark.createDataFrame(rows, schemas.NODES), 3).collect()
