@@ -2,12 +2,12 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers in their plain written form.  The random field then looks at every
-stretch of text that holds a digit or an at sign, scores whole candidate
-segments by their shape, and picks boundaries and kinds jointly by dynamic
-programming over segments of bounded length.  It learns from what the patterns
-find, with telling signs (a leading plus) removed from some examples, so that it
-also recognises less plainly written items.  Its segments are added where they
-do not overlap a pattern match.
+stretch of text that holds a digit, an at sign or a sign written out, as in
+``name at host dot com``.  It scores whole candidate segments by their shape and
+picks boundaries and kinds jointly by dynamic programming over segments of
+bounded length.  It learns from what the patterns find, left as it is and written
+in the ways by which people hide such items from patterns, and from prose with the
+same words in it.  Its segments are added where they do not overlap a pattern match.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +32,33 @@ MAX_SEGMENT = 14
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = np.isin(np.arange(256), np.frombuffer(b"0123456789@", np.uint8))
 _MARK = re.compile(r"[0-9@]")
-_PIECE = re.compile(r"[^\W\d_]+|[0-9]+|.", re.DOTALL)
 _BLANK = " \t\n\v\f\r"
 
+# Signs written out: in brackets, or as words or signs between blanks.
+_BRACKETED = r" ?[\[({<](?i:at|dot|[@.])[\])}>] ?"
+_WORDED = r" (?i:at|dot|[@.]) "
+_JOINT = re.compile(f"{_BRACKETED}|{_WORDED}")
+_PIECE = re.compile(rf"{_BRACKETED}|{_WORDED}|[^\W\d_]+|[0-9]+|.", re.DOTALL)
+# Where to look for them: "at" between blanks is too common, and so is a full stop unless digits surround it.
+_HINT = r"[\[({<](?i:at|dot|[@.])[\])}>]| (?i:dot|@) |[0-9] \. [0-9]"
+_HINTED = re.compile(_HINT)
+_TELLING = re.compile(r"[0-9@]| (?i:at) |[\[({<](?i:at)[\])}>]")
+_NEAR = re.compile(r"\s?\S*(?:\s\S+){0,4}")
+REACH = 80  # characters looked at on each side of a sign written out
+
+# Ways to write the at sign and the dots of an address, the dots of an IP address, and the gaps of a card number.
+HIDDEN_SIGNS = [(" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", " . "), ("(at)", "."), (" [at] ", ".")]
+HIDDEN_DOTS = ["[.]", " . ", "(.)", " dot ", "[dot]"]
+CARD_GAPS = [".", "/", "  ", "_"]
+PLUS_SIGNS = ["", "00"]
+WAYS = {"email": len(HIDDEN_SIGNS), "ip": len(HIDDEN_DOTS), "card": len(CARD_GAPS), "phone": len(PLUS_SIGNS)}
+
 Span = tuple[str, int, int]
 
 
@@ -76,7 +96,25 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Runs of neighbouring blank-separated tokens that each hold a digit or an at sign."""
+    """Runs of neighbouring blank-separated tokens that each hold a digit or an at sign,
+    and up to five tokens on each side of a sign written out."""
+    out = _marked(text)
+    near = []
+    for m in _HINTED.finditer(text):
+        left = _NEAR.match(text[max(0, m.start() - REACH) : m.start()][::-1]).end()
+        near.append((m.start() - left, m.end() + _NEAR.match(text[m.end() : m.end() + REACH]).end()))
+    if not near:
+        return out
+    joined: list[tuple[int, int]] = []
+    for s, e in sorted(out + near):
+        if joined and s <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(e, joined[-1][1]))
+        else:
+            joined.append((s, e))
+    return joined
+
+
+def _marked(text: str) -> list[tuple[int, int]]:
     out: list[list[int]] = []
     match = _MARK.search(text)
     while match:
@@ -86,7 +124,7 @@ def stretches(text: str) -> list[tuple[int, int]]:
             start -= 1
         while end < len(text) and text[end] not in _BLANK:
             end += 1
-        if out and start - out[-1][1] <= 1:
+        if out and start - out[-1][1] <= 2:
             out[-1][1] = end
         else:
             out.append([start, end])
@@ -97,6 +135,9 @@ def stretches(text: str) -> list[tuple[int, int]]:
 @lru_cache(200_000)
 def _shape_features(segment: str) -> tuple[str, ...]:
     """What the random field sees of one whole segment."""
+    joints = _JOINT.findall(segment)
+    written = "sign" if not joints else "bracket" if any(c in "[({<" for j in joints for c in j) else "word"
+    segment = _JOINT.sub(lambda m: "@" if m.group().strip(" [](){}<>").lower() in ("at", "@") else ".", segment)
     digits = _digits(segment)
     shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", segment))
     signs = "".join(sorted(set(re.sub(r"[a9 ]", "", shape))))
@@ -109,7 +150,10 @@ def _shape_features(segment: str) -> tuple[str, ...]:
         f"digits {min(len(digits), 20)} {'a' in shape}",
         f"card {13 <= len(digits) <= 19 and luhn(digits)} {'a' in shape}",
         f"octets {octets}",
-        f"at {segment.count('@')} {'.' in segment.rpartition('@')[2]}",
+        f"at {segment.count('@')} {'.' in segment.rpartition('@')[2]} {written}",
+        f"address {_ADDRESS.fullmatch(segment) is not None} {written}",
+        f"number {'a' in shape or '@' in segment} {(len(digits) > 8) + (len(digits) > 12) + (len(digits) > 15)} {len(set(signs) - {' '}) > 1}",
+        f"end {segment.rpartition('.')[2].lower() if '@' in segment else ''}",
     )
 
 
@@ -129,7 +173,7 @@ def _candidates(text: str, pieces: array) -> Iterator[tuple[int, int, int, int,
         left = "blank" if before in _BLANK else "word" if before.isalnum() else "sign"
         for j in range(i + 1, min(i + MAX_SEGMENT, n) + 1):
             end = pieces[j]
-            if not text[end - 1].isalnum() or end - start > 200 or not _MARK.search(text, start, end):
+            if not text[end - 1].isalnum() or end - start > 200 or not _TELLING.search(text, start, end):
                 continue
             after = text[end] if end < len(text) else " "
             right = "blank" if after in _BLANK else "word" if after.isalnum() else "stop" if end >= closing else "sign"
@@ -141,46 +185,87 @@ def _scores(features: tuple[str, ...], weights: dict[str, np.ndarray]) -> np.nda
     return np.sum(found, axis=0) if found else np.full(len(KINDS), -5.0)
 
 
-def train(stretches_seen: list[str], rounds: int = 6, rate: float = 0.3) -> dict[str, np.ndarray]:
-    """Weights per feature and kind that maximise the likelihood of the pattern matches as segmentation."""
+def hidden(kind: str, item: str, way: int) -> str:
+    """``item`` written so that its pattern no longer finds it, in one of several ways."""
+    if kind == "email":
+        name, _, host = item.partition("@")
+        at, dot = HIDDEN_SIGNS[way % len(HIDDEN_SIGNS)]
+        return name + at + host.replace(".", dot)
+    if kind == "ip":
+        return item.replace(".", HIDDEN_DOTS[way % len(HIDDEN_DOTS)])
+    if kind == "phone":
+        return PLUS_SIGNS[way % len(PLUS_SIGNS)] + item[1:]
+    digits = _digits(item)
+    return CARD_GAPS[way % len(CARD_GAPS)].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+
+
+def _examples(seen: list[str]) -> Iterator[tuple[str, dict[tuple[int, int], int]]]:
+    """Texts with the places and kinds of their items: as they are, with the items hidden in
+    every way, with short numbers in their place, and prose with the same words."""
+    for text in seen:
+        found = sorted(pattern_spans(text), key=lambda s: s[1:])
+        gold = [s for i, s in enumerate(found) if not i or s[1] >= found[i - 1][2]]
+        yield text, {(s, e): KINDS.index(kind) for kind, s, e in gold}
+        for way in range(max((WAYS[kind] for kind, *_ in gold), default=0)):
+            parts, places, at = "", {}, 0
+            for kind, s, e in gold:
+                parts += text[at:s]
+                item = hidden(kind, text[s:e], way)
+                places[len(parts), len(parts) + len(item)] = KINDS.index(kind)
+                parts, at = parts + item, e
+            yield parts + text[at:], places
+        for size in (1, 2, 4) if gold else ():
+            parts, at = "", 0
+            for _, s, e in gold:
+                parts, at = parts + text[at:s] + _digits(text[s:e])[:size], e
+            yield parts + text[at:], {}
+        words = [w for w in text.split() if w.isalpha()]
+        for first, second, third in zip(words, words[1:], words[2:]):
+            yield f"{first} at {second} dot {third}", {}
+
+
+def _logsum(ways: list[float]) -> float:
+    top = max(ways)
+    return top + math.log(sum(math.exp(w - top) for w in ways))
+
+
+def train(seen: list[str], rounds: int = 6, rate: float = 0.3) -> dict[str, np.ndarray]:
+    """Weights per feature and kind that maximise the likelihood of the known items as segmentation."""
+    number: dict[str, int] = {}
     examples = []
-    for k, text in enumerate(stretches_seen):
-        gold = sorted(pattern_spans(text), key=lambda s: s[1])
-        if k % 2 and any(kind == "phone" for kind, *_ in gold):
-            cuts = [s for kind, s, _ in gold if kind == "phone"]
-            gold = [(kind, s - sum(c < s for c in cuts), e - sum(c < e for c in cuts)) for kind, s, e in gold]
-            text = "".join(c for i, c in enumerate(text) if i not in cuts)
+    for text, gold in _examples(seen):
         pieces = _pieces(text)
-        if len(pieces) <= 61:
-            examples.append((len(pieces) - 1, list(_candidates(text, pieces)), {(s, e): KINDS.index(kind) for kind, s, e in gold}))
-    weights: dict[str, np.ndarray] = {}
-    squares: dict[str, np.ndarray] = {}
+        found = list(_candidates(text, pieces)) if len(pieces) <= 61 else []
+        if found:
+            true = np.zeros((len(found), len(KINDS)))
+            for c, (_, _, start, end, _) in enumerate(found):
+                if (start, end) in gold:
+                    true[c, gold[start, end]] = 1
+            ids = np.array([[number.setdefault(f, len(number)) for f in c[4]] for c in found])
+            examples.append((len(pieces) - 1, [c[:2] for c in found], ids, true))
+    weights = np.zeros((len(number), len(KINDS)))
+    squares = np.full_like(weights, 1e-2)
     for _ in range(rounds):
-        for n, found, gold in examples:
-            scores = [_scores(c[4], weights) if weights else np.zeros(len(KINDS)) for c in found]
-            flat = [math.log(float(np.exp(np.minimum(s, 50)).sum())) for s in scores]
+        for n, bounds, ids, true in examples:
+            scores = weights[ids].sum(1)
+            flat = np.log(np.exp(np.minimum(scores, 50)).sum(1)).tolist()
             ending: list[list[int]] = [[] for _ in range(n + 1)]
             starting: list[list[int]] = [[] for _ in range(n + 1)]
-            for c, (i, j, *_) in enumerate(found):
+            for c, (i, j) in enumerate(bounds):
                 ending[j].append(c)
                 starting[i].append(c)
             ahead, behind = [0.0] * (n + 1), [0.0] * (n + 1)
             for j in range(1, n + 1):
-                ways = [ahead[j - 1], *(ahead[found[c][0]] + flat[c] for c in ending[j])]
-                ahead[j] = (top := max(ways)) + math.log(sum(math.exp(w - top) for w in ways))
+                ahead[j] = _logsum([ahead[j - 1], *(ahead[bounds[c][0]] + flat[c] for c in ending[j])])
             for i in range(n - 1, -1, -1):
-                ways = [behind[i + 1], *(behind[found[c][1]] + flat[c] for c in starting[i])]
-                behind[i] = (top := max(ways)) + math.log(sum(math.exp(w - top) for w in ways))
-            for c, (i, j, start, end, features) in enumerate(found):
-                slope = -np.exp(np.minimum(ahead[i] + behind[j] - ahead[n] + scores[c], 0))
-                if (start, end) in gold:
-                    slope[gold[start, end]] += 1
-                if np.abs(slope).max() < 1e-3:
-                    continue
-                for f in features:
-                    squares[f] = squares.get(f, 1e-2) + slope**2
-                    weights[f] = weights.get(f, 0) + rate * slope / np.sqrt(squares[f])
-    return weights
+                behind[i] = _logsum([behind[i + 1], *(behind[bounds[c][1]] + flat[c] for c in starting[i])])
+            around = np.array([ahead[i] + behind[j] - ahead[n] for i, j in bounds])
+            slope = true - np.exp(np.minimum(around[:, None] + scores, 0))
+            some = np.abs(slope).max(1) >= 1e-3
+            ids, slope = ids[some], slope[some][:, None, :]
+            np.add.at(squares, ids, slope**2)
+            np.add.at(weights, ids, rate * slope / np.sqrt(squares[ids]))
+    return {f: weights[k] for f, k in number.items() if weights[k].any()}
 
 
 def decode(text: str, weights: dict[str, np.ndarray]) -> list[Span]:
@@ -192,12 +277,15 @@ def decode(text: str, weights: dict[str, np.ndarray]) -> list[Span]:
     n, reached = len(pieces) - 1, 0
     # Per place the best score up to it, where its last segment begins, and that segment's kind (-1: none).
     best, back, kinds = array("d", [0.0]) * (n + 1), array("q", range(-1, n)), array("b", [-1]) * (n + 1)
+    seen: dict[tuple[str, ...], tuple[float, int]] = {}  # segments of one shape score alike
     for i, j, _, _, features in _candidates(text, pieces):
         reached = _pass_on(best, back, kinds, reached, i)
-        score = _scores(features, weights)
-        top = int(score.argmax())
-        if score[top] > 0 and best[i] + score[top] > best[j]:
-            best[j], back[j], kinds[j] = best[i] + score[top], i, top
+        if features not in seen:
+            scores = _scores(features, weights)
+            seen[features] = float(scores.max()), int(scores.argmax())
+        score, top = seen[features]
+        if score > 0 and best[i] + score > best[j]:
+            best[j], back[j], kinds[j] = best[i] + score, i, top
     _pass_on(best, back, kinds, reached, n)
     out, j = [], n
     while j:
@@ -216,10 +304,13 @@ def _pass_on(best: array, back: array, kinds: array, reached: int, to: int) -> i
 
 
 def fit(docs: DataFrame, text: str = "text", max_examples: int = 1_500) -> dict[str, np.ndarray]:
-    """Train the random field on at most ``max_examples`` stretches of the texts, picked by hash."""
+    """Train the random field on at most ``max_examples`` stretches of the texts, picked by hash, with a few words around them."""
+
+    def around(t: str, s: int, e: int) -> str:
+        return t[s - _NEAR.match(t[max(0, s - REACH) : s][::-1]).end() : e + _NEAR.match(t[e : e + REACH]).end()]
 
     def cut(batch: pa.RecordBatch):
-        found = {t[s:e] for t in batch["text"].to_pylist() if t and _MARK.search(t) for s, e in stretches(t) if e - s < 200}
+        found = {around(t, s, e) for t in batch["text"].to_pylist() if t and _MARK.search(t) for s, e in _marked(t) if e - s < 200}
         yield pa.RecordBatch.from_pydict({"stretch": pa.array(sorted(found), pa.string())})
 
     rows = map_texts(docs.select(F.col(text).alias("text")), "text", cut, "stretch string")
@@ -251,7 +342,8 @@ def find(docs: DataFrame, weights: dict[str, np.ndarray], keep: list[str], text:
     def run(batch: pa.RecordBatch):
         data, bounds = utf8(batch["_text"])
         marks = np.searchsorted(np.flatnonzero(_SIGN[data]), bounds)
-        some = np.flatnonzero(np.diff(marks))
+        hinted = pc.match_substring_regex(batch["_text"], _HINT).fill_null(False).to_numpy(zero_copy_only=False)
+        some = np.flatnonzero((np.diff(marks) > 0) | hinted)
         found: list[list[dict]] = [[] for _ in range(len(batch))]
         for i, value in zip(some, batch["_text"].take(pa.array(some)).to_pylist()):
             found[i] = spans(value)

@@ -97,6 +97,40 @@ def test_personal_data(spark):
     assert ("phone", 5, 22) in {(s.kind, s.start, s.end) for s in found[3]}
 
 
+def _made_up_items(rng, host_words, count):
+    """Addresses and numbers made up for the test, with their kinds."""
+    for _ in range(count):
+        digits = "4" + "".join(str(rng.randrange(10)) for _ in range(14))
+        yield "email", f"{rng.choice(host_words)}.{rng.choice(host_words)}@{rng.choice(host_words)}.{rng.choice(['com', 'org', 'net'])}"
+        yield "ip", ".".join(str(rng.randrange(1, 255)) for _ in range(4))
+        yield "card", next(digits + c for c in "0123456789" if private_data.luhn(digits + c))
+        yield "phone", f"+{rng.randrange(1, 99)} {rng.randrange(100, 999)} {rng.randrange(100, 999)} {rng.randrange(1000, 9999)}"
+
+
+def test_random_field_finds_items_hidden_from_the_patterns(spark):
+    rng = random.Random(4)
+    prose = "we met them again later and asked whether it would still be open on the other side of town".split()
+    names = ["".join(rng.choice("abcdefghiklmnoprstu") for _ in range(rng.randrange(3, 9))) for _ in range(300)]
+    def around(item):
+        return f"{' '.join(rng.sample(prose, 3))} {item} {' '.join(rng.sample(prose, 3))}"
+    learned = [around(item) for _, item in _made_up_items(rng, names[:150], 150)]
+    weights = private_data.train(learned)
+    rows, expected = [], {}
+    for i, (kind, item) in enumerate(_made_up_items(rng, names[150:], 100)):
+        text = around(written := private_data.hidden(kind, item, rng.randrange(60)))
+        if not private_data.pattern_spans(text):
+            start = text.index(written)
+            rows.append((i, text))
+            expected[i] = (kind, start, start + len(written))
+    clean = ["look at the dot on the map", "he was at home dot and waited", "version 2.0. of 1999, page 12", "at 10.30 (at) noon", " dot ", "[at]" * 2000]
+    rows += [(10_000 + i, t) for i, t in enumerate(clean)]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in private_data.find(spark.createDataFrame(rows, "doc_id long, text string"), weights, ["doc_id"]).collect()}
+    for kind in private_data.KINDS:
+        own = [i for i, e in expected.items() if e[0] == kind]
+        assert len(own) > 50 and sum(expected[i] in found[i] for i in own) >= 0.8 * len(own), kind
+    assert [found[10_000 + i] for i in range(len(clean))] == [[]] * len(clean)
+
+
 def jaccard_links(texts):
     sets = []
     for t in texts:
