@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
-from pavesafe.operators import cleaning, episodes, hotspots, reporting
+from pavesafe.operators import cleaning, episodes, hotspots, reporting, zones
 from pavesafe.sources.files import landed_reports, read_parquet_table
+from pavesafe.sources.workspace import stored
 
 
 def valid_reports(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
@@ -61,6 +62,11 @@ def hotspot_significance(spark: SparkSession, folder: str, config: HazardConfig
     return hotspots.cell_significance(cell_stats(spark, folder, config))
 
 
+def hotspot_zones(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
+    """Neighbouring cells with significantly many reports, joined into zones."""
+    return zones.hotspot_zones(stored(cell_stats(spark, folder, config), "cell-stats"), config=config)
+
+
 def hotspot_scoring(spark: SparkSession, folder: str, config: HazardConfig = DEFAULT) -> DataFrame:
     return hotspots.hotspots(clean_reports(spark, folder, config), config)
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from pavesafe import schemas
-from pavesafe.operators import cleaning, hotspots, recurrence, streets
+from pavesafe.operators import cleaning, hotspots, recurrence, streets, zones
 from pavesafe.plans import reports
 
 R = 6_371_009.0
@@ -92,6 +92,29 @@ def test_significance_equals_sql_and_has_no_score_without_spread(spark, small):
     assert hotspots.cell_significance(cells.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bits", (13, 3))
+def test_zones_hold_all_touching_significant_cells(spark, bits):
+    """A long snake, a pair that touches at a corner, and quiet cells in between."""
+    loud = {(0, -j) for j in range(12)} | {(i, -12) for i in range(1, 9)} | {(20, 5), (21, 6)}
+    rows = [(i, j, 50 + i if (i, j) in loud else 1, 3.0 if (i + j) % 2 else 4.0) for i in range(-3, 25) for j in range(-16, 10)]
+    cells = spark.createDataFrame(rows, "lat_idx long, lon_idx long, report_count long, avg_severity double")
+    high = {(r.lat_idx, r.lon_idx) for r in hotspots.cell_significance(cells).collect() if r.z_score >= 1.96}
+    of = {(i, j): (n, round(n * s)) for i, j, n, s in rows}
+    expected = []
+    while high:
+        zone, edge = set(), {min(high)}
+        while edge:
+            zone |= edge
+            high -= edge
+            edge = {(i + a, j + b) for i, j in edge for a in (-1, 0, 1) for b in (-1, 0, 1)} & high
+        count = sum(of[c][0] for c in zone)
+        expected.append((*min(zone), len(zone), count, sum(of[c][1] for c in zone) / count))
+    got = sorted(tuple(r) for r in zones.hotspot_zones(cells, region_bits=bits).collect())
+    assert len(expected) > 1 and [r[:4] for r in got] == [r[:4] for r in sorted(expected)]
+    assert [r[4] for r in got] == pytest.approx([r[4] for r in sorted(expected)])
+    assert zones.hotspot_zones(cells.limit(0)).count() == 0
+
+
 def test_one_pass_gives_the_same_reports_and_audit(spark, small):
     from pavesafe.sources.files import landed_reports
 
