@@ -129,16 +129,19 @@ def unreachable_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def steps_on_hotspots(steps: DataFrame, hot_edges: DataFrame) -> DataFrame:
+    """The steps that use a hotspot edge, with its cell.
+
+    Sizes are estimated from the stored paths, of which steps are many times as large,
+    so Spark is told not to send the steps to every task."""
+    cells = hot_edges.select(F.col("edge_u").alias("from_node"), F.col("edge_v").alias("to_node"), "edge_key", "lat_idx", "lon_idx")
+    return steps.hint("merge").join(cells, ["from_node", "to_node", "edge_key"])
+
+
 def route_hotspot_exposure(routes: DataFrame, steps: DataFrame, hot_edges: DataFrame) -> DataFrame:
     """Per trip and profile: steps on hotspot edges, their metres and distinct
     cells, measured once per pair of ends."""
-    on_hot = steps.join(
-        hot_edges.select(
-            F.col("edge_u").alias("from_node"), F.col("edge_v").alias("to_node"), "edge_key", "lat_idx", "lon_idx"
-        ),
-        ["from_node", "to_node", "edge_key"],
-    )
-    per_route = on_hot.groupBy(*PAIR).agg(
+    per_route = steps_on_hotspots(steps, hot_edges).groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("hotspot_steps"),
         _ordered_sum("length_m").alias("hotspot_length_m"),
         F.count_distinct("lat_idx", "lon_idx").alias("hotspot_cells"),
@@ -154,9 +157,7 @@ def hotspot_repair_gain(hot: DataFrame, hot_edges: DataFrame, snapped: DataFrame
     Steps are summed per pair of ends and then counted for each trip that asks for it.
     """
     ends, cell = PAIR[1:], ["lat_idx", "lon_idx"]
-    on_hot = steps.where(F.col("profile") == F.lit("shortest")).join(
-        hot_edges.select(F.col("edge_u").alias("from_node"), F.col("edge_v").alias("to_node"), "edge_key", *cell), ["from_node", "to_node", "edge_key"]
-    )
+    on_hot = steps_on_hotspots(steps.where(F.col("profile") == F.lit("shortest")), hot_edges)
     per_pair = on_hot.groupBy(*ends, *cell).agg(F.count(F.lit(1)).alias("steps"), F.sum("length_m").alias("metres"))
     asked = snapped.groupBy(*ends).agg(F.count(F.lit(1)).alias("trips"))
     per_cell = per_pair.join(asked, ends).groupBy(*cell).agg(

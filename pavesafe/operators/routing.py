@@ -53,7 +53,8 @@ def route_pairs(snapped: DataFrame, scored_edges: DataFrame, nodes: DataFrame) -
     wanted = pairs.withColumn("profile_id", F.explode(F.array(*[F.lit(i).cast("tinyint") for i in (0, 1)])))
     paths = route_search.best_routes(routing_graph(scored_edges), nodes, wanted)
     scale = F.when(F.col("profile_id") == 0, F.lit(LENGTH_UNITS)).otherwise(F.lit(DANGER_UNITS))
-    routed = wanted.join(paths, ["profile_id", "origin", "dest"], "left")
+    # Stored paths are many times as large in memory, too much to send to every task.
+    routed = wanted.join(paths.hint("merge"), ["profile_id", "origin", "dest"], "left")
     return routed.select(
         F.when(F.col("profile_id") == 0, F.lit("shortest")).otherwise(F.lit("safest")).alias("profile"),
         F.col("origin").alias("origin_node"),
@@ -70,7 +71,7 @@ def trip_routes(snapped: DataFrame, pair_routes: DataFrame) -> DataFrame:
         "trip_id", "origin_node", "dest_node", F.explode(F.array(*[F.lit(p) for p in PROFILES])).alias("profile")
     )
     joined = per_trip.join(
-        pair_routes,
+        pair_routes.hint("merge"),
         (per_trip["profile"] == pair_routes["profile"])
         & (per_trip["origin_node"] == pair_routes["origin_node"])
         & (per_trip["dest_node"] == pair_routes["dest_node"]),
@@ -119,6 +120,6 @@ def pair_steps(pair_routes: DataFrame, scored_edges: DataFrame) -> DataFrame:
 
 def trip_steps(routes: DataFrame, steps: DataFrame) -> DataFrame:
     """The steps of every trip's routes, from those of its pair of ends."""
-    return routes.select("trip_id", *PAIR).join(steps, PAIR).drop("origin_node", "dest_node").select(
+    return routes.select("trip_id", *PAIR).join(steps.hint("merge"), PAIR).drop("origin_node", "dest_node").select(
         "trip_id", "profile", "step", "from_node", "to_node", "edge_key", "length_m", "danger_weight"
     )

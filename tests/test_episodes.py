@@ -85,3 +85,13 @@ def test_repair_gain_counts_every_trip(spark):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in got.collect()} == {
         (10000, 10000): (3, 3, 150.0, pytest.approx(1.5)), (10000, 10005): (2, 2, 1800.0, pytest.approx(1.6)), (7, 7): (0, 0, 0.0, 0.0)
     }
+
+
+def test_steps_of_routes_are_not_sent_to_every_task(spark, capsys):
+    # Many steps that Spark takes for few, and fewer than there are hotspot edges.
+    steps = spark.createDataFrame([(1, 2, 0)], "from_node bigint, to_node bigint, edge_key int")
+    hot_edges = spark.range(10**7).selectExpr("id edge_u", "id + 1 edge_v", "0 edge_key", "id lat_idx", "id lon_idx")
+    found = route_reports.steps_on_hotspots(steps, hot_edges)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.select("lat_idx").collect() == [(1,)]
