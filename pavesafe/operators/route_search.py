@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -200,16 +201,30 @@ def merge_marks(known: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def best_routes(graph: DataFrame, nodes: DataFrame, wanted: DataFrame, region_bits: int = REGION_BITS) -> DataFrame:
-    """(profile_id, origin, dest, cost, hops, path) of every wanted (profile_id,
-    origin, dest) that has a route.
+@dataclass
+class RoadIndex:
+    """A network cut into regions with their shortcuts, ready for any number of searches."""
+
+    regions: DataFrame
+    shortcuts: DataFrame
 
-    ``graph`` has one arc (profile_id, u, v, w) per node pair, with whole weights
-    of at least 0.  ``nodes`` (node_id, lat, lon) must hold all its nodes.
-    """
+
+def index_roads(graph: DataFrame, nodes: DataFrame, region_bits: int = REGION_BITS) -> RoadIndex:
+    """``graph`` has one arc (profile_id, u, v, w) per node pair, with whole weights
+    of at least 0.  ``nodes`` (node_id, lat, lon) must hold all its nodes."""
     regions = node_regions(nodes, region_bits)
-    shortcuts = stored(region_shortcuts(regional_arcs(graph, regions)), "region-shortcuts")
-    return whole_paths(settled_marks(shortcuts, regions, wanted), shortcuts)
+    return RoadIndex(regions, stored(region_shortcuts(regional_arcs(graph, regions)), "region-shortcuts"))
+
+
+def indexed_routes(roads: RoadIndex, wanted: DataFrame) -> DataFrame:
+    """(profile_id, origin, dest, cost, hops, path) of every wanted (profile_id,
+    origin, dest) that has a route."""
+    return whole_paths(settled_marks(roads.shortcuts, roads.regions, wanted), roads.shortcuts)
+
+
+def best_routes(graph: DataFrame, nodes: DataFrame, wanted: DataFrame, region_bits: int = REGION_BITS) -> DataFrame:
+    """The routes of :func:`indexed_routes` on a network that is searched only once."""
+    return indexed_routes(index_roads(graph, nodes, region_bits), wanted)
 
 
 def settled_marks(shortcuts: DataFrame, regions: DataFrame, wanted: DataFrame) -> DataFrame:

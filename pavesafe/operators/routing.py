@@ -42,16 +42,24 @@ def routing_graph(scored_edges: DataFrame) -> DataFrame:
     )
 
 
-def route_pairs(snapped: DataFrame, scored_edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def road_index(scored_edges: DataFrame, nodes: DataFrame) -> route_search.RoadIndex:
+    """The scored network made ready for routes, to be shared by many tables of trips."""
+    return route_search.index_roads(routing_graph(scored_edges), nodes)
+
+
+def route_pairs(
+    snapped: DataFrame, scored_edges: DataFrame, nodes: DataFrame, roads: route_search.RoadIndex | None = None
+) -> DataFrame:
     """Routes of both profiles for every distinct snapped (origin, dest) pair:
-    profile, origin_node, dest_node, reachable, path, cost."""
+    profile, origin_node, dest_node, reachable, path, cost.  ``roads`` is the
+    network's :func:`road_index`, if there is one already."""
     pairs = (
         snapped.where(F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull())
         .select(F.col("origin_node").alias("origin"), F.col("dest_node").alias("dest"))
         .distinct()
     )
     wanted = pairs.withColumn("profile_id", F.explode(F.array(*[F.lit(i).cast("tinyint") for i in (0, 1)])))
-    paths = route_search.best_routes(routing_graph(scored_edges), nodes, wanted)
+    paths = route_search.indexed_routes(roads or road_index(scored_edges, nodes), wanted)
     scale = F.when(F.col("profile_id") == 0, F.lit(LENGTH_UNITS)).otherwise(F.lit(DANGER_UNITS))
     # Stored paths are many times as large in memory, too much to send to every task.
     routed = wanted.join(paths.hint("merge"), ["profile_id", "origin", "dest"], "left")

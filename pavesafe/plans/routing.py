@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.operators import detours, nearest, network, route_reports, routing
+from pavesafe.operators.route_search import RoadIndex
 from pavesafe.plans.network import edge_danger_scoring, hotspot_edges, road_network
 from pavesafe.plans.reports import hotspot_scoring
 from pavesafe.sources.files import read_trips, table_path
@@ -43,10 +44,12 @@ class RoutedTrips:
         return route_reports.compare_routes(self.snapped, self.pair_comparison)
 
 
-def route_trips(trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT) -> RoutedTrips:
+def route_trips(
+    trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT, roads: RoadIndex | None = None
+) -> RoutedTrips:
     """Snap any table of trips to the network and find both routes of every pair of ends."""
     snapped = stored(nearest.snap_trips(trips, nodes, config), "snapped-trips")
-    pairs = stored(routing.route_pairs(snapped, scored, nodes), "route-pairs")
+    pairs = stored(routing.route_pairs(snapped, scored, nodes, roads), "route-pairs")
     return RoutedTrips(trips, snapped, pairs, routing.pair_steps(pairs, scored), config)
 
 
@@ -129,6 +132,9 @@ def od_route_summary(spark: SparkSession, folder: str, config: HazardConfig = DE
     return route_reports.od_route_summary(r.snapped, r.pair_comparison)
 
 
-def compare_trips(trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
-    """Route comparison rows for any table of trips on given scored edges."""
-    return route_trips(trips, nodes, scored, config).comparison.select(*route_reports.COMPARISON_COLUMNS)
+def compare_trips(
+    trips: DataFrame, nodes: DataFrame, scored: DataFrame, config: HazardConfig = DEFAULT, roads: RoadIndex | None = None
+) -> DataFrame:
+    """Route comparison rows for any table of trips on given scored edges.  A caller with
+    many tables prepares the network once, by ``routing.road_index``."""
+    return route_trips(trips, nodes, scored, config, roads).comparison.select(*route_reports.COMPARISON_COLUMNS)

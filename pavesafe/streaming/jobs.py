@@ -7,7 +7,9 @@ Spark replays an unfinished batch with the same id and the same rows, so
 each batch takes effect exactly once.
 
 Each ``run_*`` function processes everything available and returns when done
-(``availableNow`` trigger); a scheduler calls it again for new files.
+(``availableNow`` trigger); a scheduler calls it again for new files.  All files that
+landed since the last call make one micro-batch, so the number of merges follows the
+calls and not the number of files.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from pavesafe.streaming.tables import DeltaTable, DerivedTable, VersionedTable,
 INGESTED = StructType(
     list(schemas.REPORTS.fields) + [StructField("landed_at", TimestampType())]
 )
+# What the day and status of a current request depend on
+DATED = StructType(
+    [schemas.REQUESTS[c] for c in ("service_request_number", "sr_type", "status", "creation_date", "last_modified_date", "landed_at")]
+)
 DAILY = StructType(
     [
         StructField("day", DateType()),
@@ -55,23 +61,17 @@ HOTSPOTS = StructType(
 )
 
 
-def request_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.readStream.schema(schemas.REQUESTS)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX")
         .json(path)
     )
 
 
-def report_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.REPORTS_TEXT)
-        .options(**REPORT_CSV)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(path)
-    )
+def report_stream(spark: SparkSession, path: str) -> DataFrame:
+    return spark.readStream.schema(schemas.REPORTS_TEXT).options(**REPORT_CSV).csv(path)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -117,38 +117,39 @@ def run_request_upsert(spark: SparkSession, source: str, table: str, checkpoint:
     return current.read()
 
 
-def daily_counts(current: DataFrame) -> DataFrame:
-    """Requests created per day and those whose current status is open."""
-    day = F.to_date(parse_iso_time("creation_date"))
+def daily_changes(known: DataFrame, landed: DataFrame) -> DataFrame:
+    """What ``landed`` requests change in the daily counts of the ``known`` ones: per day
+    the requests that come or go, as new_requests, and the open ones, as open_requests."""
+    numbers = landed.select(F.col("service_request_number").alias("landed_number"))
+    known = known.join(numbers, F.col("service_request_number").eqNullSafe(F.col("landed_number")), "left_semi")
+    versions = known.withColumn("known", F.lit(True)).unionByName(landed.withColumn("known", F.lit(False)))
+    order = requests.version_order(versions)
+    counted = versions.groupBy("service_request_number").agg(F.max(F.when(F.col("known"), order)).alias("was"), F.max(order).alias("now"))
+    sides = [F.struct(F.col(f"{side}.row.creation_date"), F.col(f"{side}.row.status"), F.lit(n).alias("n")) for side, n in (("was", -1), ("now", 1))]
+    is_open = F.col("status").isin("Open", "Open - Dup")
     return (
-        current.select(day.alias("day"), F.col("status").isin("Open", "Open - Dup").alias("open"))
+        counted.select(F.inline(F.array(*sides)))
+        .withColumn("day", F.to_date(parse_iso_time("creation_date")))
         .where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("new_requests"), F.count_if("open").alias("open_requests"))
+        .agg(F.sum("n").alias("new_requests"), F.sum(F.when(is_open, F.col("n")).otherwise(0)).alias("open_requests"))
     )
 
 
 def run_daily_request_counts(spark: SparkSession, source: str, folder: str, checkpoint: str) -> DataFrame:
-    """Daily counts kept current: each batch upserts the current requests and
-    recounts only the days it touched (new and replaced versions' days)."""
-    current = DeltaTable(spark, f"{folder}/current", schemas.REQUESTS, requests.current_requests)
+    """Daily counts kept current: each batch upserts the current requests and takes
+    its new and replaced versions to and from the counts of their days."""
+    current = DeltaTable(spark, f"{folder}/current", DATED, requests.current_requests)
     counts = DerivedTable(spark, f"{folder}/daily", DAILY, ["day"])
-    day = F.to_date(parse_iso_time("creation_date"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        before = current.read(without=batch_id)
-        current.write(batch, batch_id)
-        after = current.read()
-        keys = batch.select("service_request_number").distinct()
-        touched = (
-            before.join(keys, "service_request_number", "left_semi").select(day.alias("day"))
-            .unionByName(batch.select(day.alias("day")))
-            .where(F.col("day").isNotNull())
-            .distinct()
-        )
-        fresh = daily_counts(after.withColumn("_day", day).join(
-            touched.withColumnRenamed("day", "_day"), "_day", "left_semi").drop("_day"))
-        counts.write(touched, fresh, batch_id)
+        current.write(batch.select(*DATED.fieldNames()), batch_id)
+        this = F.col("batch") == str(batch_id)
+        changes = daily_changes(current.rows().where(~this).drop("batch"), current.rows().where(this).drop("batch")).persist()
+        both = counts.read(batch_id - 1).join(changes.select("day"), "day", "left_semi").unionByName(changes)
+        fresh = both.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("new_requests", "open_requests")])
+        counts.write(changes.select("day"), fresh.where("new_requests > 0"), batch_id)
+        changes.unpersist()
 
     _run(request_stream(spark, source).writeStream.foreachBatch(update), checkpoint)
     return counts.read()
@@ -189,7 +190,7 @@ def run_cell_stats(spark: SparkSession, source: str, folder: str, checkpoint: st
 def run_trip_routing(spark: SparkSession, source: str, table: str, checkpoint: str, route_batch) -> DataFrame:
     """Route each micro-batch of trips with ``route_batch`` (trips -> comparison
     rows) and store each batch's rows under its batch id."""
-    stream = spark.readStream.schema(schemas.TRIPS).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schemas.TRIPS).parquet(source)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         route_batch(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")

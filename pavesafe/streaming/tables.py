@@ -95,14 +95,16 @@ class DeltaTable:
     def write(self, rows: DataFrame, batch: str | int) -> None:
         self.best(rows).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
-    def read(self, without: str | int | None = None) -> DataFrame:
-        """The current rows over all batches, or over all but one."""
+    def rows(self) -> DataFrame:
+        """The winning rows of each batch, with the batch's name as ``batch``."""
+        stored = StructType([*self.schema.fields, StructField("batch", StringType())])
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema.fields, StructField("batch", StringType())])).parquet(self.path)
-        if without is not None:
-            rows = rows.where(F.col("batch") != str(without))
-        return self.best(rows.select(*self.schema.fieldNames())).select(*self.schema.fieldNames())
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The current rows over all batches."""
+        return self.best(self.rows().select(*self.schema.fieldNames())).select(*self.schema.fieldNames())
 
     def compact_to(self, path: str) -> DeltaTable:
         """A new table under ``path`` that holds the current rows as one batch."""

@@ -1,6 +1,7 @@
 """Landed text, persistent merges, streaming ingest and snapping, on small made-up inputs."""
 
 from datetime import date, datetime
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,12 @@ def test_cell_trend(spark):
     got = hotspots.cell_trend(reports, hot).orderBy("month").collect()
     assert [(r.month, r.report_count, r.rising) for r in got] == [(date(2022, 11, 1), 1, True), (date(2022, 12, 1), 1, True), (date(2023, 12, 1), 1, True), (date(2024, 1, 1), 2, True)]
     assert not hotspots.cell_trend(reports, hot, date(2023, 11, 1)).where(F.col("rising")).count()
+
+
+def test_daily_counts_merge_all_landed_files_at_once(spark, tmp_dir):
+    rows = [request(str(i), "2024-05-01T00:00:00", datetime(2024, 5, 1)) for i in range(6)] + [request(None, "2024-05-01T00:00:00", datetime(2024, 5, 1))]
+    run = lambda: jobs.run_daily_request_counts(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out", f"{tmp_dir}/progress").collect()
+    for part in (1, 2):
+        files.write_requests_json(spark.createDataFrame(rows, schemas.REQUESTS).repartition(3), f"{tmp_dir}/in/part={part}")
+        assert [tuple(r) for r in run()] == [(date(2024, 3, 10), 7, 7)]
+        assert len(glob(f"{tmp_dir}/out/daily/batch=*")) == part
