@@ -95,10 +95,11 @@ def run_request_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     extra = {"row_key": F.sha2(landed, 256), "landed_month": F.trunc(F.to_date("landed_at"), "month")}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumns(extra).dropDuplicates(["row_key"])
-        rows = requests.drop_incomplete(requests.map_to_reports(keyed, config, keep=("landed_at", *extra)))
+        mapped = requests.map_to_reports(batch.withColumns(extra), config, keep=("landed_at", *extra))
+        rows = requests.drop_incomplete(mapped).dropDuplicates(["landed_month", "row_key"])
         if path_exists(spark, table):
-            known = spark.read.schema(stored).parquet(table).where(F.col("batch") != batch_id)
+            months = [r[0] for r in batch.select(extra["landed_month"]).distinct().collect() if r[0]]
+            known = spark.read.schema(stored).parquet(table).where((F.col("batch") != batch_id) & F.col("landed_month").isin(months))
             rows = rows.join(known.select("landed_month", "row_key"), ["landed_month", "row_key"], "left_anti")
         rows.write.mode("overwrite").partitionBy("landed_month").parquet(f"{table}/batch={batch_id}")
 

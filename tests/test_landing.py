@@ -124,3 +124,10 @@ def test_daily_counts_merge_all_landed_files_at_once(spark, tmp_dir):
         files.write_requests_json(spark.createDataFrame(rows, schemas.REQUESTS).repartition(3), f"{tmp_dir}/in/part={part}")
         assert [tuple(r) for r in run()] == [(date(2024, 3, 10), 7, 7)]
         assert len(glob(f"{tmp_dir}/out/daily/batch=*")) == part
+
+
+def test_ingest_looks_for_repeats_in_one_pass(spark, tmp_dir):
+    rows = [request(str(i % 6), "2024-05-01T00:00:00", datetime(2024, 1 + i % 6, 1)) for i in range(12)]
+    files.write_requests_json(spark.createDataFrame(rows, schemas.REQUESTS).repartition(4), f"{tmp_dir}/in/part=1")
+    assert jobs.run_request_ingest(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/table", f"{tmp_dir}/progress").count() == 6
+    assert len(glob(f"{tmp_dir}/table/batch=*")) == 1
