@@ -21,7 +21,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from pavesafe import schemas
 from pavesafe.config import DEFAULT, HazardConfig
 from pavesafe.functions.parsing import parse_iso_time
-from pavesafe.operators import hotspots, merge, requests
+from pavesafe.operators import hotspots, requests
+from pavesafe.operators.merge import clean_output
 from pavesafe.plans.incremental import CleanReportsTable
 from pavesafe.sources.files import REPORT_CSV
 from pavesafe.streaming.tables import DeltaTable, DerivedTable, VersionedTable, path_exists
@@ -176,8 +177,9 @@ def run_cell_stats(spark: SparkSession, source: str, folder: str, checkpoint: st
     def update(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
         state = table.state.read()
-        touched = merge.clean_state(batch, config).select(*hotspots.grid_keys(config)).distinct()
-        clean = merge.clean_output(state).select("*", *hotspots.grid_keys(config))
+        landed = table.state.rows().where(F.col("batch") == str(batch_id))
+        touched = landed.select(*hotspots.grid_keys(config)).distinct()
+        clean = clean_output(state).select("*", *hotspots.grid_keys(config))
         fresh = hotspots.cell_stats(clean.join(touched, ["lat_idx", "lon_idx"], "left_semi"), config)
         cells.write(touched, fresh, batch_id)
         if with_hotspots:

@@ -131,3 +131,17 @@ def test_ingest_looks_for_repeats_in_one_pass(spark, tmp_dir):
     files.write_requests_json(spark.createDataFrame(rows, schemas.REQUESTS).repartition(4), f"{tmp_dir}/in/part=1")
     assert jobs.run_request_ingest(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/table", f"{tmp_dir}/progress").count() == 6
     assert len(glob(f"{tmp_dir}/table/batch=*")) == 1
+
+
+def merged_cells(spark, folder, **options):
+    """Stats of one cell from reports in many files, and how often they were merged."""
+    rows = [(f"r{i}", f"46.70{i}5", "-71.3005", str(1 + i % 5), "D40", "s", "2024-01-01 00:00:00") for i in range(8)]
+    files.write_reports_csv(spark.createDataFrame(rows, schemas.REPORTS_TEXT).repartition(4), f"{folder}/in/part=1")
+    cells = jobs.run_cell_stats(spark, f"{folder}/in/*", f"{folder}/out", f"{folder}/progress", **options)
+    return cells, len(glob(f"{folder}/out/cells/batch=*"))
+
+
+def test_hotspots_are_scored_once_for_all_landed_files(spark, tmp_dir):
+    cells, merges = merged_cells(spark, tmp_dir, with_hotspots=True)
+    assert merges == 1 and len(glob(f"{tmp_dir}/out/hotspots/v=*")) == 1
+    assert "cell_danger_score" in cells.columns
