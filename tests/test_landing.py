@@ -145,3 +145,9 @@ def test_hotspots_are_scored_once_for_all_landed_files(spark, tmp_dir):
     cells, merges = merged_cells(spark, tmp_dir, with_hotspots=True)
     assert merges == 1 and len(glob(f"{tmp_dir}/out/hotspots/v=*")) == 1
     assert "cell_danger_score" in cells.columns
+
+
+def test_cell_stats_merge_all_landed_files_at_once(spark, tmp_dir):
+    cells, merges = merged_cells(spark, tmp_dir)
+    assert merges == 1
+    assert sorted((r.report_count, r.avg_severity) for r in cells.collect()) == [(1, float(s)) for s in (1, 1, 2, 2, 3, 3, 4, 5)]
