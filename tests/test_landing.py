@@ -1,6 +1,7 @@
 """Landed text, persistent merges, streaming ingest and snapping, on small made-up inputs."""
 
 from datetime import date, datetime
+from functools import partial
 from glob import glob
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pavesafe import schemas
 from pavesafe.functions.parsing import parse_double, parse_int, parse_iso_time, seconds_text
-from pavesafe.operators import cleaning, hotspots, nearest, requests
+from pavesafe.operators import cleaning, hotspots, nearest, requests, route_search, routing
 from pavesafe.plans import incremental
+from pavesafe.plans import routing as plans
 from pavesafe.sources import files
 from pavesafe.streaming import jobs
 
@@ -151,3 +153,18 @@ def test_cell_stats_merge_all_landed_files_at_once(spark, tmp_dir):
     cells, merges = merged_cells(spark, tmp_dir)
     assert merges == 1
     assert sorted((r.report_count, r.avg_severity) for r in cells.collect()) == [(1, float(s)) for s in (1, 1, 2, 2, 3, 3, 4, 5)]
+
+
+def test_streamed_trips_share_one_prepared_network(spark, tmp_dir, monkeypatch):
+    nodes = spark.createDataFrame([(1, 10.0, 10.0), (2, 10.0, 10.01), (3, 10.0, 10.02)], schemas.NODES)
+    scored = spark.createDataFrame([(u, u + 1, 0, 1000.0, 0.5, "road") for u in (1, 2)], "edge_u bigint, edge_v bigint, edge_key int, length_m double, danger_weight double, highway string")
+    roads = routing.road_index(scored, nodes)
+    monkeypatch.setattr(route_search, "index_roads", None)  # preparing the network again would fail
+    compare = partial(plans.compare_trips, nodes=nodes, scored=scored, roads=roads)
+    run = lambda: jobs.run_trip_routing(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out", f"{tmp_dir}/progress", compare)
+    for part in (1, 2):
+        trips = [(10 * part + i, datetime(2024, part, 1), 10.0, 10.0, 10.0, 10.0 + i / 100) for i in range(3)]
+        spark.createDataFrame(trips, schemas.TRIPS).repartition(3).write.parquet(f"{tmp_dir}/in/part={part}")
+        got = {r.trip_id: r.shortest_length_m for r in run().collect()}
+        assert got == {10 * p + i: 1000.0 * i for p in range(1, part + 1) for i in range(3)}
+        assert len(glob(f"{tmp_dir}/out/batch=*")) == part
