@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BUDGETS = (0, 10, 25, 50)  # extra length allowed, in percent of the shortest route
 ROAD, LENGTH_AHEAD, DANGER_AHEAD = 0, 1, 2  # what a row of a region's chart tells
 
+SHARES = 16  # tasks that share the destinations of a bucket, since a search with two costs takes far longer
+
 GROUP = ["region", "bucket"]
 PAIR = ["origin", "dest"]
 WAY = ["node", "goal", "danger", "length", "hops", "back"]
@@ -195,7 +197,8 @@ def safest_within(
     wanted = pairs.select(
         F.col("dest").alias("origin"), F.col("origin").alias("dest"), F.explode(F.array(*[F.lit(i).cast("tinyint") for i in (0, 1)])).alias("profile_id")
     )
-    marks = settled_marks(shortcuts, regions, wanted)
+    share = F.pmod(F.xxhash64("origin"), F.lit(SHARES))  # searches go backwards, from the destination
+    marks = settled_marks(shortcuts, regions, wanted).withColumn("bucket", F.col("bucket") * SHARES + share)
 
     def least(profile: int):
         return F.max(F.when(F.col("profile_id") == profile, F.col("cost")))

@@ -256,3 +256,13 @@ def test_edge_attributes_keep_every_edge(spark, small):
     assert plans.edge_attributes(spark, small).count() == edges.count()
     scored = plans.edge_danger_scoring(spark, small)
     assert scored.where(F.col("danger_weight") <= 0).count() == 0
+
+
+def test_two_cost_searches_are_shared_out(spark, monkeypatch):
+    nodes = spark.createDataFrame([(i, 10.0, 10 + i / 1000) for i in range(41)], schemas.NODES)
+    scored = spark.createDataFrame([(i, i + 1, 0, 100.0, 0.5, "road") for i in range(40)], "edge_u bigint, edge_v bigint, edge_key int, length_m double, danger_weight double, highway string")
+    groups, deal = [], detours.by_group
+    monkeypatch.setattr(detours, "by_group", lambda df, keys: groups.append(df.select(*keys).distinct().count()) or deal(df, keys))
+    found = detours.safest_within(scored, nodes, spark.createDataFrame([(0, i) for i in range(1, 41)], "origin bigint, dest bigint"), (0,))
+    assert {(r.dest, r.length_m) for r in found.collect()} == {(i, 100.0 * i) for i in range(1, 41)}
+    assert max(groups) > 12  # 40 destinations in one region make 3 buckets
