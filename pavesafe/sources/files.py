@@ -60,15 +60,15 @@ def parsed_report_columns() -> list:
     lat and lon: decimal text, NaN and infinities; severity: integer text;
     other columns: text kept exactly, empty text as null.  Anything that does
     not parse is null.
+
+    The numbers come out of a list of one struct, so each text is parsed once per row;
+    a filter on plain expressions would parse it again for every rule.
     """
+    numbers = F.struct(parse_double("lat").alias("lat"), parse_double("lon").alias("lon"), parse_int("severity").alias("severity"))
     return [
         empty_as_null("report_id").alias("report_id"),
-        parse_double("lat").alias("lat"),
-        parse_double("lon").alias("lon"),
-        parse_int("severity").alias("severity"),
-        empty_as_null("damage_type").alias("damage_type"),
-        empty_as_null("source").alias("source"),
-        empty_as_null("timestamp").alias("timestamp"),
+        F.inline(F.array(numbers)),
+        *[empty_as_null(c).alias(c) for c in schemas.REPORT_COLUMNS[4:]],
     ]
 
 
@@ -100,12 +100,14 @@ def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_reports(read_reports_text_csv(spark, path))
 
 
-def write_reports_csv(df: DataFrame, path: str) -> None:
+def write_reports_csv(df: DataFrame, path: str, folders: tuple[str, ...] = ()) -> None:
     """Write exactly the seven report columns, in order, with a header row,
-    overwriting the folder.  Nulls are empty fields; spaces are kept."""
+    overwriting the folder.  Nulls are empty fields; spaces are kept.  Rows go to a
+    folder below for each value of the columns ``folders``."""
     (
-        df.select(*schemas.REPORT_COLUMNS)
+        df.select(*schemas.REPORT_COLUMNS, *folders)
         .write.mode("overwrite")
+        .partitionBy(*folders)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -1,10 +1,13 @@
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from pavesafe import schemas
 from pavesafe.functions.formatting import fixed_decimals
 from pavesafe.functions.parsing import parse_double, parse_int, parse_iso_time, parse_report_time, seconds_text
+from pavesafe.operators import cleaning, merge
 from pavesafe.sources import files
 
 
@@ -116,3 +119,10 @@ def test_request_scan_survives_bad_lines(spark, tmp_dir):
     assert len(rows) == 3
     assert rows[0].status == " Open"
     assert rows[2].latitude == ""
+
+
+def test_each_number_of_a_report_is_parsed_once(spark):
+    text = spark.createDataFrame([("a", "46.7", "-71.2", "3", "D40", "s", None)], schemas.REPORTS_TEXT)
+    for rows in (cleaning.clean_reports(files.parse_reports(text)), cleaning.rejected_reports(text), merge.clean_state(text)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert [len(re.findall(rf"RLIKE\((text_)?{c}#", plan)) for c in ("lat", "lon", "severity")] == [1, 1, 1]
