@@ -10,7 +10,8 @@ The other points, however far off, go down a pyramid of boxes.  Nodes are places
 the unit sphere, in cubes that are sixteen times smaller at every level, each with the
 box that its nodes fill.  The straight distances to the nearest and the farthest
 corner of a box bound those to its nodes, so at every level only boxes open that can
-hold the nearest node, and only nodes of the last open ones are measured.
+hold the nearest node, and only nodes of the last open ones are measured.  Where few
+points are left for a small network, measuring all its nodes is quicker than the pyramid.
 
 Equal distances go to the smaller node id.  Points are deduplicated before the search,
 so a hot origin shared by a large share of trips costs one search.
@@ -31,6 +32,7 @@ CELL_DEGREES = 0.005
 # Edges of the cubes on the unit sphere, from half its radius down to about 800 m
 CUBES = [2.0**-k for k in (1, 5, 9, 13)]
 AXES = ("x", "y", "z")
+FEW_DISTANCES = 2**27  # so many are measured in less time than the pyramid takes to set up on a few cores
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -132,16 +134,30 @@ def far_nodes(points: DataFrame, nodes: DataFrame, radius: float, cubes=CUBES) -
     )
 
 
+def measured_nodes(points: DataFrame, nodes: DataFrame, radius: float) -> DataFrame:
+    """The result of :func:`far_nodes`, from the distances of every point to every node."""
+    dist = haversine_m(F.col("point_lat"), F.col("point_lon"), F.col("lat"), F.col("lon"), radius)
+    return (
+        points.select("point_lat", "point_lon")
+        .crossJoin(nodes.select("node_id", "lat", "lon"))
+        .groupBy("point_lat", "point_lon")
+        .agg(F.min(F.struct(dist.alias("d"), F.col("node_id"))).alias("b"))
+        .select("point_lat", "point_lon", "b.node_id", F.col("b.d").alias("dist_m"))
+    )
+
+
 def nearest_nodes(points: DataFrame, nodes: DataFrame, config: HazardConfig = DEFAULT) -> DataFrame:
     """``points`` (point_lat, point_lon) -> the distinct points with node_id and
     dist_m, nulls if there are no nodes.  Points must have both coordinates."""
     radius = config.earth_radius_m
     near = close_nodes(points.select("point_lat", "point_lon").distinct(), nodes, radius).persist(StorageLevel.MEMORY_AND_DISK)
     left = near.where(F.col("node_id").isNull())
-    if left.isEmpty():
+    count = left.count()
+    if not count:
         return near
     rest = left.select("point_lat", "point_lon")
-    found = rest.join(far_nodes(rest, nodes, radius), ["point_lat", "point_lon"], "left")
+    search = measured_nodes if count * nodes.count() <= FEW_DISTANCES else far_nodes
+    found = rest.join(search(rest, nodes, radius), ["point_lat", "point_lon"], "left")
     return near.where(F.col("node_id").isNotNull()).unionByName(found)
 
 

@@ -266,3 +266,18 @@ def test_two_cost_searches_are_shared_out(spark, monkeypatch):
     found = detours.safest_within(scored, nodes, spark.createDataFrame([(0, i) for i in range(1, 41)], "origin bigint, dest bigint"), (0,))
     assert {(r.dest, r.length_m) for r in found.collect()} == {(i, 100.0 * i) for i in range(1, 41)}
     assert max(groups) > 12  # 40 destinations in one region make 3 buckets
+
+
+def test_far_points_get_the_same_node_with_and_without_the_pyramid(spark, monkeypatch):
+    rnd = random.Random(5)
+    nodes = spark.createDataFrame([(i, rnd.uniform(-80, 80), rnd.uniform(-180, 180)) for i in range(60)], schemas.NODES)
+    points = spark.createDataFrame([(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(50)], "point_lat double, point_lon double")
+
+    def found():
+        return sorted(tuple(r) for r in nearest.nearest_nodes(points, nodes).collect())
+
+    monkeypatch.setattr(nearest, "FEW_DISTANCES", 0)
+    by_boxes = found()
+    monkeypatch.setattr(nearest, "FEW_DISTANCES", 60 * 50)
+    monkeypatch.setattr(nearest, "far_nodes", None)  # few distances need no pyramid
+    assert found() == by_boxes and len(by_boxes) == 50
